@@ -69,7 +69,7 @@ class BusinessCalendar:
         self.span = span
         reach = span.widened(_MARGIN_DAYS)
         calendar = spark.range(1, numPartitions=1).toDF("calendar_id")
-        days = each_day(calendar, F.lit(reach.first), F.lit(reach.last))
+        days = each_day(calendar, *reach.ends())
         days = number_business_days(with_business_day(days, "dt", rules, reach), "calendar_id")
 
         forwards, backwards = _so_far("calendar_id", "dt"), _so_far("calendar_id", F.desc("dt"))

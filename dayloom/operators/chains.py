@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.operators.joins import lookup_join
+from dayloom.operators.joins import fits_broadcast, lookup_join
 from dayloom.sources.workspace import materialize
 
 Combine = Callable[[Column, Column], Column]
@@ -26,9 +26,9 @@ def fold_chains(nodes: DataFrame, combine: Combine) -> DataFrame:
     The result has `node_id`, `root_id`, `depth` and the `value` of the stretch from the root through
     the node. The last three are null for a node that is on or behind a loop.
 
-    Each node holds a stretch of its chain, and each pass joins that to the stretch above, which
-    doubles its length. So a chain of n nodes takes about log2(n) passes. A pass handles only the
-    unfinished nodes and the nodes they wait for, and is written to shared storage.
+    Each node holds a stretch of its chain, and each pass joins that to the stretches above, which at
+    least doubles its length. So a chain of n nodes takes about log2(n) passes at most. A pass handles
+    only the unfinished nodes and the nodes they wait for, and is written to shared storage.
     """
     state = materialize(
         nodes.selectExpr(
@@ -36,13 +36,16 @@ def fold_chains(nodes: DataFrame, combine: Combine) -> DataFrame:
         ),
         "chains",
     )
-    finished = [state.where(_JUST_FINISHED)]
+    finished, length = [state.where(_JUST_FINISHED)], 1
     while True:
-        state = materialize(_double(state, combine), "chains")
+        # A hop through a broadcast costs next to nothing, and saves whole passes.
+        hops = 3 if fits_broadcast(state) else 1
+        state = materialize(_extend(state, combine, hops), "chains")
         finished.append(state.where(_JUST_FINISHED))
-        ended, waiting = state.selectExpr(f"count_if({_JUST_FINISHED})", "count(parent_id)").first()
-        # The waiting node nearest to a root always finishes, so if none did, none has a root.
-        if not ended or not waiting:
+        length *= hops + 1
+        # A chain that goes on beyond this length has just finished a node at nearly this depth. If
+        # there is none, the nodes still waiting have no root.
+        if finished[-1].where(F.col("depth") >= length - 2).isEmpty():
             break
 
     rooted = reduce(DataFrame.unionByName, finished).select("node_id", "root_id", "depth", "value")
@@ -50,7 +53,7 @@ def fold_chains(nodes: DataFrame, combine: Combine) -> DataFrame:
     return rooted.unionByName(blocked, allowMissingColumns=True)
 
 
-def _double(state: DataFrame, combine: Combine) -> DataFrame:
+def _extend(state: DataFrame, combine: Combine, hops: int) -> DataFrame:
     """Extend every waiting stretch, and keep the finished ones that may still be waited for."""
     waiting = state.where("parent_id IS NOT NULL")
     awaited = waiting.selectExpr("parent_id AS node_id").distinct()
@@ -59,15 +62,15 @@ def _double(state: DataFrame, combine: Combine) -> DataFrame:
         "node_id AS parent_id", "struct(root_id, depth, value, parent_id) AS upper"
     )
     value = F.col("value")
-    extended = lookup_join(waiting, uppers, ["parent_id"]).select(
+    combined = F.when(F.isnull("upper"), value).otherwise(combine(F.col("upper.value"), value))
+    joined_to_upper = [
         "node_id",
         F.expr("coalesce(upper.root_id, root_id) AS root_id"),
         F.expr("coalesce(upper.depth + 1, 0) + depth AS depth"),
-        F.when(F.isnull("upper"), value)
-        .otherwise(combine(F.col("upper.value"), value))
-        .alias("value"),
+        combined.alias("value"),
         "upper.parent_id",
         "is_new",
-    )
-    kept = parents.where("parent_id IS NULL").withColumn("is_new", F.lit(False))
-    return extended.unionByName(kept)
+    ]
+    for _ in range(hops):
+        waiting = lookup_join(waiting, uppers, ["parent_id"]).select(*joined_to_upper)
+    return waiting.unionByName(parents.where("parent_id IS NULL").withColumn("is_new", F.lit(False)))

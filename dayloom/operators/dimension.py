@@ -17,7 +17,7 @@ from dayloom.operators.constraints import Constraints
 from dayloom.operators.holidays import with_holidays
 from dayloom.operators.joins import join_days
 from dayloom.operators.requests import requested_days
-from dayloom.operators.rule_sets import with_rule_set_holidays
+from dayloom.operators.rule_sets import rule_table, with_rule_set_holidays
 from dayloom.operators.spine import days_of
 from dayloom.policy import SUPPORTED_SPAN, Span
 
@@ -115,44 +115,35 @@ def build_calendar(
     """
     span = Span.of_years(start, years)
     days = describe_days(days_of(spark, span), span, settings)
-    return _cut_to_own_days(days, F.lit(span.first), F.lit(span.last)).select(*CALENDAR_COLUMNS)
+    return _cut_to_own_days(days, *span.ends()).select(*CALENDAR_COLUMNS)
 
 
 def build_calendars(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """What `build_calendar` gives, under its `calendar_id`, for every valid request in `specs`.
-
-    A request with a null `rule_set_id` gets the standard holidays; any other gets only those of its
-    set in `rules`. The days are generated where they are used and are never shuffled.
-    """
+    """What `build_calendar` gives, under its `calendar_id`, for every valid request in `specs`."""
     settings = CalendarSettings(
         F.col("fiscal_start_month"), F.col("period_length"), F.col("period_anchor")
     )
-    days = with_rule_set_holidays(requested_days(specs), rules, "_own_holiday")
-    return (
-        describe_days(days, SUPPORTED_SPAN, settings)
-        .withColumn("holiday_name", F.expr("if(rule_set_id IS NULL, holiday_name, _own_holiday)"))
-        .withColumn("is_holiday", F.isnotnull("holiday_name"))
-        .transform(_cut_to_own_days, "start_date", "end_date")
-        .select("calendar_id", *CALENDAR_COLUMNS)
-    )
+    days = _with_attributes(requested_days_with_holidays(specs, rules), settings)
+    return _cut_to_own_days(days, "start_date", "end_date").select("calendar_id", *CALENDAR_COLUMNS)
+
+
+def requested_days_with_holidays(specs: DataFrame, rules: DataFrame) -> DataFrame:
+    """`requested_days` with `is_holiday` and `holiday_name`.
+
+    A request with a null `rule_set_id` gets the standard holidays; any other gets only those of its
+    set in `rules`.
+    """
+    all_rules = rules.unionByName(rule_table(specs.sparkSession, STANDARD_HOLIDAYS))
+    days = with_rule_set_holidays(requested_days(specs), all_rules, "holiday_name")
+    return days.withColumn("is_holiday", F.isnotnull("holiday_name"))
 
 
 def describe_days(
     days: DataFrame, span: Span = SUPPORTED_SPAN, settings: CalendarSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Add the dimension's columns, as true calendar values, to a table of dates `dt` in `span`."""
-    return (
-        days.transform(attributes.with_date_parts, "dt")
-        .transform(attributes.with_date_labels, "dt")
-        .transform(attributes.with_week_numbers, "dt")
-        .transform(attributes.with_period_bounds, "dt")
-        .transform(attributes.with_fiscal, "dt", settings.fiscal_start_month)
-        .transform(attributes.with_week_range, "dt")
-        .transform(attributes.with_pay_period, "dt", settings.period_length, settings.period_anchor)
-        .transform(with_holidays, "dt", settings.holidays, span)
-        .withColumn("week_type", F.lit(None).cast("string"))
-        .select(*(name for name in days.columns if name not in CALENDAR_TYPES), *CALENDAR_COLUMNS)
-    )
+    """`CALENDAR_COLUMNS`, as true calendar values, for each row's date `dt` in `span`."""
+    days = with_holidays(days.select("dt"), "dt", settings.holidays, span)
+    return _with_attributes(days, settings).select(*CALENDAR_COLUMNS)
 
 
 def with_calendar(
@@ -174,6 +165,19 @@ def with_calendar(
     return join_days(facts, column, calendar, span, key="_key").fillna({"is_holiday": False})
 
 
+def _with_attributes(days: DataFrame, settings: CalendarSettings) -> DataFrame:
+    return (
+        days.withColumn("week_type", F.lit(None).cast("string"))
+        .transform(attributes.with_date_parts, "dt")
+        .transform(attributes.with_date_labels, "dt")
+        .transform(attributes.with_week_numbers, "dt")
+        .transform(attributes.with_period_bounds, "dt")
+        .transform(attributes.with_fiscal, "dt", settings.fiscal_start_month)
+        .transform(attributes.with_week_range, "dt")
+        .transform(attributes.with_pay_period, "dt", settings.period_length, settings.period_anchor)
+    )
+
+
 def _cut_to_own_days(days: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
     """A calendar has no gaps, so its two ends decide the six columns without any window."""
     counted_from = F.greatest("month_start", first)

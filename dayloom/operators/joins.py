@@ -37,6 +37,15 @@ def join_days(
     return keyed.join(broadcast_days(lookup, span), "_day_number", "left").drop("_day_number")
 
 
+def fits_broadcast(df: DataFrame, fan_out: int = 1) -> bool:
+    """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    `fan_out` is the most rows that one input row is exploded into, which the estimate leaves out.
+    """
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate * fan_out <= _broadcast_threshold(df)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -48,20 +57,17 @@ def lookup_join(
 ) -> DataFrame:
     """A left or inner join to a lookup that has few rows for each key.
 
-    A lookup within `spark.sql.autoBroadcastJoinThreshold` is broadcast, and the facts do not move.
-    Spark overestimates aggregates and joins, so a lookup that seems larger is first written out and
-    measured. If it really is larger, both sides are shuffled, with the busiest keys split over
-    several tasks.
+    A lookup that `fits_broadcast` is broadcast, and the facts do not move. Spark overestimates
+    aggregates and joins, so a lookup that seems larger is first written out and measured. If it
+    really is larger, both sides are shuffled, with the busiest keys split over several tasks.
 
-    `null_safe` lets null keys match each other. `fan_out` is the most rows that one input row of
-    the lookup is exploded into, which Spark's estimate leaves out.
+    `null_safe` lets null keys match each other.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) * fan_out > limit:
+    if not fits_broadcast(lookup, fan_out):
         lookup = materialize(lookup, "lookup")
-        if _measured_bytes(lookup) > limit * _COMPRESSION:
+        if _measured_bytes(lookup) > _broadcast_threshold(lookup) * _COMPRESSION:
             return _salted_join(facts, lookup, on, how, null_safe)
     return _join(facts, F.broadcast(lookup), on, how, null_safe)
 
@@ -111,8 +117,8 @@ def _join(
     return joined.drop(*aliases.values())
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _measured_bytes(df: DataFrame) -> int:

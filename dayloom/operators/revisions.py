@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 # A 32-bit revision number has 65,536 blocks of this size, so both steps that use it are bounded.
 _BLOCK = 65_536
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
 
 def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each `key`, the row that is highest in `order`. Rows equal in both must be copies.
@@ -17,8 +20,13 @@ def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     This is an aggregate and not a window, so each task passes on one row of a key at most.
     """
     version = order[0] if len(order) == 1 else F.struct(*order)
-    values = [F.max_by(name, version).alias(name) for name in df.columns if name not in key]
-    return df.groupBy(*key).agg(*values).select(*df.columns)
+    values = [column for column in df.schema if column.name not in key]
+    if all(isinstance(column.dataType, _FIXED_WIDTH) for column in values):
+        # One aggregate for each column lets Spark use a hash table, where a struct forces a sort.
+        latest = [F.max_by(column.name, version).alias(column.name) for column in values]
+        return df.groupBy(*key).agg(*latest).select(*df.columns)
+    row = F.max_by(F.struct(*(column.name for column in values)), version).alias("_latest")
+    return df.groupBy(*key).agg(row).select(*key, "_latest.*").select(*df.columns)
 
 
 def newer_versions(incoming: DataFrame, stored: DataFrame, key: str, revision: str) -> DataFrame:

@@ -49,9 +49,13 @@ def expand_rules(rules: DataFrame, span: Span = SUPPORTED_SPAN) -> DataFrame:
 def with_rule_set_holidays(
     df: DataFrame, rules: DataFrame, name: str, span: Span = SUPPORTED_SPAN
 ) -> DataFrame:
-    """Add the column `name`: the holiday that each row's `rule_set_id` puts on its `dt`."""
-    holidays = expand_rules(rules, span).selectExpr("rule_set_id", "dt", f"holiday_name AS `{name}`")
-    return lookup_join(df, holidays, ["rule_set_id", "dt"], fan_out=most_dates_per_rule(span))
+    """Add the column `name`: the holiday that each row's `rule_set_id` puts on its `dt`.
+
+    Rows with a null `rule_set_id` get the rules that have none, such as those of `rule_table`.
+    """
+    keys = ["rule_set_id", "dt"]
+    holidays = expand_rules(rules, span).select(*keys, F.col("holiday_name").alias(name))
+    return lookup_join(df, holidays, keys, null_safe=True, fan_out=most_dates_per_rule(span))
 
 
 def most_dates_per_rule(span: Span = SUPPORTED_SPAN) -> int:

@@ -24,7 +24,7 @@ def date_spine(
 def days_of(spark: SparkSession, span: Span) -> DataFrame:
     """One row `dt` for each day of `span`."""
     offsets = spark.range(span.days, numPartitions=math.ceil(span.days / _DAYS_PER_TASK))
-    return offsets.select(F.date_add(F.lit(span.first), F.expr("int(id)")).alias("dt"))
+    return offsets.selectExpr(f"date_add(DATE '{span.first}', int(id)) AS dt")
 
 
 def each_day(df: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
@@ -50,7 +50,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def calendar_grid(entities: DataFrame, span: Span) -> DataFrame:
     """One row for each entity and day `dt` of `span`. Each task generates its own days."""
-    return each_day(spread(entities, *entities.columns), F.lit(span.first), F.lit(span.last))
+    return each_day(spread(entities, *entities.columns), *span.ends())
 
 
 def fill_missing_days(daily: DataFrame, entities: DataFrame, span: Span) -> DataFrame:

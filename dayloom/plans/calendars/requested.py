@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayloom.functions.dates import days_in
+from dayloom.functions.dates import days_in, is_weekend
+from dayloom.functions.fiscal import fiscal_year
+from dayloom.functions.periods import period_start
 from dayloom.operators import holidays
-from dayloom.operators.dimension import build_calendars
+from dayloom.operators.dimension import requested_days_with_holidays
 from dayloom.operators.joins import lookup_join
 from dayloom.operators.requests import requested_days, valid_requests
 from dayloom.operators.rule_sets import expand_rules, most_dates_per_rule
@@ -15,12 +17,6 @@ from dayloom.operators.spine import each_year
 from dayloom.sources import read_table
 
 
-def requested_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full dimension of every valid request, computed and not stored."""
-    specs = read_table(spark, data_dir, "calendar_specs")
-    return build_calendars(specs, read_table(spark, data_dir, "holiday_rules"))
-
-
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each requested calendar and day, numbered from 1."""
     days = requested_days(read_table(spark, data_dir, "calendar_specs"))
@@ -54,7 +50,7 @@ def holiday_rule_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_weekends(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Every unbroken run of at least `min_days` days off within each requested calendar."""
-    days_off = requested_calendars(spark, data_dir).where("is_weekend OR is_holiday")
+    days_off = _days(spark, data_dir).where("is_off")
     # Along consecutive days the date and the row number rise together, so their difference is fixed.
     place = F.row_number().over(Window.partitionBy("calendar_id").orderBy("dt"))
     return (
@@ -78,7 +74,14 @@ def business_day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     Month-end closes and pay runs are scheduled on these: "the third business day", "the last
     business day of the period".
     """
-    days = requested_calendars(spark, data_dir).where("NOT is_weekend AND NOT is_holiday")
+    days = _days(spark, data_dir).where("NOT is_off")
+    days = days.select(
+        "calendar_id",
+        "dt",
+        F.trunc("dt", "month").alias("month_start"),
+        fiscal_year("dt", days.fiscal_start_month).alias("fiscal_year"),
+        period_start("dt", days.period_length, days.period_anchor).alias("pay_period_start"),
+    )
     # All three windows follow the same order, so the days are sorted once.
     month = Window.partitionBy("calendar_id", "fiscal_year", "month_start").orderBy("dt")
     year = Window.partitionBy("calendar_id", "fiscal_year").orderBy("month_start", "dt")
@@ -96,6 +99,12 @@ def business_day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+    specs = read_table(spark, data_dir, "calendar_specs")
+    days = requested_days_with_holidays(specs, read_table(spark, data_dir, "holiday_rules"))
+    return days.withColumn("is_off", is_weekend("dt") | days.is_holiday)
+
+
 def _requested_years(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = valid_requests(read_table(spark, data_dir, "calendar_specs"))
     return each_year(requests, "start_date", "end_date")

@@ -10,7 +10,7 @@ from dayloom.functions.money import HOURS, total
 from dayloom.operators.business_days import BusinessCalendar
 from dayloom.operators.holidays import holidays_in, with_holidays
 from dayloom.operators.joins import broadcast_days, join_days
-from dayloom.plans.facts import current_entries, dated_visits
+from dayloom.plans.facts import count_visits, current_entries, dated_visits, unique_visits
 from dayloom.policy import CALENDAR_SPAN, Span
 
 # A day is compared with the same weekday in this many weeks on either side.
@@ -29,19 +29,16 @@ def statutory_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_lieu_holidays(spark: SparkSession, data_dir: str, span: Span = CALENDAR_SPAN) -> DataFrame:
     """Each substitute day, with the visits on it and on the weekend holiday that it stands for."""
-    days = (
-        holidays_in(spark, span)
-        .where("is_substitute")
-        .selectExpr("*", "explode(array(dt, actual_date)) AS counted_day")
-    )
-    return (
-        _with_visits(spark, data_dir, days, span)
-        .groupBy("dt", "holiday_name", "actual_date")
-        .agg(
-            F.expr("sum(if(counted_day = dt, visits, 0)) AS substitute_visits"),
-            F.expr("sum(if(counted_day = actual_date, visits, 0)) AS actual_visits"),
-        )
-    )
+    substitutes = holidays_in(spark, span).where("is_substitute").drop("is_substitute")
+    reach = span.widened(7)
+    wanted = substitutes.selectExpr("explode(array(dt, actual_date)) AS dt").distinct()
+    # Visits on all other days are dropped before the shuffle that removes copies.
+    visits = dated_visits(spark, data_dir).join(broadcast_days(wanted, reach), "dt", "left_semi")
+    daily = count_visits(visits.distinct(), "dt")
+    for day, name in (("dt", "substitute_visits"), ("actual_date", "actual_visits")):
+        counts = daily.withColumnRenamed("visit_count", name)
+        substitutes = join_days(substitutes, day, counts, reach)
+    return substitutes.fillna(0)
 
 
 def holiday_demand_effect(
@@ -66,8 +63,11 @@ def holiday_demand_effect(
         .transform(with_holidays, "counted_day")
         .where("days_away = 0 OR NOT is_holiday")
     )
+    counted = span.widened(2 * reach)
+    daily = count_visits(unique_visits(spark, data_dir, span=counted), "dt")
     return (
-        _with_visits(spark, data_dir, days, span)
+        join_days(days, "counted_day", daily, counted)
+        .withColumn("visits", F.zeroifnull("visit_count"))
         .groupBy("holiday_date", "phase", F.col("name").alias("holiday_name"), "dt")
         .agg(
             F.expr("sum(if(days_away = 0, visits, 0)) AS visit_count"),
@@ -76,19 +76,3 @@ def holiday_demand_effect(
         .where("usual_visits > 0")
         .selectExpr("*", "visit_count / usual_visits AS lift")
     )
-
-
-def _with_visits(spark: SparkSession, data_dir: str, days: DataFrame, span: Span) -> DataFrame:
-    """Add the number of `visits` to any office on each `counted_day`, which is in or near `span`.
-
-    Visits on other days are dropped before the shuffle that removes copies.
-    """
-    reach = span.widened(366)
-    wanted = days.selectExpr("counted_day AS dt").distinct()
-    counts = (
-        dated_visits(spark, data_dir)
-        .join(broadcast_days(wanted, reach), "dt", "left_semi")
-        .groupBy("dt")
-        .agg(F.count_distinct("visit_id").alias("visits"))
-    )
-    return join_days(days, "counted_day", counts, reach).fillna({"visits": 0})

@@ -81,7 +81,11 @@ def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
         outputCol="features",
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_STRENGTH / size, standardization=False, family="binomial"
+        family="binomial",
+        weightCol="count",
+        regParam=_PRIOR_STRENGTH / size,
+        standardization=False,
+        tol=1e-4,
     )
     # A saved model is just its coefficients. A fresh one would send the whole session to each task.
     path = job_folder(cases.sparkSession, "delay-model")

@@ -49,9 +49,13 @@ class Span:
         after = length - 1 - (self.last - anchor).days % length
         return Span(self.first - timedelta(days=before), self.last + timedelta(days=after))
 
+    def ends(self) -> tuple[Column, Column]:
+        """The first and last day as literals. `lit` goes through a class that mangles early dates."""
+        return F.expr(f"DATE '{self.first}'"), F.expr(f"DATE '{self.last}'")
+
     def holds(self, day: Column | str) -> Column:
         """Whether a date, or the date of a timestamp, lies in the span; null for null."""
-        return F.to_date(day).between(self.first, self.last)
+        return F.to_date(day).between(*self.ends())
 
 
 DEFAULT_START = date(2005, 1, 1)

@@ -12,7 +12,8 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,7 +27,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         with closing(self._files.open(self._path(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file that appears whole or not at all; raise `FileExistsError` if it is there."""

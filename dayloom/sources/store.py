@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dayloom.session import task_count, unless_configured
 from dayloom.sources.files import Folder
 
 Partition = int | date | None
 Audit = Callable[[DataFrame], None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -143,12 +145,11 @@ class StoredTable:
         if not folders:
             columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*columns).limit(0)
-        return (
-            self.spark.read.schema(StructType.fromJson(schema_json).add("write", "string"))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{folder}" for folder in folders))
-            .select(*schema.names)
-        )
+        reader = self.spark.read.schema(StructType.fromJson(schema_json).add("write", "string"))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        # Left alone, Spark starts a task for each folder just to list it.
+        with unless_configured(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+            return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
 
 def _partition_name(folder: str) -> str:

@@ -30,7 +30,7 @@ _WEEK_KEY = ["office_id", "week_start"]
 def stream_calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all visits through `enriched_visits_writer`, and return the table that it fills."""
     folder = replay(spark, data_dir, "visits", "loaded_at", enriched_visits_writer)
-    return read_enriched_visits(spark, folder)
+    return read_enriched_visits(spark, folder).select("visit_id", "in_calendar", *_DIMENSION_COLUMNS)
 
 
 def enriched_visits_writer(visits: DataFrame, folder: str) -> DataStreamWriter:
@@ -40,8 +40,8 @@ def enriched_visits_writer(visits: DataFrame, folder: str) -> DataStreamWriter:
     no watermark, so no row is ever too late.
     """
     days = stored_dimension(visits.sparkSession, folder).read().select("dt", *_DIMENSION_COLUMNS)
-    enriched = join_days(visits, "arrived_at", days, SUPPORTED_SPAN).selectExpr(
-        "visit_id", "date_key IS NOT NULL AS in_calendar", *_DIMENSION_COLUMNS
+    enriched = join_days(visits, "arrived_at", days, SUPPORTED_SPAN).withColumn(
+        "in_calendar", F.isnotnull("date_key")
     )
     return checkpointed(enriched, folder).format("parquet").option("path", _enriched_path(folder))
 

@@ -35,7 +35,8 @@ def arrow_table(schema: str, rows: Sequence) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Sequence) -> DataFrame:
     """`schema` is a column list, or the name of an input table."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    columns = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(columns, rows), StructType.fromDDL(columns))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence]) -> str:
@@ -86,14 +87,17 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def plan_of(df: DataFrame) -> str:
