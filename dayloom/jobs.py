@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from dayloom.plans.calendars.build import calendar_dimensions_by_spec
 from dayloom.plans.calendars.corrections import constraint_report, update_from_lookup
 from dayloom.plans.calendars.coverage import calendar_coverage_audit, calendar_extend
+from dayloom.plans.calendars.previews import calendar_edit_impact, holiday_rule_audit
 from dayloom.plans.calendars.requested import (
     business_day_ordinals,
     date_spine,
@@ -52,6 +53,7 @@ from dayloom.plans.fiscal.revenue import (
     fiscal_to_date_totals,
     permit_fee_proration,
 )
+from dayloom.plans.fiscal.shipping import shipping_lead_times
 from dayloom.plans.fiscal.visitors import (
     fiscal_cohort_retention,
     fiscal_rollup,
@@ -103,6 +105,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         update_from_lookup,
         calendar_extend,
         calendar_coverage_audit,
+        holiday_rule_audit,
+        calendar_edit_impact,
         date_spine,
         easter_holidays,
         holiday_rule_expansion,
@@ -138,6 +142,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         custom_fiscal_totals,
         fiscal_to_date_totals,
         permit_fee_proration,
+        shipping_lead_times,
         fiscal_rollup,
         fiscal_year_over_year,
         fiscal_cohort_retention,

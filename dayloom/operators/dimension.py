@@ -123,19 +123,19 @@ def build_calendars(specs: DataFrame, rules: DataFrame) -> DataFrame:
     settings = CalendarSettings(
         F.col("fiscal_start_month"), F.col("period_length"), F.col("period_anchor")
     )
-    days = _with_attributes(requested_days_with_holidays(specs, rules), settings)
+    days = _with_attributes(with_requested_holidays(requested_days(specs), rules), settings)
     return _cut_to_own_days(days, "start_date", "end_date").select("calendar_id", *CALENDAR_COLUMNS)
 
 
-def requested_days_with_holidays(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """`requested_days` with `is_holiday` and `holiday_name`.
+def with_requested_holidays(days: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `is_holiday` and `holiday_name` to days `dt` of requested calendars.
 
     A request with a null `rule_set_id` gets the standard holidays; any other gets only those of its
     set in `rules`.
     """
-    all_rules = rules.unionByName(rule_table(specs.sparkSession, STANDARD_HOLIDAYS))
-    days = with_rule_set_holidays(requested_days(specs), all_rules, "holiday_name")
-    return days.withColumn("is_holiday", F.isnotnull("holiday_name"))
+    all_rules = rules.unionByName(rule_table(days.sparkSession, STANDARD_HOLIDAYS))
+    named = with_rule_set_holidays(days, all_rules, "holiday_name")
+    return named.withColumn("is_holiday", F.isnotnull("holiday_name"))
 
 
 def describe_days(

@@ -9,7 +9,7 @@ from dayloom.functions.dates import days_in, is_weekend
 from dayloom.functions.fiscal import fiscal_year
 from dayloom.functions.periods import period_start
 from dayloom.operators import holidays
-from dayloom.operators.dimension import requested_days_with_holidays
+from dayloom.operators.dimension import with_requested_holidays
 from dayloom.operators.joins import lookup_join
 from dayloom.operators.requests import requested_days, valid_requests
 from dayloom.operators.rule_sets import expand_rules, most_dates_per_rule
@@ -100,8 +100,8 @@ def business_day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    specs = read_table(spark, data_dir, "calendar_specs")
-    days = requested_days_with_holidays(specs, read_table(spark, data_dir, "holiday_rules"))
+    days = requested_days(read_table(spark, data_dir, "calendar_specs"))
+    days = with_requested_holidays(days, read_table(spark, data_dir, "holiday_rules"))
     return days.withColumn("is_off", is_weekend("dt") | days.is_holiday)
 
 
