@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.operators.joins import fits_broadcast, lookup_join
+from dayloom.operators.joins import lookup_join
+from dayloom.sizing import fits_broadcast
 from dayloom.sources.workspace import materialize
 
 Combine = Callable[[Column, Column], Column]

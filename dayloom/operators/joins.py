@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.policy import Span
-from dayloom.session import task_count
+from dayloom.sizing import fits_broadcast, measures_within_broadcast, task_count
 from dayloom.sources.workspace import materialize
 
 # About 270 years, or 40 MB with all the columns of the date dimension.
 MAX_BROADCAST_DAYS = 100_000
 
-# Spark applies its broadcast threshold to compressed files, which hold about this much more data.
-_COMPRESSION = 10
-
 
 def broadcast_days(days: DataFrame, span: Span) -> DataFrame:
     """Mark for broadcast a table with at most one row per day of `span`, unless that is too long."""
@@ -37,15 +34,6 @@ def join_days(
     return keyed.join(broadcast_days(lookup, span), "_day_number", "left").drop("_day_number")
 
 
-def fits_broadcast(df: DataFrame, fan_out: int = 1) -> bool:
-    """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    `fan_out` is the most rows that one input row is exploded into, which the estimate leaves out.
-    """
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate * fan_out <= _broadcast_threshold(df)
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -67,7 +55,7 @@ def lookup_join(
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     if not fits_broadcast(lookup, fan_out):
         lookup = materialize(lookup, "lookup")
-        if _measured_bytes(lookup) > _broadcast_threshold(lookup) * _COMPRESSION:
+        if not measures_within_broadcast(lookup):
             return _salted_join(facts, lookup, on, how, null_safe)
     return _join(facts, F.broadcast(lookup), on, how, null_safe)
 
@@ -75,13 +63,13 @@ def lookup_join(
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
-    busy = F.broadcast(_busiest_keys(facts, on))
+    busy = F.broadcast(_busy_keys(facts, on))
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind and kind != "variant"]
     # A retried task sees the same rows under the same partition id, so it salts them the same way.
     # The id also spreads exact copies of one row, which no hash of their content could.
     salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), "_slices")
     salted_facts = _join(facts, busy, on, "left", null_safe=True).withColumn(
-        "_salt", F.when(F.col("_slices") > 1, salt).otherwise(0)
+        "_salt", F.when(F.isnotnull("_slices"), salt).otherwise(0)
     )
     copied_lookup = _join(lookup, busy, on, "left", null_safe=True).withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
@@ -95,16 +83,16 @@ def _salted_join(
     ).drop("_salt")
 
 
-def _busiest_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The most frequent keys, four for each task, with the number of slices to cut each into.
+def _busy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than one slice, with the number of slices to cut each into.
 
-    No slice, and no other key, holds more than about a quarter of a task's fair share of the rows.
+    A slice is a quarter of a task's fair share of the rows. So there are fewer than four such keys
+    for each task, whatever the size of the table.
     """
-    slots = 4 * task_count(facts.sparkSession)
     counts = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
-    busiest = counts.orderBy(F.desc("_rows"), *on).limit(slots)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    return busiest.select(*on, F.ceil(share * slots).cast("int").alias("_slices"))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    slices = F.ceil(share * 4 * task_count(facts.sparkSession)).cast("int")
+    return counts.select(*on, slices.alias("_slices")).where("_slices > 1")
 
 
 def _join(
@@ -115,18 +103,3 @@ def _join(
     condition = " AND ".join(f"`{key}` {equals} {alias}" for key, alias in aliases.items())
     joined = facts.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
-
-
-def _broadcast_threshold(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _measured_bytes(df: DataFrame) -> int:
-    """Eight bytes for each value, plus the length of those that are text or nested."""
-    lengths = [
-        f"coalesce(octet_length(string(`{name}`)), 0)"
-        for name, kind in df.dtypes
-        if kind.startswith(("string", "binary", "array", "map", "struct", "variant"))
-    ]
-    row_bytes = " + ".join([f"{8 * len(df.columns)}L", *lengths])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

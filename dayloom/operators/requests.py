@@ -62,4 +62,5 @@ def requested_days(specs: DataFrame) -> DataFrame:
     A calendar has at most 73,049 days, so no request can overload its task, and windows and
     aggregates by calendar need no further shuffle.
     """
-    return each_day(spread(valid_requests(specs), "calendar_id"), "start_date", "end_date")
+    requests = spread(valid_requests(specs), "calendar_id", fan_out=policy.CALENDAR_SPAN.days)
+    return each_day(requests, "start_date", "end_date")

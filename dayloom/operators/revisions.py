@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
+from dayloom.sizing import fits_broadcast
+
 # A 32-bit revision number has 65,536 blocks of this size, so both steps that use it are bounded.
 _BLOCK = 65_536
 
@@ -32,9 +34,13 @@ def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def newer_versions(incoming: DataFrame, stored: DataFrame, key: str, revision: str) -> DataFrame:
     """The latest incoming row of each key, where it is new or has a higher revision than `stored`.
 
-    `stored` has one row per key. Adds `replaced`: the stored row as a struct, null for a new key.
+    Adds `replaced`: the key's latest stored row as a struct, null for a new key.
     """
-    previous = stored.select(key, F.struct("*").alias("replaced"))
+    keys = incoming.select(key)
+    if fits_broadcast(keys) and not fits_broadcast(stored):
+        # A small batch then costs a scan of the stored table, and no shuffle of it.
+        stored = stored.join(F.broadcast(keys.distinct()), key, "left_semi")
+    previous = latest_versions(stored, [key], [revision]).selectExpr(key, "struct(*) AS replaced")
     return (
         latest_versions(incoming, [key], [revision])
         .join(previous, key, "left")

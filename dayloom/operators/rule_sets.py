@@ -43,7 +43,8 @@ def rule_table(spark: SparkSession, rules: Sequence[HolidayRule]) -> DataFrame:
 
 def expand_rules(rules: DataFrame, span: Span = SUPPORTED_SPAN) -> DataFrame:
     """One row per `rule_set_id` and holiday `dt` in `span`, from the rule that wins that day."""
-    return settle_clashes(rule_dates(spread(rules, "rule_id"), span))
+    dealt_out = spread(rules, "rule_id", fan_out=most_dates_per_rule(span))
+    return settle_clashes(rule_dates(dealt_out, span))
 
 
 def with_rule_set_holidays(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.policy import DEFAULT_START, DEFAULT_YEARS, Span
-from dayloom.session import task_count
+from dayloom.sizing import tasks_for
 
 _DAYS_PER_TASK = 100_000
 
@@ -39,18 +39,18 @@ def each_year(df: DataFrame, first: Column | str, last: Column | str) -> DataFra
     return df.withColumn("year", F.explode(years))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks by unique `keys`, before a step that multiplies them.
+def spread(df: DataFrame, *keys: str, fan_out: int) -> DataFrame:
+    """Deal rows out by unique `keys`, before a step that turns each into about `fan_out` rows.
 
     Spark sizes tasks by their input, so it would give the whole of a small table to one task
     however many rows that table is about to become.
     """
-    return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartition(tasks_for(df, fan_out), *keys)
 
 
 def calendar_grid(entities: DataFrame, span: Span) -> DataFrame:
     """One row for each entity and day `dt` of `span`. Each task generates its own days."""
-    return each_day(spread(entities, *entities.columns), *span.ends())
+    return each_day(spread(entities, *entities.columns, fan_out=span.days), *span.ends())
 
 
 def fill_missing_days(daily: DataFrame, entities: DataFrame, span: Span) -> DataFrame:

@@ -9,13 +9,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.session import unless_configured
 from dayloom.sources.store import StoredTable
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` for several actions. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
+    # Otherwise even a tiny result is kept in as many pieces as there are shuffle partitions.
+    with unless_configured(df.sparkSession, {_COALESCE_CACHED: "true"}):
+        df.persist()
     try:
         yield df
     finally:

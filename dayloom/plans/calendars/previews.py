@@ -10,7 +10,7 @@ from dayloom.functions.holidays import RULE_FIELDS
 from dayloom.operators.dimension import with_requested_holidays
 from dayloom.operators.requests import valid_requests
 from dayloom.operators.revisions import latest_versions
-from dayloom.operators.rule_sets import POSSIBLE_VALUES, rule_dates
+from dayloom.operators.rule_sets import POSSIBLE_VALUES, most_dates_per_rule, rule_dates
 from dayloom.operators.spine import spread
 from dayloom.plans.calendars.corrections import DAY_KEY, EDIT_ORDER, screen_edits
 from dayloom.plans.calendars.requested import holiday_rule_expansion
@@ -26,11 +26,18 @@ def holiday_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     the days on which it wins.
     """
     rules = read_table(spark, data_dir, "holiday_rules")
-    falling = rule_dates(spread(rules, "rule_id")).groupBy("rule_id").agg(
-        F.min("dt").alias("first_date"), F.max("dt").alias("last_date")
+    falling = (
+        rule_dates(spread(rules, "rule_id", fan_out=most_dates_per_rule()))
+        .groupBy("rule_id")
+        .agg(F.min("dt").alias("first_date"), F.max("dt").alias("last_date"))
     )
-    usage = holiday_rule_expansion(spark, data_dir).groupBy("rule_id").agg(
-        F.count_distinct("calendar_id").alias("calendar_count"), F.count("*").alias("holiday_count")
+    usage = (
+        holiday_rule_expansion(spark, data_dir)
+        .groupBy("rule_id")
+        .agg(
+            F.count_distinct("calendar_id").alias("calendar_count"),
+            F.count("*").alias("holiday_count"),
+        )
     )
     has_its_fields = " OR ".join(
         " AND ".join(
@@ -47,8 +54,15 @@ def holiday_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         rules.join(falling, "rule_id", "left")
         .join(usage, "rule_id", "left")
-        .select("rule_id", "rule_set_id", status.alias("status"), *falling.columns[1:], *usage.columns[1:])
-        .fillna(0)
+        .select(
+            "rule_id",
+            "rule_set_id",
+            status.alias("status"),
+            "first_date",
+            "last_date",
+            F.zeroifnull("calendar_count").alias("calendar_count"),
+            F.zeroifnull("holiday_count").alias("holiday_count"),
+        )
     )
 
 

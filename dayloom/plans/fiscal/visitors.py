@@ -37,7 +37,8 @@ def fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_overall": _levels_at_which_new("person_id"),
     }
     cells = (
-        person_months.withColumns(firsts)
+        person_months.repartition("person_id")
+        .withColumns(firsts)
         .groupBy("district", "month", *firsts)
         .agg(
             F.count("person_id").alias("persons"),

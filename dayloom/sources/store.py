@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dayloom.session import task_count, unless_configured
+from dayloom.session import unless_configured
 from dayloom.sources.files import Folder
 
 Partition = int | date | None
@@ -148,7 +148,8 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(schema_json).add("write", "string"))
         paths = [f"{self.path}/{folder}" for folder in folders]
         # Left alone, Spark starts a task for each folder just to list it.
-        with unless_configured(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+        cores = self.spark.sparkContext.defaultParallelism
+        with unless_configured(self.spark, {_LISTING_TASKS: str(cores)}):
             return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.operators.batches import in_arrival_order
 from dayloom.session import unless_configured
+from dayloom.sizing import tasks_for
 from dayloom.sources import StoredTable, job_folder, read_stream, read_table
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
@@ -57,7 +58,11 @@ def replay(
     """
     folder = job_folder(spark, f"{table}-stream")
     inbox = f"{folder}/inbox"
-    for batch in in_arrival_order(read_table(spark, data_dir, table), arrived, batches):
+    history = read_table(spark, data_dir, table)
+    # A stream cannot adapt its number of state partitions, but here its size is known in advance.
+    partitions = {"spark.sql.shuffle.partitions": str(tasks_for(history))}
+    for batch in in_arrival_order(history, arrived, batches):
         batch.write.mode("append").parquet(inbox)
-        catch_up(job(read_stream(spark, inbox, table), folder), spark)
+        with unless_configured(spark, partitions):
+            catch_up(job(read_stream(spark, inbox, table), folder), spark)
     return folder

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.functions.money import HOURS
 from dayloom.functions.periods import period_start
-from dayloom.operators.revisions import latest_versions, newer_versions
+from dayloom.operators.revisions import newer_versions
 from dayloom.operators.upserts import add_to_totals
 from dayloom.sources import StoredTable
 from dayloom.streaming.delivery import checkpointed, is_pending, replay
@@ -57,9 +57,7 @@ def _winners(batch: DataFrame, journal: StoredTable) -> DataFrame:
         F.zeroifnull("hours_worked").cast(HOURS).alias("hours"),
     )
     known = journal.read().select(*incoming.columns) if journal.exists() else incoming.limit(0)
-    affected = known.join(incoming.select("entry_id").distinct(), "entry_id", "left_semi")
-    current = latest_versions(affected, ["entry_id"], ["revision"])
-    return newer_versions(incoming, current, "entry_id", "revision")
+    return newer_versions(incoming, known, "entry_id", "revision")
 
 
 def _postings(winners: DataFrame) -> DataFrame:
