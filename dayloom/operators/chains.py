@@ -24,12 +24,12 @@ def fold_chains(nodes: DataFrame, combine: Combine) -> DataFrame:
     unknown is a root. `combine(upper, lower)` must be associative; it gives the value of two
     adjoining stretches of a chain, of which `upper` is the nearer to the root.
 
-    The result has `node_id`, `root_id`, `depth` and the `value` of the stretch from the root through
-    the node. The last three are null for a node that is on or behind a loop.
+    The result has `node_id`, `root_id`, `depth` and the `value` of the stretch from the root
+    through the node. The last three are null for a node that is on or behind a loop.
 
-    Each node holds a stretch of its chain, and each pass joins that to the stretches above, which at
-    least doubles its length. So a chain of n nodes takes about log2(n) passes at most. A pass handles
-    only the unfinished nodes and the nodes they wait for, and is written to shared storage.
+    Each node holds a stretch of its chain, and each pass joins that to the stretches above, which
+    at least doubles its length. So a chain of n nodes takes about log2(n) passes at most. A pass
+    handles only unfinished nodes and the nodes they wait for, and is written to shared storage.
     """
     state = materialize(
         nodes.selectExpr(
@@ -74,4 +74,5 @@ def _extend(state: DataFrame, combine: Combine, hops: int) -> DataFrame:
     ]
     for _ in range(hops):
         waiting = lookup_join(waiting, uppers, ["parent_id"]).select(*joined_to_upper)
-    return waiting.unionByName(parents.where("parent_id IS NULL").withColumn("is_new", F.lit(False)))
+    kept = parents.where("parent_id IS NULL").withColumn("is_new", F.lit(False))
+    return waiting.unionByName(kept)

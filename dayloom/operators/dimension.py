@@ -1,4 +1,4 @@
-"""The 40-column date dimension: one of them, one for each request, or its columns on a fact table."""
+"""The 40-column date dimension: one of them, one per request, or its columns on a fact table."""
 
 from __future__ import annotations
 

@@ -62,7 +62,9 @@ def fit_two_factors(
                 'now', transform_values(_by_second, (level, line) -> 1D),
                 'before', transform_values(_by_second, (level, line) -> 0D)
             ),
-            (state, sweep) -> if({settled}, state, named_struct('now', {sweep}, 'before', state.now))
+            (state, number) -> if(
+                {settled}, state, named_struct('now', {sweep}, 'before', state.now)
+            )
         ).now"""
 
     groups = cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_cells"))

@@ -31,7 +31,7 @@ HOLIDAY_SPAN = SUPPORTED_SPAN.widened(366)
 def holidays_in(
     spark: SparkSession, span: Span, rules: Sequence[HolidayRule] = STANDARD_HOLIDAYS
 ) -> DataFrame:
-    """One row per holiday `dt` in `span`, with `holiday_name`, `is_substitute` and `actual_date`."""
+    """Each holiday `dt` in `span`, with `holiday_name`, `is_substitute` and `actual_date`."""
     holidays = settle_clashes(rule_dates(rule_table(spark, rules), span))
     return holidays.drop("rule_set_id", "rule_id")
 

@@ -18,14 +18,17 @@ from dayloom.functions.periods import period_end, period_start
 from dayloom.operators.business_days import BusinessCalendar
 
 
-def split_by_pay_period(
-    ranges: DataFrame, length: int = policy.PAY_PERIOD_DAYS, anchor: date = policy.PAY_PERIOD_ANCHOR
+def split_by_period(
+    ranges: DataFrame,
+    length: int = policy.PAY_PERIOD_DAYS,
+    anchor: date = policy.PAY_PERIOD_ANCHOR,
+    name: str = "pay_period_start",
 ) -> DataFrame:
-    """Cut each range into one piece per pay period that it touches; adds `pay_period_start`."""
+    """Cut each range into one piece per period that it touches; adds that period's first day."""
     first_start = F.unix_date(period_start("first_date", length, anchor))
     starts = F.sequence(first_start, F.unix_date("last_date"), F.lit(length))
-    pieces = _explode(ranges, starts).withColumn("pay_period_start", F.date_from_unix_date("_step"))
-    return _clip(pieces, "pay_period_start", period_end("pay_period_start", length))
+    pieces = _explode(ranges, starts).withColumn(name, F.date_from_unix_date("_step"))
+    return _clip(pieces, name, period_end(name, length))
 
 
 def split_by_fiscal_quarter(
@@ -34,7 +37,8 @@ def split_by_fiscal_quarter(
     """Cut each range into one piece per fiscal quarter that it touches; adds `quarter_start`."""
     first_start = fiscal_quarter_start("first_date", start_month)
     months = F.sequence(F.lit(0), boundaries_between("month", first_start, "last_date"), F.lit(3))
-    pieces = _explode(ranges, months).withColumn("quarter_start", F.add_months(first_start, "_step"))
+    start = F.add_months(first_start, "_step")
+    pieces = _explode(ranges, months).withColumn("quarter_start", start)
     return _clip(pieces, "quarter_start", F.expr("date_sub(add_months(quarter_start, 3), 1)"))
 
 

@@ -16,7 +16,7 @@ MAX_BROADCAST_DAYS = 100_000
 
 
 def broadcast_days(days: DataFrame, span: Span) -> DataFrame:
-    """Mark for broadcast a table with at most one row per day of `span`, unless that is too long."""
+    """Broadcast a table that has at most one row per day of `span`, unless that is too long."""
     return F.broadcast(days) if span.days <= MAX_BROADCAST_DAYS else days.hint("merge")
 
 
@@ -25,7 +25,7 @@ def join_days(
 ) -> DataFrame:
     """Add the other columns of `days` for each fact's date; nulls where `days` lacks that date.
 
-    `days` has at most one row for each date `key` of `span`. Columns of the same names are replaced.
+    `days` has at most one row for each date `key` of `span`. Columns of the same name are replaced.
     """
     added = [name for name in days.columns if name != key]
     # For an integer key Spark builds a plain array, and for a date a slower hash table.

@@ -28,8 +28,8 @@ def _score_reached_by_n_rows(scored: DataFrame, n: int, score: str, row_id: str)
     """A score that at least `n` different rows reach, so no row below it can be in the top `n`.
 
     Ids are hashed into a few times `n` buckets, and each task keeps only each bucket's best score.
-    Copies share a bucket, so the best scores of `n` buckets belong to `n` different rows. Gives None
-    if fewer buckets are filled.
+    Copies share a bucket, so the best scores of `n` buckets belong to `n` different rows. Gives
+    None if fewer buckets are filled.
     """
     bucket = F.pmod(F.xxhash64(row_id), _BUCKETS_PER_PLACE * n)
     best = scored.groupBy(bucket).agg(F.max(score).alias("best")).select("best")

@@ -4,5 +4,6 @@ SELECT *
 FROM rule_dates
 QUALIFY row_number() OVER (
     PARTITION BY rule_set_id, dt
-    ORDER BY rule_kind = 'easter' DESC, is_substitute DESC, if(is_substitute, rule_id, 0) DESC, rule_id
+    ORDER BY
+        rule_kind = 'easter' DESC, is_substitute DESC, if(is_substitute, rule_id, 0) DESC, rule_id
 ) = 1

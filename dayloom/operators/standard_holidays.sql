@@ -33,4 +33,6 @@ FROM fixed
 WHERE isodow(dt) >= 6
 UNION ALL
 SELECT easter + days, name, 'easter', easter + days
-FROM years, (VALUES ('Good Friday', -2), ('Easter Sunday', 0), ('Easter Monday', 1)) AS e(name, days)
+FROM years, (
+    VALUES ('Good Friday', -2), ('Easter Sunday', 0), ('Easter Monday', 1)
+) AS listed(name, days)

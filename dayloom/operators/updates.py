@@ -57,8 +57,8 @@ def update_from(
     """Give rows that match a row of `lookup` its values for all its other columns, nulls included.
 
     Other rows stay as they are, and lookup rows without a match insert nothing. A repeated lookup
-    key would multiply rows, so it raises `ConstraintViolation`; pass `check_keys=False` to save that
-    scan where the keys are unique by construction.
+    key would multiply rows, so it raises `ConstraintViolation`; pass `check_keys=False` to save
+    that scan where the keys are unique by construction.
     """
     if check_keys:
         Constraints(key=on).enforce(lookup)

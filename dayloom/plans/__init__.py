@@ -1,6 +1,6 @@
 """Batch jobs over the warehouse's tables.
 
-A job is a function of `(spark, data_dir)` that returns a DataFrame. One that maintains stored tables
-also takes the `warehouse` folder to keep them in; without it, it works in a new folder under
+A job is a function of `(spark, data_dir)` that returns a DataFrame. One that maintains stored
+tables also takes the `warehouse` folder to keep them in; without it, it works in a new folder under
 `spark.checkpoint.dir`. A `.sql` file beside a job states the same result for DuckDB.
 """

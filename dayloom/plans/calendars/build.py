@@ -63,14 +63,14 @@ def rebuild_calendars(
     """Replace the stored calendars some shards at a time, and say whether that is finished.
 
     Each step commits its shards together with a fingerprint of the inputs. So after a failure at
-    any point, or after `max_steps`, another call goes on from the last committed step, or starts
-    over if the requests or rules have changed. Readers always see each calendar whole.
+    any point, or after `max_steps`, another call goes on from the last committed step. It starts
+    over if the inputs have changed or the last rebuild finished. Readers never see half a calendar.
     """
     spark = specs.sparkSession
     table = calendars_table(spark, warehouse)
     build = {"shards": shards, "inputs": _fingerprint(specs, rules)}
     stored = table.progress() or {}
-    done = stored["shards_done"] if build.items() <= stored.items() else 0
+    done = stored["shards_done"] % shards if build.items() <= stored.items() else 0
     if done == 0:
         rejected_requests_table(spark, warehouse).replace(rejected_requests(specs))
 

@@ -85,7 +85,7 @@ def calendar_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     days_gained = F.when(is_weekend("dt"), 0).otherwise(
         F.expr("int(is_holiday) - int(edited.is_holiday)")
     )
-    renamed = "is_holiday AND edited.is_holiday AND holiday_name IS DISTINCT FROM edited.holiday_name"
+    renamed = "is_holiday AND edited.is_holiday AND NOT holiday_name <=> edited.holiday_name"
     return (
         with_requested_holidays(days, read_table(spark, data_dir, "holiday_rules"))
         .groupBy("calendar_id")

@@ -51,7 +51,7 @@ def holiday_rule_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_weekends(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Every unbroken run of at least `min_days` days off within each requested calendar."""
     days_off = _days(spark, data_dir).where("is_off")
-    # Along consecutive days the date and the row number rise together, so their difference is fixed.
+    # Along consecutive days the date and the row number rise together, so they keep their distance.
     place = F.row_number().over(Window.partitionBy("calendar_id").orderBy("dt"))
     return (
         days_off.withColumn("run", F.date_sub("dt", place))

@@ -6,7 +6,10 @@ WITH aged AS (
         (SELECT count(*) FROM business_days WHERE dt > opened_on AND dt <= snapshot_date) AS age
     FROM plausible_cases
     JOIN (
-        SELECT max(dt) AS snapshot_date FROM reporting_days WHERE is_business_day GROUP BY month_start
+        SELECT max(dt) AS snapshot_date
+        FROM reporting_days
+        WHERE is_business_day
+        GROUP BY month_start
     ) ON opened_on <= snapshot_date AND coalesce(closed_on, DATE '9999-12-31') > snapshot_date
 )
 SELECT

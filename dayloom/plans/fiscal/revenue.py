@@ -57,7 +57,7 @@ def custom_fiscal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiscal_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each office's daily fees, with running totals for pay period, month, quarter and fiscal year."""
+    """Each office's daily fees, with running totals by pay period, month, quarter and year."""
     visits = unique_visits(spark, data_dir, "office_id", "fee")
     days = visits.groupBy("office_id", "dt").agg(total("fee").alias("day_fee"))
     period_starts = {
@@ -67,7 +67,9 @@ def fiscal_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "fiscal_year_to_date": fiscal.fiscal_year_start("dt"),
     }
     running = {
-        name: F.sum("day_fee").over(Window.partitionBy("office_id", start).orderBy("dt")).cast(MONEY)
+        name: F.sum("day_fee")
+        .over(Window.partitionBy("office_id", start).orderBy("dt"))
+        .cast(MONEY)
         for name, start in period_starts.items()
     }
     # An office has one row per day by now, and one shuffle by office serves all four windows.

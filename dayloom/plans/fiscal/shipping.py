@@ -21,7 +21,8 @@ def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = BusinessCalendar(spark, SUPPORTED_SPAN)
     shipments = (
         read_table(spark, data_dir, "lineitem")
-        .groupBy(F.col("l_orderkey").alias("o_orderkey"), F.to_date("l_shipdate").alias("shipped_on"))
+        .selectExpr("l_orderkey AS o_orderkey", "to_date(l_shipdate) AS shipped_on")
+        .groupBy("o_orderkey", "shipped_on")
         .agg(F.count("*").alias("lines"))
     )
     mean = "try_divide(sum(if(is_early, 0, lines * business_days)), sum(if(is_early, 0, lines)))"

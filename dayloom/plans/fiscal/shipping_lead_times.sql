@@ -10,7 +10,8 @@ SELECT
     count(*) AS line_count,
     count(*) FILTER (shipped_on < ordered_on) AS early_lines,
     avg(shipped.number - ordered.number) FILTER (shipped_on >= ordered_on) AS mean_business_days,
-    (max(shipped.number - ordered.number) FILTER (shipped_on >= ordered_on))::INT AS max_business_days
+    (max(shipped.number - ordered.number) FILTER (shipped_on >= ordered_on))::INT
+        AS max_business_days
 FROM lines
 JOIN standard_calendar AS days ON days.dt = ordered_on
 ASOF JOIN business_days AS ordered ON ordered_on >= ordered.dt

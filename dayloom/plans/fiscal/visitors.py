@@ -53,7 +53,8 @@ def fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    sets = [[*place, *_FISCAL_COLUMNS[:depth]] for place in ([], ["district"]) for depth in range(4)]
+    periods = [_FISCAL_COLUMNS[:depth] for depth in range(len(_TIME_LEVELS))]
+    sets = periods + [["district", *period] for period in periods]
     level = " + ".join(f"int(grouping({name}))" for name in _FISCAL_COLUMNS)
     subtotals = cells.groupingSets(sets, "district", *_FISCAL_COLUMNS).agg(
         F.expr("grouping(district) = 1 AS all_districts"),
@@ -127,7 +128,7 @@ def fiscal_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiscal_cohort_retention(
     spark: SparkSession, data_dir: str, span: Span = CALENDAR_SPAN
 ) -> DataFrame:
-    """Visitors grouped by the fiscal quarter of their first visit, and how many come in later ones."""
+    """Visitors by the fiscal quarter of their first visit, and how many come in each later one."""
     quarters = (
         dated_visits(spark, data_dir, "person_id")
         .where(F.isnotnull("person_id") & span.holds("dt"))

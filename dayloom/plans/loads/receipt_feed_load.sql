@@ -25,7 +25,8 @@ WITH
     ranked AS (
         SELECT
             *,
-            problem IS NULL AND line_id = max(line_id) OVER (PARTITION BY problem, fields[1]) AS loads
+            problem IS NULL AND line_id = max(line_id) OVER (PARTITION BY problem, fields[1])
+                AS loads
         FROM checked
     )
 SELECT

@@ -93,7 +93,11 @@ def fiscal_summary_refresh(
     while refresh_summary(table, visits):
         continue
     state = """
-        CASE visits_before WHEN 0 THEN 'new' WHEN visit_count THEN 'unchanged' ELSE 'restated' END"""
+        CASE visits_before
+            WHEN 0 THEN 'new'
+            WHEN visit_count THEN 'unchanged'
+            ELSE 'restated'
+        END"""
     return (
         before.unionByName(table.read(), allowMissingColumns=True)
         .groupBy(*_SUMMARY_KEY)

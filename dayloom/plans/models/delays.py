@@ -64,7 +64,7 @@ def _labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add `late_probability` to `cases`, by logistic regression on `training`; 0.5 if that is empty.
+    """Add `late_probability` to `cases`, by logistic regression on `training`; 0.5 if it is empty.
 
     Cases that are alike become one weighted row, so the iterations do not grow with their number.
     """
@@ -91,11 +91,12 @@ def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
     path = job_folder(cases.sparkSession, "delay-model")
     regression.fit(hasher.transform(alike)).save(path)
     scored = LogisticRegressionModel.load(path).transform(hasher.transform(cases))
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias("late_probability"))
+    probability = vector_to_array("probability")[1]
+    return scored.select(*cases.columns, probability.alias("late_probability"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """`scored_cases`, their `late_share`, the `brier_score` and the area under the ROC curve `auc`."""
+    """`scored_cases`, their `late_share`, the `brier_score` and the area under the ROC, `auc`."""
     steps = scores.groupBy(F.round(F.col("late_probability") * _ROC_STEPS).alias("step")).agg(
         F.expr("double(count_if(is_late)) AS late"),
         F.expr("double(count_if(NOT is_late)) AS punctual"),

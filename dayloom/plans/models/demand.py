@@ -122,7 +122,7 @@ def _network_shape(grid: DataFrame, span: Span, forecast_from: date) -> DataFram
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
-    """Mean squared errors of the forecast and of the training mean, by office and for the network."""
+    """Mean squared errors of the forecast and of the training mean, by office and overall."""
     days = forecast.groupBy("dt").agg(
         F.expr("avg(pow(forecast_visits - actual_visits, 2)) AS office_mse"),
         F.expr("avg(pow(training_mean - actual_visits, 2)) AS office_baseline_mse"),

@@ -29,13 +29,17 @@ def work_pattern_clusters(
     """
     entries = current_entries(spark, data_dir).where("hours_worked > 0")
     shares = [
-        F.expr(f"double(sum(if(weekday = {number}, hours_worked, 0))) / sum(hours_worked) AS {name}")
+        F.expr(f"double(sum(if(day = {number}, hours_worked, 0))) / sum(hours_worked) AS {name}")
         for number, name in enumerate(DAY_NAMES, start=1)
     ]
     profiles = (
-        entries.withColumn("weekday", F.dayofweek("work_date"))
+        entries.withColumn("day", F.dayofweek("work_date"))
         .groupBy("employee_id")
-        .agg(F.count("*").alias("entries"), total("hours_worked", HOURS).alias("total_hours"), *shares)
+        .agg(
+            F.count("*").alias("entries"),
+            total("hours_worked", HOURS).alias("total_hours"),
+            *shares,
+        )
         .where(F.col("entries") >= min_entries)
     )
     return with_clusters(materialize(profiles, "profiles"), DAY_NAMES, clusters).selectExpr(
@@ -65,5 +69,5 @@ def with_clusters(points: DataFrame, columns: list[str], clusters: int) -> DataF
 
 
 def _squared_distance(columns: list[str], centre: Sequence[float]) -> Column:
-    terms = [f"pow(`{name}` - {value:.17e}, 2)" for name, value in zip(columns, centre, strict=True)]
+    terms = [f"pow(`{name}` - {at:.17e}, 2)" for name, at in zip(columns, centre, strict=True)]
     return F.expr(" + ".join(terms))

@@ -11,22 +11,25 @@ from dayloom.functions.dates import days_in
 from dayloom.functions.periods import period_start
 from dayloom.operators.business_days import BusinessCalendar
 from dayloom.operators.holidays import with_business_day
-from dayloom.operators.intervals import merge_across_days_off, split_by_pay_period
+from dayloom.operators.intervals import merge_across_days_off, split_by_period
 from dayloom.operators.joins import join_days
 from dayloom.operators.spine import days_of
 from dayloom.plans.facts import current_entries
 from dayloom.policy import CALENDAR_SPAN, PAY_PERIOD_ANCHOR, PAY_PERIOD_DAYS, REPORTING_SPAN, Span
 from dayloom.sources import read_table
 
+# As many days as fit in the bits of a bigint without touching its sign.
+_BLOCK_DAYS = 62
+
 
 def pay_period_headcount(
     spark: SparkSession, data_dir: str, span: Span = REPORTING_SPAN
 ) -> DataFrame:
-    """Staff, hires, leavers and mean headcount by office, for each pay period that touches `span`."""
+    """Staff, hires, leavers and mean headcount by office, for each pay period touching `span`."""
     periods = span.in_whole_periods(PAY_PERIOD_DAYS, PAY_PERIOD_ANCHOR)
     terms = _ranges(read_table(spark, data_dir, "employees"), "hired_on", "left_on", periods)
     return (
-        split_by_pay_period(terms)
+        split_by_period(terms)
         .groupBy("office_id", "pay_period_start")
         .agg(
             F.count("*").alias("staff_count"),
@@ -42,20 +45,21 @@ def missing_timesheet_days(
 ) -> DataFrame:
     """Business days on which someone was employed but has neither a time entry nor booked leave.
 
-    The days of a pay period are the bits of one number. Employment, entries and leave are combined
-    by employee and period in one aggregation, and only the missing days ever become rows.
+    The days of a block of about two months are the bits of one number. Employment, entries and
+    leave are combined by employee and block in one aggregation, and only missing days become rows.
     """
     employed = _ranges(read_table(spark, data_dir, "employees"), "hired_on", "left_on", span)
     on_leave = _ranges(read_table(spark, data_dir, "leave_spans"), "starts_on", "ends_on", span)
     worked = current_entries(spark, data_dir).where(span.holds("work_date"))
-    business_days = with_business_day(days_of(spark, span), "dt", span=span).where("is_business_day")
     business = (
-        _day_bits(business_days, "dt")
-        .groupBy("pay_period_start")
+        with_business_day(days_of(spark, span), "dt", span=span)
+        .where("is_business_day")
+        .transform(_day_bits, "dt")
+        .groupBy("block")
         .agg(F.bit_or("days").alias("business"))
     )
 
-    key = ["employee_id", "pay_period_start"]
+    key = ["employee_id", "block"]
     unexplained = (
         _range_bits(employed)
         .selectExpr(*key, "days AS expected", "0L AS explained")
@@ -65,27 +69,26 @@ def missing_timesheet_days(
         .agg(F.expr("bit_or(expected) & ~bit_or(explained) AS unexplained"))
     )
     return (
-        join_days(unexplained, "pay_period_start", business, span, key="pay_period_start")
+        join_days(unexplained, "block", business, span, key="block")
         .selectExpr(*key, "unexplained & business AS missing")
         .where("missing != 0")
-        .selectExpr("*", f"explode(sequence(0, {PAY_PERIOD_DAYS - 1})) AS day")
+        .selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS - 1})) AS day")
         .where("getbit(missing, day) = 1")
-        .selectExpr("employee_id", "date_add(pay_period_start, day) AS dt", "pay_period_start")
+        .selectExpr("employee_id", "date_add(block, day) AS dt")
+        .withColumn("pay_period_start", period_start("dt"))
     )
 
 
 def _day_bits(df: DataFrame, day: str) -> DataFrame:
-    """Add each date's `pay_period_start`, and `days` with the one bit for it set."""
-    dated = df.withColumn("pay_period_start", period_start(day))
-    return dated.withColumn("days", F.expr(f"1L << datediff({day}, pay_period_start)"))
+    """Add the first day of each date's `block`, and `days` with the one bit for the date set."""
+    dated = df.withColumn("block", period_start(day, _BLOCK_DAYS))
+    return dated.withColumn("days", F.expr(f"1L << datediff({day}, block)"))
 
 
 def _range_bits(ranges: DataFrame) -> DataFrame:
-    """One row per range and `pay_period_start`, and `days` with a bit set for each day covered."""
-    bits = """
-        (2L << datediff(last_date, pay_period_start)) - (1L << datediff(first_date, pay_period_start))
-    """
-    return split_by_pay_period(ranges).withColumn("days", F.expr(bits))
+    """One row per range and `block`, and `days` with a bit set for each day covered."""
+    bits = F.expr("(2L << datediff(last_date, block)) - (1L << datediff(first_date, block))")
+    return split_by_period(ranges, _BLOCK_DAYS, name="block").withColumn("days", bits)
 
 
 def leave_by_pay_period(
@@ -93,7 +96,7 @@ def leave_by_pay_period(
 ) -> DataFrame:
     """Each leave up to the report date, split by pay period, in calendar days and business days."""
     calendar = BusinessCalendar(spark, Span(CALENDAR_SPAN.first, report_date))
-    pieces = split_by_pay_period(_leaves(spark, data_dir, calendar.span)).select(
+    pieces = split_by_period(_leaves(spark, data_dir, calendar.span)).select(
         "leave_id",
         "pay_period_start",
         "employee_id",

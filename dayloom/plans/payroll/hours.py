@@ -26,7 +26,7 @@ _KINDS_OF_HOURS = {
 
 
 def pay_period_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's regular, weekend and holiday hours by pay period, with pay at the base rate."""
+    """Each employee's regular, weekend and holiday hours by pay period, with their base pay."""
     entries = with_business_day(current_entries(spark, data_dir), "work_date")
     hours = entries.groupBy("employee_id", period_start("work_date").alias("pay_period_start")).agg(
         *(

@@ -38,7 +38,7 @@ def daily_sketches(visits: DataFrame, *keys: str) -> DataFrame:
 def approx_visitors_by_period(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store daily sketches by office, and estimate its visitors for four kinds of period from them."""
+    """Store daily sketches by office, and from them estimate visitors for four kinds of period."""
     table = visitor_sketches_table(spark, warehouse or job_folder(spark, "sketches"))
     visits = dated_visits(spark, data_dir, "office_id", "person_id")
     table.replace(daily_sketches(visits, "office_id"))
@@ -67,7 +67,7 @@ def visitors_by_period(sketches: DataFrame) -> DataFrame:
 def approx_rolling_visitors(
     spark: SparkSession, data_dir: str, span: Span = REPORTING_SPAN
 ) -> DataFrame:
-    """For every day, the visitors of the last 28 days and of the fiscal year to date, in all offices.
+    """For every day, all offices' visitors of the last 28 days and of the fiscal year to date.
 
     Each fiscal year is a window of its own, which also gets the last 27 days of the year before.
     """

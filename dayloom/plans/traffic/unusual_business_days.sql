@@ -10,4 +10,5 @@ WHERE is_business_day
 WINDOW recent AS (
     PARTITION BY office_id, dayofweek(dt) ORDER BY dt ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
 )
-QUALIFY count(*) OVER recent = 8 AND (visit_count - usual_visits) ** 2 >= 9 * greatest(usual_visits, 1)
+QUALIFY count(*) OVER recent = 8
+    AND (visit_count - usual_visits) ** 2 >= 9 * greatest(usual_visits, 1)

@@ -75,7 +75,7 @@ def rolling_28_day_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_hour_profile(
     spark: SparkSession, data_dir: str, span: Span = REPORTING_SPAN
 ) -> DataFrame:
-    """Average arrivals by channel, kind of day and hour, for staffing; holidays are their own kind."""
+    """Average arrivals by channel, kind of day and hour, for staffing; holidays are kept apart."""
     visits = unique_visits(spark, data_dir, "channel", "hour(arrived_at) AS hour_of_day", span=span)
     days = with_day_class(days_of(spark, span), "dt", span=span).selectExpr(
         "dt", "day_class", "int(count(*) OVER (PARTITION BY day_class)) AS day_count"
@@ -86,7 +86,8 @@ def weekday_hour_profile(
     return (
         by_spelling.groupBy(channel.alias("channel"), *slot)
         .agg(F.sum("visit_count").alias("visit_count"))
-        .selectExpr("* EXCEPT (day_count)", "day_count", "visit_count / day_count AS visits_per_day")
+        .select("channel", "day_class", "hour_of_day", "visit_count", "day_count")
+        .withColumn("visits_per_day", F.expr("visit_count / day_count"))
     )
 
 
@@ -97,7 +98,8 @@ def _visits_within(day_number: Column | str, first: int, last: int) -> Column:
 
 
 def _lower(text: Column) -> Column:
-    """Lower case whatever the JVM's locale. ASCII is spared Unicode tables that are slow to load."""
+    """Lower case whatever the JVM's locale. ASCII is spared Unicode tables, which load slowly."""
     by_unicode = F.lower(F.collate(text, "UNICODE")).cast("string")
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(by_unicode)
+    by_ascii = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, by_ascii).otherwise(by_unicode)

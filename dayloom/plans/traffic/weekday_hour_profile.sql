@@ -8,5 +8,6 @@ SELECT
     count(*) / day_count AS visits_per_day
 FROM unique_visits
 JOIN reporting_days USING (dt)
-JOIN (SELECT day_class, count(*)::INT AS day_count FROM reporting_days GROUP BY ALL) USING (day_class)
+JOIN (SELECT day_class, count(*)::INT AS day_count FROM reporting_days GROUP BY ALL)
+    USING (day_class)
 GROUP BY 1, day_class, hour_of_day, day_count

@@ -15,8 +15,11 @@ SELECT
     office_id,
     week_start,
     week_label,
-    (SELECT count(*) FROM standard_calendar WHERE week_start = this.week_start AND is_business_day)::INT
-        AS business_days,
+    (
+        SELECT count(*)
+        FROM standard_calendar
+        WHERE week_start = this.week_start AND is_business_day
+    )::INT AS business_days,
     visit_count,
     mean_wait,
     visit_count - (

@@ -50,7 +50,7 @@ class Span:
         return Span(self.first - timedelta(days=before), self.last + timedelta(days=after))
 
     def ends(self) -> tuple[Column, Column]:
-        """The first and last day as literals. `lit` goes through a class that mangles early dates."""
+        """The first and last day as SQL literals, which unlike `lit` take any year."""
         return F.expr(f"DATE '{self.first}'"), F.expr(f"DATE '{self.last}'")
 
     def holds(self, day: Column | str) -> Column:

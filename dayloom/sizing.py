@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is: whether to broadcast it, and how many tasks it needs.
+"""Decisions that depend on a table's size: whether to broadcast it, and how many tasks it needs.
 
 Spark's size estimate ignores that a generator multiplies rows, so callers state that as `fan_out`:
 the number of rows that one row of the source is exploded into.

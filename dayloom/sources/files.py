@@ -17,6 +17,10 @@ class Folder:
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._path(name))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names of what lies directly in a subfolder."""
         path = self._path(subfolder)

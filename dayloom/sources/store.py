@@ -55,6 +55,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._folder = Folder(spark, self.path)
+        self._known = _Commit()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -116,7 +117,7 @@ class StoredTable:
         commit = _Commit(
             base.version + 1, schema, folders, base.progress if progress is None else progress
         )
-        self._folder.create_text(f"_commits/{commit.version:08d}.json", json.dumps(asdict(commit)))
+        self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"
@@ -126,10 +127,16 @@ class StoredTable:
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _latest(self) -> _Commit:
-        commits = [name for name in self._folder.names("_commits") if name.endswith(".json")]
-        if not commits:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(f"_commits/{commits[-1]}")))
+        """Versions have no gaps, so a few probes find the last however long the history is."""
+        version, step = self._known.version, 1
+        while step:
+            if self._folder.has(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._known.version:
+            self._known = _Commit(**json.loads(self._folder.read_text(_commit_name(version))))
+        return self._known
 
     def _folders_of(self, commit: _Commit, partitions: Collection[Partition]) -> list[str]:
         if self.partition_by is None:
@@ -153,6 +160,10 @@ class StoredTable:
             return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
 
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
 def _partition_name(folder: str) -> str:
     return folder.partition("/")[2]
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each `*_writer` function takes a streaming DataFrame and a folder, and returns a writer that is ready
-but for its trigger. The folder holds the stream's checkpoint together with its tables, and they
-must be kept or discarded together. A stream started again on the same folder resumes where it
+Each `*_writer` function takes a streaming DataFrame and a folder, and returns a writer that is
+ready but for its trigger. The folder holds the stream's checkpoint together with its tables, and
+they must be kept or discarded together. A stream started again on the same folder resumes where it
 stopped, and counts every row exactly once.
 """

@@ -14,7 +14,7 @@ from dayloom.sources import StoredTable, job_folder, read_stream, read_table
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
-# State that grows with the data belongs on the executors' disks, with only its changes checkpointed.
+# State that grows with the data belongs on the executors' disks, with only changes checkpointed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -23,7 +23,7 @@ from dayloom.streaming.delivery import checkpointed, is_pending, replay
 
 
 def stream_calendar_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all edits through `edits_in_force_writer`, and return the one in force for each day."""
+    """Validate all calendar edits as a stream, and return the one in force for each day."""
     job = partial(edits_in_force_writer, specs=read_table(spark, data_dir, "calendar_specs"))
     folder = replay(spark, data_dir, "calendar_edits", "edited_at", job)
     in_force = edits_in_force_table(spark, folder).read()
@@ -46,9 +46,10 @@ def edits_in_force_writer(edits: DataFrame, folder: str, specs: DataFrame) -> Da
             if is_pending(quarantine, batch_id):
                 quarantine.append(screened.where("reason IS NOT NULL"), batch_id)
             if is_pending(in_force, batch_id):
-                accepted = screened.where("reason IS NULL").drop("reason")
-                counted = accepted.withColumns({"edit_count": F.expr("1L"), "shard": calendar_shard()})
-                upsert(in_force, counted, _last_edit_of_each_day, batch_id)
+                accepted = screened.where("reason IS NULL").select(
+                    *batch.columns, F.expr("1L AS edit_count"), calendar_shard().alias("shard")
+                )
+                upsert(in_force, accepted, _last_edit_of_each_day, batch_id)
 
     return checkpointed(edits, folder).foreachBatch(apply_batch)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.functions.money import HOURS
 from dayloom.functions.periods import period_start
-from dayloom.operators.revisions import newer_versions
+from dayloom.operators.revisions import latest_versions, newer_versions
 from dayloom.operators.upserts import add_to_totals
 from dayloom.sources import StoredTable
 from dayloom.streaming.delivery import checkpointed, is_pending, replay
@@ -17,7 +17,7 @@ _PERIOD_KEY = ["employee_id", "pay_period_start"]
 
 
 def stream_pay_period_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all revisions through `period_hours_writer`, and return hours by employee and period."""
+    """Process all timesheet revisions as a stream, and return hours by employee and pay period."""
     folder = replay(spark, data_dir, "timesheets", "submitted_at", period_hours_writer)
     return period_hours_table(spark, folder).read().drop("year")
 
@@ -27,11 +27,14 @@ def period_hours_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/period_hours", partition_by="year")
 
 
-def period_hours_writer(revisions: DataFrame, folder: str) -> DataStreamWriter:
+def period_hours_writer(
+    revisions: DataFrame, folder: str, compact_every: int = 50
+) -> DataStreamWriter:
     """Keep the totals equal to those of each entry's highest revision so far.
 
     Each batch appends to a journal the revisions that win, with the ones they replace. The totals
     then gain the former and lose the latter, and one that is left without entries is deleted.
+    After every `compact_every` batches the journal is cut back to one row for each entry.
     """
     spark = revisions.sparkSession
     journal = StoredTable(spark, f"{folder}/entry_journal", partition_by="batch")
@@ -43,6 +46,9 @@ def period_hours_writer(revisions: DataFrame, folder: str) -> DataStreamWriter:
         if is_pending(totals, batch_id):
             postings = _postings(journal.read([batch_id]))
             add_to_totals(totals, postings, _PERIOD_KEY, "entry_count", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            current = latest_versions(journal.read(), ["entry_id"], ["revision"])
+            journal.replace(current.withColumn("batch", F.lit(batch_id)), batch_id)
 
     return checkpointed(revisions, folder).foreachBatch(apply_batch)
 

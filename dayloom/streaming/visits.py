@@ -28,9 +28,10 @@ _WEEK_KEY = ["office_id", "week_start"]
 
 
 def stream_calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all visits through `enriched_visits_writer`, and return the table that it fills."""
+    """Add calendar columns to all visits as a stream, and return them from the stored table."""
     folder = replay(spark, data_dir, "visits", "loaded_at", enriched_visits_writer)
-    return read_enriched_visits(spark, folder).select("visit_id", "in_calendar", *_DIMENSION_COLUMNS)
+    stored = read_enriched_visits(spark, folder)
+    return stored.select("visit_id", "in_calendar", *_DIMENSION_COLUMNS)
 
 
 def enriched_visits_writer(visits: DataFrame, folder: str) -> DataStreamWriter:
@@ -56,7 +57,7 @@ def _enriched_path(folder: str) -> str:
 
 
 def stream_weekly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all visits through `weekly_visits_writer`, and return the totals by office and week."""
+    """Count all visits as a stream, and return the stored totals by office and week."""
     folder = replay(spark, data_dir, "visits", "loaded_at", weekly_visits_writer)
     return weekly_visits_table(spark, folder).read().drop("year")
 

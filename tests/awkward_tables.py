@@ -292,6 +292,8 @@ class _Maker(Random):
 
     def lineitem(self) -> list:
         shipped = [*EDGE_DAYS, None, day("1899-12-31"), day("2100-01-01"), NO_END]
-        return self.with_copies(
-            [{"l_orderkey": 1, "l_linenumber": None, "l_shipdate": self.some_time(d)} for d in shipped]
-        )
+        lines = [
+            {"l_orderkey": number % 9, "l_shipdate": self.some_time(on)}
+            for number, on in enumerate(shipped)
+        ]
+        return self.with_copies(lines)

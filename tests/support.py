@@ -29,7 +29,9 @@ def days_from(first: date, last: date) -> list[date]:
 def arrow_table(schema: str, rows: Sequence) -> pa.Table:
     """Rows are tuples of all the columns, or dicts in which a missing column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, fields)
 
 

@@ -54,7 +54,7 @@ def test_an_offset_that_leaves_the_span_is_null(spark, calendar):
 
 def test_other_opening_hours(spark, calendar):
     over_the_shutdown = spark.sql(
-        "SELECT timestamp_ntz '1970-07-17 11:59:58.5' AS a, timestamp_ntz '1970-08-03 10:00:01' AS b"
+        "SELECT timestamp_ntz '1970-07-17 11:59:58.5' a, timestamp_ntz '1970-08-03 10:00:01' b"
     )
     timed = calendar.with_business_seconds(over_the_shutdown, "a", "b", time(10), time(12))
     assert timed.first().business_seconds == 2

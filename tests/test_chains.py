@@ -21,7 +21,8 @@ def walk(parents, node):
 def check(spark, parents):
     rows = [(node, parent, f"/{node}") for node, parent in parents.items()]
     nodes = frame(spark, "node_id int, parent_id int, value string", rows)
-    assert rows_of(chains.fold_chains(nodes, F.concat)) == [walk(parents, n) for n in sorted(parents)]
+    walked = [walk(parents, node) for node in sorted(parents)]
+    assert rows_of(chains.fold_chains(nodes, F.concat)) == walked
 
 
 @pytest.mark.parametrize("length", [0, 3, 4, 5, 17])

@@ -21,7 +21,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_result_is_written_and_never_over_an_existing_one(spark, sample_data, tmp_path):
-    command = ["run", "fiscal_quarter_revenue", "--data", sample_data, "--output", f"{tmp_path}/out"]
+    command = ["run", "fiscal_quarter_revenue", "--data", sample_data]
+    command += ["--output", f"{tmp_path}/out"]
     cli.main(command)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         cli.main(command)

@@ -163,11 +163,11 @@ def test_a_spine_from_a_leap_day(spark, years, last):
 
 
 def test_a_spine_of_millions_of_days_is_shared_among_tasks(spark):
-    spine = date_spine(spark, date(1, 1, 1), 9998)
-    days, tasks = spine.select("dt", F.spark_partition_id().alias("task")).selectExpr(
-        "datediff(max(dt), min(dt)) + 1 = count(*)", "max(task) + 1"
-    ).first()
-    assert days and tasks > 30
+    spine = date_spine(spark, date(1, 1, 1), 9998).withColumn("task", F.spark_partition_id())
+    summary = spine.selectExpr("min(dt)", "max(dt)", "count(*)", "max(task)")
+    first, last, days, tasks = summary.first()
+    assert (first, last, days) == (date(1, 1, 1), date(9998, 12, 31), last.toordinal())
+    assert tasks > 30
 
 
 def test_an_empty_span_is_refused():
@@ -176,7 +176,8 @@ def test_an_empty_span_is_refused():
 
 
 def test_facts_outside_the_span_keep_their_rows(spark):
-    facts = frame(spark, "id int, on date", [(1, day("2020-07-01")), (2, day("2021-07-01")), (3, None)])
+    rows = [(1, day("2020-07-01")), (2, day("2021-07-01")), (3, None)]
+    facts = frame(spark, "id int, on date", rows)
     enriched = with_calendar(facts, "on", Span.of_years(day("2020-01-01"), 1))
     assert rows_of(enriched, "id", "date_key", "is_holiday") == [
         (1, 20200701, True),

@@ -74,7 +74,8 @@ def test_a_leap_day_in_different_fiscal_years(spark, start_month, label, year_st
 
 def test_only_real_dates_come_back_from_a_key(spark):
     keys = [20240229, 20230229, 19000229, 20241301, 20240100, 0, -20240229, 2**31 - 1, None]
-    parsed = frame(spark, "key int", [(key,) for key in keys]).select(dates.date_from_key(F.col("key")))
+    rows = frame(spark, "key int", [(key,) for key in keys])
+    parsed = rows.select(dates.date_from_key(F.col("key")))
     assert rows_of(parsed) == [(None,)] * 8 + [(day("2024-02-29"),)]
 
 
@@ -89,4 +90,5 @@ def test_new_year_is_a_boundary_of_every_unit(spark, unit):
     [("0.01", 1, 2, "0.01"), ("-0.01", 1, 2, "-0.01"), ("0.01", 4999, 9999, "0.00")],
 )
 def test_shares_round_halves_away_from_zero(spark, amount, part, whole, share):
-    assert value(spark, share_of(F.lit(Decimal(amount)), F.lit(part), F.lit(whole))) == Decimal(share)
+    computed = share_of(F.lit(Decimal(amount)), F.lit(part), F.lit(whole))
+    assert value(spark, computed) == Decimal(share)

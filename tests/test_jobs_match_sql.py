@@ -39,7 +39,11 @@ def test_job_matches_its_sql_when_lookups_are_too_large_to_broadcast(spark, awkw
 
 @pytest.mark.parametrize(
     ("scale", "orders", "revenue"),
-    [("sf0.001", 60, "16101576.68"), ("sf0.01", 551, "133948391.84"), ("sf0.1", 5516, "1367490793.02")],
+    [
+        ("sf0.001", 60, "16101576.68"),
+        ("sf0.01", 551, "133948391.84"),
+        ("sf0.1", 5516, "1367490793.02"),
+    ],
 )
 def test_revenue_by_fiscal_quarter_on_the_samples(spark, samples, scale, orders, revenue):
     quarters = sorted(JOBS["fiscal_quarter_revenue"](spark, str(samples / scale)).collect())

@@ -14,7 +14,7 @@ from dayloom.operators.factors import fit_two_factors
 from dayloom.plans.models.quality import quality_table
 from tests.support import day, frame, query, rows_of, write_tables
 
-MODELS = ["seasonal_profile_fit", "daily_visit_forecast", "case_delay_model", "work_pattern_clusters"]
+MODELS = [name for name, job in JOBS.items() if job.__module__.startswith("dayloom.plans.models")]
 
 
 def altered(data_dir, folder, table, replacement):
@@ -58,7 +58,8 @@ def test_the_seasonal_fit_is_a_product_that_keeps_every_margin(spark, awkward_da
         awkward_data,
         uses="unique_visits, reporting_days",
     )
-    assert [(*row[0], *row[1:3]) for row in fit.itertuples()] == [tuple(c.values()) for c in counted]
+    cells = [(*row.Index, row.day_count, row.visit_count) for row in fit.itertuples()]
+    assert cells == [tuple(cell.values()) for cell in counted]
 
     fit["expected"] = fit.day_count * fit.expected_per_day
     for factor in ("month", "day_class"):
@@ -109,7 +110,8 @@ def test_delays_are_predicted_without_seeing_them(spark, sample_data, tmp_path):
         return JOBS["case_delay_model"](spark, data_dir, warehouse).toPandas().set_index("case_id")
 
     rows = scores(sample_data, str(tmp_path))
-    late, punctual = (rows.late_probability[rows.is_late == flag].to_numpy() for flag in (True, False))
+    probabilities = rows.late_probability.to_numpy()
+    late, punctual = probabilities[rows.is_late], probabilities[~rows.is_late]
     auc = (np.sign(late[:, None] - punctual).mean() + 1) / 2
     assert auc >= 0.72
     reported = quality_table(spark, str(tmp_path), "case_delays").read().first()
@@ -148,7 +150,7 @@ def test_work_patterns_explain_most_of_the_variation(spark, sample_data):
         sample_data,
         uses="current_entries",
     )
-    hours = pd.DataFrame(entries).pivot_table("hours", "employee_id", "weekday", "sum", fill_value=0)
+    hours = pd.DataFrame(entries).pivot_table("hours", "employee_id", "weekday", "sum").fillna(0)
     profiles = hours.div(hours.sum(axis=1), axis=0)
     rows = JOBS["work_pattern_clusters"](spark, sample_data).toPandas()
     rows = rows.set_index("employee_id").sort_index()
@@ -162,7 +164,12 @@ def test_work_patterns_explain_most_of_the_variation(spark, sample_data):
 
 def test_fewer_patterns_than_clusters(spark, tmp_path):
     # Employee, first day and number of weekly entries. The last has too few to show a pattern.
-    habits = [(1, "2024-01-01", 20), (2, "2024-01-08", 30), (3, "2024-01-06", 20), (4, "2024-01-02", 19)]
+    habits = [
+        (1, "2024-01-01", 20),
+        (2, "2024-01-08", 30),
+        (3, "2024-01-06", 20),
+        (4, "2024-01-02", 19),
+    ]
     entries = [
         {
             "entry_id": 100 * employee + week,

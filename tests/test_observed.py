@@ -29,8 +29,8 @@ def test_gaps_repeats_and_nulls(spark):
     second, fourth = day("2024-01-08"), day("2024-01-22")
     rows = [(None, second), (None, second), (None, fourth), (None, None), (1, fourth)]
     result = observe(frame(spark, "who int, dt date", rows), by=["who"])
-    columns = ["who", "dt", "occurrence", "occurrence_from_end", "observed_week", "first_in_quarter"]
-    assert rows_of(result, *columns) == [
+    added = ["occurrence", "occurrence_from_end", "observed_week", "first_in_quarter"]
+    assert rows_of(result, "who", "dt", *added) == [
         (None, None, None, None, None, None),
         (None, second, 1, 2, 1, second),
         (None, second, 1, 2, 1, second),

@@ -27,7 +27,9 @@ def expected(name, data_dir):
         ("receipt_feed_load", 2),
     ],
 )
-def test_a_crash_and_two_more_runs(spark, awkward_data, warehouse, crash_at_commit, name, last_commit):
+def test_a_crash_and_two_more_runs(
+    spark, awkward_data, warehouse, crash_at_commit, name, last_commit
+):
     crash_at_commit(last_commit)
     with pytest.raises(OSError):
         JOBS[name](spark, awkward_data, warehouse)
@@ -152,4 +154,5 @@ def test_refreshes_add_up_to_one_full_build(spark, awkward_data, warehouse, cras
     assert not visits.refresh_summary(table, raw)
     assert not visits.refresh_summary(table, raw, datetime(2022, 1, 1))
     summary = table.read()
-    assert_same_table(summary, expected("fiscal_summary_refresh", awkward_data).select(summary.columns))
+    full_build = expected("fiscal_summary_refresh", awkward_data).select(summary.columns)
+    assert_same_table(summary, full_build)

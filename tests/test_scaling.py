@@ -50,7 +50,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(JOBS["approx_wait_percentiles"](spark, sample_data))
     assert "GreaterThanOrEqual(wait_seconds,0)" in plan
-    assert "struct<visit_id:bigint,office_id:bigint,arrived_at:timestamp_ntz,wait_seconds:int>" in plan
+    assert "<visit_id:bigint,office_id:bigint,arrived_at:timestamp_ntz,wait_seconds:int>" in plan
 
 
 def test_a_repeated_key_is_thinned_before_the_shuffle(spark, sample_data):

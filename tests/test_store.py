@@ -37,6 +37,12 @@ def test_a_table_that_was_never_stored(table):
         table.read()
 
 
+def test_a_new_reader_finds_the_last_of_many_commits(spark, table, rows):
+    for number in range(1, 10):
+        table.append(rows(), progress=number)
+        assert StoredTable(spark, table.path).progress() == number
+
+
 def test_an_empty_table_keeps_its_columns(table, rows):
     table.replace(rows())
     assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)
@@ -93,7 +99,8 @@ def test_a_total_that_comes_to_nothing_is_deleted(spark, table):
 
 def test_working_folders_lie_under_the_sessions_checkpoint_folder():
     cluster = SimpleNamespace(
-        conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=SimpleNamespace(master="yarn")
+        conf={"spark.checkpoint.dir": "hdfs:///shared/"},
+        sparkContext=SimpleNamespace(master="yarn"),
     )
     first, second = job_folder(cluster, "job"), job_folder(cluster, "job")
     assert first.startswith("hdfs:///shared/job-") and first != second

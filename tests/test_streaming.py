@@ -25,7 +25,8 @@ def stream_with_a_crash(spark, warehouse, crash_at_commit):
     def run(table, job, commit):
         inbox = f"{warehouse}/inbox"
         for part in range(3):
-            frame(spark, table, awkward_tables()[table][part::3]).write.mode("append").parquet(inbox)
+            delivery = frame(spark, table, awkward_tables()[table][part::3])
+            delivery.write.mode("append").parquet(inbox)
             if part == 1:
                 crash_at_commit(commit)
                 with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -42,7 +43,8 @@ def assert_matches(stored, name, data_dir):
 
 def test_weekly_visits(spark, awkward_data, warehouse, stream_with_a_crash):
     stream_with_a_crash("visits", visits.weekly_visits_writer, commit=1)
-    assert_matches(visits.weekly_visits_table(spark, warehouse), "stream_weekly_visits", awkward_data)
+    stored = visits.weekly_visits_table(spark, warehouse)
+    assert_matches(stored, "stream_weekly_visits", awkward_data)
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged(spark, awkward_data, warehouse, monkeypatch):
@@ -60,18 +62,21 @@ def test_a_batch_that_was_stored_but_not_acknowledged(spark, awkward_data, wareh
         patch.setattr(visits, "add_to_totals", add_and_crash)
         deliver_everything()
     deliver_everything()
-    assert_matches(visits.weekly_visits_table(spark, warehouse), "stream_weekly_visits", awkward_data)
+    stored = visits.weekly_visits_table(spark, warehouse)
+    assert_matches(stored, "stream_weekly_visits", awkward_data)
 
 
 def test_period_hours(spark, awkward_data, warehouse, stream_with_a_crash):
-    stream_with_a_crash("timesheets", timesheets.period_hours_writer, commit=2)
+    job = partial(timesheets.period_hours_writer, compact_every=2)
+    stream_with_a_crash("timesheets", job, commit=2)
     stored = timesheets.period_hours_table(spark, warehouse)
     assert_matches(stored, "stream_pay_period_hours", awkward_data)
 
 
-def test_every_edit_is_counted_or_quarantined_once(spark, awkward_data, warehouse, stream_with_a_crash):
+def test_each_edit_is_kept_or_quarantined_once(spark, awkward_data, warehouse, stream_with_a_crash):
     specs = read_table(spark, awkward_data, "calendar_specs")
-    stream_with_a_crash("calendar_edits", partial(edits.edits_in_force_writer, specs=specs), commit=2)
+    job = partial(edits.edits_in_force_writer, specs=specs)
+    stream_with_a_crash("calendar_edits", job, commit=2)
     in_force = edits.edits_in_force_table(spark, warehouse)
     assert_matches(in_force, "stream_calendar_edits", awkward_data)
 
@@ -85,6 +90,7 @@ def test_calendar_columns_are_the_same_on_a_stream(spark, awkward_data, warehous
     span, inbox, sink = Span.of_years(day("2021-01-01"), 2), f"{warehouse}/in", f"{warehouse}/out"
     table = read_table(spark, awkward_data, "visits")
     table.repartition(2).write.parquet(inbox)
-    stream = with_calendar(read_stream(spark, inbox, "visits", files_per_batch=1), "arrived_at", span)
+    arriving = read_stream(spark, inbox, "visits", files_per_batch=1)
+    stream = with_calendar(arriving, "arrived_at", span)
     catch_up(checkpointed(stream, warehouse).format("parquet").option("path", sink), spark)
     assert_same_table(spark.read.parquet(sink), with_calendar(table, "arrived_at", span).toArrow())

@@ -13,8 +13,8 @@ from dayloom import (
     update_where,
 )
 from dayloom.operators.batches import in_arrival_order
-from dayloom.operators.revisions import latest_versions, with_previous_version
-from tests.support import day, frame, rows_of
+from dayloom.operators.revisions import latest_versions, newer_versions, with_previous_version
+from tests.support import day, frame, plan_of, rows_of
 
 
 def test_an_update_sees_the_old_row_and_skips_null_conditions(spark):
@@ -34,7 +34,8 @@ def test_adding_a_column_again_keeps_its_values(spark):
 def test_a_matched_null_overwrites_and_nothing_is_inserted(spark):
     target = frame(spark, "id int, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     lookup = frame(spark, "id int, name string", [(1, None), (3, "x"), (None, "y"), (None, "z")])
-    assert rows_of(update_from(target, lookup, ["id"])) == [(None, "d"), (1, None), (1, None), (2, "c")]
+    updated = update_from(target, lookup, ["id"])
+    assert rows_of(updated) == [(None, "d"), (1, None), (1, None), (2, "c")]
 
 
 def test_a_lookup_with_a_repeated_key_is_refused(spark):
@@ -74,6 +75,14 @@ def test_the_latest_version_wins_even_where_it_is_null(spark, kind, value):
     assert rows_of(latest_versions(rows, ["id"], ["revision"])) == [(1, 2, None)]
 
 
+def test_a_small_batch_finds_its_keys_in_a_large_table_without_shuffling_it(spark):
+    stored = spark.range(3_000_000).selectExpr("id", "2 AS revision")
+    batch = frame(spark, "id bigint, revision int", [(-1, 1), (5, 1), (6, 2), (7, 3), (7, 4)])
+    newer = newer_versions(batch, stored, "id", "revision")
+    assert rows_of(newer, "id", "revision", "replaced.revision") == [(-1, 1, None), (7, 4, 2)]
+    assert "LeftSemi, BuildRight" in plan_of(newer)
+
+
 @pytest.mark.parametrize("revisions", [[1, 2, 9], [-1, 3, 65_535, 65_536, 65_537, 900_000]])
 def test_each_revision_finds_the_one_before_it(spark, revisions):
     rows = frame(spark, "id int, revision int, value int", [(1, n, n) for n in revisions] * 2)
