@@ -63,9 +63,9 @@ def compact_text(day: Column | str) -> Column:
 
 def us_text(day: Column | str) -> Column:
     """'01/02/2005' for January 2, 2005."""
-    slash = F.lit("/")
+    parts = [f"{number:02}/" for number in range(1, 32)]
     return F.concat(
-        _digits(F.month(day), 2), slash, _digits(F.day(day), 2), slash, _digits(F.year(day), 4)
+        _nth_word(parts, F.month(day)), _nth_word(parts, F.day(day)), _digits(F.year(day), 4)
     )
 
 

@@ -63,7 +63,8 @@ def lookup_join(
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
-    busy = F.broadcast(_busy_keys(facts, on))
+    # Written out, so that both sides see the same slices and a series of joins stays a short plan.
+    busy = F.broadcast(materialize(_busy_keys(facts, on), "busy-keys"))
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind and kind != "variant"]
     # A retried task sees the same rows under the same partition id, so it salts them the same way.
     # The id also spreads exact copies of one row, which no hash of their content could.

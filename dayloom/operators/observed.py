@@ -1,47 +1,60 @@
 """Calendar positions among the dates that are actually present, for each group of a table.
 
-On gap-free whole years these equal the values of `attributes`. The windows never see fact rows:
-they run over each group's distinct days, weeks or months, so they hold a dozen rows at most however
-many facts share a date. Null is a group like any other; a null date gives nulls.
+On gap-free whole years these equal the values of `attributes`. They mean what a window over the
+group's rows would give, but such a window would put all of a busy group in one task. So each
+group's months are first reduced to one row, which says what is present, and facts look that row up.
+
+Null is a group like any other; a null date gives nulls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import week_of_month
 from dayloom.operators.joins import lookup_join
 
+_EVERY_SEVENTH_DAY = sum(1 << day for day in range(0, 32, 7))
 
-def weekday_occurrences(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct date, with its place among that month's same weekdays.
 
-    Adds `day_of_week`, `occurrence` and `occurrence_from_end`. If only the second and the fourth
-    Monday are present, they are occurrences 1 and 2.
-    """
-    days = df.select(*by, F.to_date(column).alias(column)).dropna(subset=column).distinct()
-    days = days.withColumns(
-        {"_month": F.trunc(column, "month"), "day_of_week": F.dayofweek(column).cast("tinyint")}
+def weekday_occurrences(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct date, with `day_of_week` and `with_weekday_occurrence`."""
+    return (
+        _days_present(df, column, by)
+        .selectExpr("*", "explode(sequence(1, 31)) AS _number")
+        .where("getbit(_days, _number) = 1")
+        .selectExpr("* EXCEPT (_month, _number)", f"date_add(_month, _number - 1) AS `{column}`")
+        .withColumns({"day_of_week": F.dayofweek(column).cast("tinyint"), **_occurrences(column)})
+        .drop("_days")
     )
-    in_order = Window.partitionBy(*by, "_month", "day_of_week").orderBy(column)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.row_number().over(in_order)
-    return days.withColumns(
-        {
-            "occurrence": place.cast("tinyint"),
-            "occurrence_from_end": (F.count("*").over(whole) - place + 1).cast("tinyint"),
-        }
-    ).drop("_month")
 
 
 def with_weekday_occurrence(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add `occurrence` and `occurrence_from_end` of `weekday_occurrences` to every row."""
-    dated = df.withColumn("_day", F.to_date(column))
-    places = weekday_occurrences(dated, "_day", by).drop("day_of_week")
-    return lookup_join(dated, places, [*by, "_day"], null_safe=True).drop("_day")
+    """Add `occurrence` and `occurrence_from_end`: the date's place among its month's same weekdays.
+
+    If only the second and the fourth Monday are present, they are occurrences 1 and 2.
+    """
+    dated = df.withColumn("_month", F.trunc(column, "month"))
+    joined = lookup_join(dated, _days_present(df, column, by), [*by, "_month"], null_safe=True)
+    return joined.withColumns(_occurrences(column)).drop("_month", "_days")
+
+
+def _days_present(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """For each group and `_month`, the number `_days` in which bit n stands for day n."""
+    months = df.groupBy(*by, F.trunc(column, "month").alias("_month"))
+    return months.agg(F.expr(f"bit_or(1L << day(`{column}`)) AS _days"))
+
+
+def _occurrences(column: str) -> dict[str, Column]:
+    day = f"day(`{column}`)"
+    same_weekday = f"(_days & ({_EVERY_SEVENTH_DAY}L << ({day} % 7)))"
+    return {
+        "occurrence": F.expr(f"tinyint(bit_count({same_weekday} & ((2L << {day}) - 1)))"),
+        "occurrence_from_end": F.expr(f"tinyint(bit_count({same_weekday} >> {day}))"),
+    }
 
 
 def with_observed_week(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -6,28 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import date_key
+from dayloom.operators.columns import with_columns_once
+from dayloom.operators.joins import lookup_join
 from dayloom.policy import WAREHOUSE_CLOCK
 
 # The JVM also knows offsets, abbreviations and SystemV/ zones, which are not IANA place names.
 _AREA_AND_LOCATION = r"\A(?!SystemV/)[A-Za-z]+(/[A-Za-z0-9_+-]+)+\z"
 
 
-def known_zone(name: Column) -> Column:
-    """`name` if it is exactly an IANA zone of the form Area/Location, else null."""
-    any_instant = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    exists = F.isnotnull(F.try_make_timestamp(*any_instant, name))
-    return F.when(name.rlike(_AREA_AND_LOCATION) & exists, name)
-
-
 def with_local_time(
-    df: DataFrame, column: str, zone: Column, clock: str = WAREHOUSE_CLOCK
+    df: DataFrame, column: str, zone: str, clock: str = WAREHOUSE_CLOCK
 ) -> DataFrame:
     """Add `local_time`, `local_date_key` and `day_shift` for a zoneless timestamp on `clock`.
 
-    `zone` must be a valid zone or null. Check it with `known_zone` on the table that it comes from,
-    which is cheaper than checking it for each fact.
+    They are null unless the column `zone` is exactly an IANA name of the form Area/Location.
+
+    Spark parses both zone names again for each row that it converts, which takes ten times as long
+    as adding an offset. So the offset is found once for each zone and day, and only the rows of
+    days on which the clocks change are converted one by one.
     """
-    local = df.withColumn("local_time", F.convert_timezone(F.lit(clock), zone, column))
-    return local.withColumns(
-        {"local_date_key": date_key("local_time"), "day_shift": F.datediff("local_time", column)}
+    dated = df.withColumn("_day", F.to_date(column))
+    midnight = F.col("_day").cast("timestamp_ntz")
+    at_start, at_end = (
+        F.convert_timezone(F.lit(clock), F.col("_zone"), moment) - moment
+        for moment in (midnight, midnight + F.expr("INTERVAL 1 DAY"))
+    )
+    offsets = (
+        dated.select(zone, "_day")
+        .distinct()
+        .transform(with_columns_once, {"_zone": _known_zone(F.col(zone))})
+        .withColumn("_offset", F.when(at_start == at_end, at_start))
     )
+    converted = F.convert_timezone(F.lit(clock), F.col("_zone"), column)
+    return (
+        lookup_join(dated, offsets, [zone, "_day"])
+        .withColumn("local_time", F.coalesce(F.col(column) + F.col("_offset"), converted))
+        .withColumn("local_date_key", date_key("local_time"))
+        .withColumn("day_shift", F.datediff("local_time", "_day"))
+        .drop("_day", "_zone", "_offset")
+    )
+
+
+def _known_zone(name: Column) -> Column:
+    any_instant = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
+    exists = F.isnotnull(F.try_make_timestamp(*any_instant, name))
+    return F.when(name.rlike(_AREA_AND_LOCATION) & exists, name)

@@ -9,7 +9,7 @@ from dayloom.functions.dates import boundaries_between
 from dayloom.operators import attributes
 from dayloom.operators.dimension import with_calendar
 from dayloom.operators.joins import lookup_join
-from dayloom.operators.time_zones import known_zone, with_local_time
+from dayloom.operators.time_zones import with_local_time
 from dayloom.plans.facts import dated_visits
 from dayloom.policy import PAY_PERIOD_ANCHOR, PAY_PERIOD_DAYS
 from dayloom.sources import read_table
@@ -99,10 +99,9 @@ def date_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits with the time and day on their office's own clock; null where its zone is unusable."""
     visits = read_table(spark, data_dir, "visits").select("visit_id", "office_id", "arrived_at")
-    offices = read_table(spark, data_dir, "offices")
-    zones = offices.select("office_id", known_zone(F.col("time_zone")).alias("zone"))
-    local = with_local_time(lookup_join(visits, zones, ["office_id"]), "arrived_at", F.col("zone"))
-    return local.drop("arrived_at", "zone")
+    zones = read_table(spark, data_dir, "offices").select("office_id", "time_zone")
+    local = with_local_time(lookup_join(visits, zones, ["office_id"]), "arrived_at", "time_zone")
+    return local.drop("arrived_at", "time_zone")
 
 
 def fact_calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.operators.observed import weekday_occurrences, with_observed_bounds, with_observed_week
 from dayloom.plans.facts import current_entries, dated_visits
+from dayloom.sources import materialize
 
 
 def weekday_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,8 @@ def weekday_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_week_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time entry's week, ranked among the weeks in which the employee worked that month."""
-    entries = current_entries(spark, data_dir).drop("hours_worked")
+    # The entries are read more than once, and finding them takes a shuffle.
+    entries = materialize(current_entries(spark, data_dir).drop("hours_worked"), "entries")
     return with_observed_week(entries, "work_date", by=["employee_id"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dayloom.functions import fiscal
@@ -28,16 +28,22 @@ def fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     visits = unique_visits(spark, data_dir, "office_id", "person_id", "fee")
     districts = read_table(spark, data_dir, "offices").select("office_id", "district")
-    month = F.trunc("dt", "month").alias("month")
+    month = (fiscal.fiscal_year("dt") * 12 + fiscal.fiscal_month("dt") - 1).alias("month")
     person_months = count_visits(
         lookup_join(visits, districts, ["office_id"]), "person_id", "district", month
     )
+    # A person's window holds one row for each district and month, however many visits they made.
+    previous = {
+        "last_in_district": F.lag("month").over(_by_month("person_id", "district")),
+        "last_anywhere": F.lag("month").over(_by_month("person_id")),
+    }
     firsts = {
-        "new_in_district": _levels_at_which_new("person_id", "district"),
-        "new_overall": _levels_at_which_new("person_id"),
+        "new_in_district": _levels_at_which_new("last_in_district"),
+        "new_overall": _levels_at_which_new("last_anywhere"),
     }
     cells = (
         person_months.repartition("person_id")
+        .withColumns(previous)
         .withColumns(firsts)
         .groupBy("district", "month", *firsts)
         .agg(
@@ -45,11 +51,11 @@ def fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("visit_count").alias("visit_count"),
             F.sum("total_fee").alias("total_fee"),
         )
-        .select(
+        .selectExpr(
             "*",
-            fiscal.fiscal_year("month").alias("fiscal_year"),
-            fiscal.fiscal_quarter("month").alias("fiscal_quarter"),
-            fiscal.fiscal_month("month").alias("fiscal_month"),
+            "int(month div 12) AS fiscal_year",
+            "tinyint(month % 12 div 3 + 1) AS fiscal_quarter",
+            "tinyint(month % 12 + 1) AS fiscal_month",
         )
     )
 
@@ -74,19 +80,20 @@ def fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _levels_at_which_new(*keys: str) -> Column:
-    """At how many of `_TIME_LEVELS`, from the finest up, the row is the first one of its `keys`.
+def _by_month(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("month")
 
-    The window holds one row for each district and month, however many visits the person made.
-    """
-    previous = F.lag("month").over(Window.partitionBy(*keys).orderBy("month"))
-    return (
-        F.when(previous.isNull(), 4)
-        .when(previous < fiscal.fiscal_year_start("month"), 3)
-        .when(previous < fiscal.fiscal_quarter_start("month"), 2)
-        .when(previous < F.col("month"), 1)
-        .otherwise(0)
-    )
+
+def _levels_at_which_new(previous: str) -> Column:
+    """At how many of `_TIME_LEVELS`, finest first, `month` is in a later period than `previous`."""
+    return F.expr(f"""
+        CASE
+            WHEN {previous} IS NULL THEN 4
+            WHEN {previous} div 12 < month div 12 THEN 3
+            WHEN {previous} div 3 < month div 3 THEN 2
+            WHEN {previous} < month THEN 1
+            ELSE 0
+        END""")
 
 
 def _visitors_at_each_level(new_at: str) -> Column:
@@ -128,15 +135,16 @@ def fiscal_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiscal_cohort_retention(
     spark: SparkSession, data_dir: str, span: Span = CALENDAR_SPAN
 ) -> DataFrame:
-    """Visitors by the fiscal quarter of their first visit, and how many come in each later one."""
-    quarters = (
+    """Visitors by the fiscal quarter of their first visit, and how many come in each later one.
+
+    A person is reduced to the set of quarters in which they came, which `span` keeps small.
+    """
+    activity = (
         dated_visits(spark, data_dir, "person_id")
         .where(F.isnotnull("person_id") & span.holds("dt"))
-        .select("person_id", fiscal.fiscal_quarter_start("dt").alias("quarter"))
-        .distinct()
-    )
-    activity = (
-        quarters.withColumn("cohort", F.min("quarter").over(Window.partitionBy("person_id")))
+        .groupBy("person_id")
+        .agg(F.collect_set(fiscal.fiscal_quarter_start("dt")).alias("quarters"))
+        .selectExpr("array_min(quarters) AS cohort", "explode(quarters) AS quarter")
         .groupBy("cohort", "quarter")
         .agg(F.count("*").alias("active_persons"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -34,14 +35,15 @@ def case_delay_model(
 ) -> DataFrame:
     """Score closed cases opened from `scored_from` on, with a model of those opened before.
 
-    The scores are stored, and so is their quality against what really happened.
+    The scores are stored with the path of the model that gave them, and so is their quality.
     """
     warehouse = warehouse or job_folder(spark, "delays")
     cases = _labelled_cases(spark, data_dir)
     is_training = F.col("opened_on") < scored_from
-    scored = score_cases(cases.where(is_training), cases.where(~is_training))
+    model_path = f"{warehouse}/case_delay_models/{uuid.uuid4().hex}"
+    scored = score_cases(cases.where(is_training), cases.where(~is_training), model_path)
     table = StoredTable(spark, f"{warehouse}/case_delays")
-    table.replace(scored.select("case_id", "is_late", "late_probability"))
+    table.replace(scored.select("case_id", "is_late", "late_probability"), {"model": model_path})
     scores = table.read()
     report_quality(score_quality(scores), warehouse, "case_delays")
     return scores
@@ -63,7 +65,7 @@ def _labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
+def score_cases(training: DataFrame, cases: DataFrame, model_path: str) -> DataFrame:
     """Add `late_probability` to `cases`, by logistic regression on `training`; 0.5 if it is empty.
 
     Cases that are alike become one weighted row, so the iterations do not grow with their number.
@@ -88,9 +90,8 @@ def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
         tol=1e-4,
     )
     # A saved model is just its coefficients. A fresh one would send the whole session to each task.
-    path = job_folder(cases.sparkSession, "delay-model")
-    regression.fit(hasher.transform(alike)).save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(cases))
+    regression.fit(hasher.transform(alike)).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(cases))
     probability = vector_to_array("probability")[1]
     return scored.select(*cases.columns, probability.alias("late_probability"))
 
