@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,36 +33,31 @@ class Constraints:
     date_keys: Sequence[str] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
 
-    def row_rules(self) -> dict[str, Column]:
-        """For each rule that a row can break alone, the condition under which it does."""
-        rules = {f"{name}_not_null": F.isnull(name) for name in self.not_null}
-        for name in self.date_keys:
-            key = F.col(name)
-            no_date = F.isnotnull(key) & F.isnull(date_from_key(key))
-            rules[f"{name}_is_date"] = (key < _LOWEST_EIGHT_DIGITS) | no_date
-        for name, width in self.widths.items():
-            rules[f"{name}_width"] = F.length(name) > width
-        return rules
-
     def first_broken_rule(self) -> Column:
-        """The name of the first of `row_rules` that the row breaks, or null."""
-        names = [F.when(broken, name) for name, broken in self.row_rules().items()]
-        return F.coalesce(*names, F.lit(None).cast("string"))
+        """The name of the first rule that the row breaks by itself, or null."""
+        return _first_broken(self._null_rules() | self._value_rules())
 
     def enforce(self, df: DataFrame) -> None:
-        """Raise `ConstraintViolation`, with an example, if any row breaks any rule. One scan."""
-        rules = self.row_rules()
-        broken = F.array_position(F.array(*rules.values(), F.lit(False)), True)
-        rows = df.select(*self.key, broken.alias("_broken"), F.lit(1).alias("_copies"))
+        """Raise `ConstraintViolation`, with an example, if any row breaks any rule.
+
+        Required columns get a filter of their own, which Parquet answers from its null counts
+        without reading them.
+        """
+        offenders = [
+            df.where(reduce(or_, rules.values())).select(_first_broken(rules), *self.key)
+            for rules in (self._null_rules(), self._value_rules())
+            if rules
+        ]
         if self.key:
-            rows = rows.groupBy(*self.key).agg(
-                F.max("_broken").alias("_broken"), F.count_if(self._has_key()).alias("_copies")
-            )
-        example = rows.where("_broken > 0 OR _copies > 1").select(F.first(F.struct("*"))).first()[0]
+            keys = df.where(self._has_key()).groupBy(*self.key).agg(F.expr("count(*) AS _rows"))
+            offenders.append(keys.where("_rows > 1").select(F.lit("primary_key"), *self.key))
+        if not offenders:
+            return
+        example = reduce(DataFrame.union, offenders).selectExpr("any_value(struct(*))").first()[0]
         if example is not None:
-            rule = ["primary_key", *rules][example["_broken"]]
-            key = {name: example[name] for name in self.key}
-            raise ConstraintViolation(f"{rule} is violated" + (f" at {key}" if key else ""))
+            rule, *values = example
+            place = f" at {dict(zip(self.key, values, strict=True))}" if values else ""
+            raise ConstraintViolation(f"{rule} is violated{place}")
 
     def report(self, df: DataFrame, row_id: str) -> DataFrame:
         """One row per rule: `rule_name`, `violations`, `rows_checked` and `first_<row_id>`.
@@ -68,31 +65,43 @@ class Constraints:
         `row_id` is a unique column, and the last of these is its lowest value among the offenders.
         Of rows that share a key, all but the one with the lowest id offend.
         """
-        rules = self.row_rules()
-        totals = df.agg(
-            F.count("*").alias("rows_checked"),
-            F.count_if(self._has_key()).alias("keyed_rows"),
-            *(F.count_if(broken).alias(f"count_{n}") for n, broken in enumerate(rules.values())),
-            *(
-                F.min(F.when(broken, F.col(row_id))).alias(f"first_{n}")
-                for n, broken in enumerate(rules.values())
-            ),
-        )
-        lines = [(name, F.col(f"count_{n}"), f"first_{n}") for n, name in enumerate(rules)]
+        rules = self._null_rules() | self._value_rules()
+        measures = [F.count("*").alias("rows_checked"), F.count_if(self._has_key()).alias("keyed")]
+        lines = []
+        for number, (name, broken) in enumerate(rules.items()):
+            measures.append(F.count_if(broken).alias(f"count_{number}"))
+            measures.append(F.min(F.when(broken, F.col(row_id))).alias(f"first_{number}"))
+            lines.append((name, f"count_{number}", f"first_{number}"))
+        totals = df.agg(*measures)
+
         if self.key:
             both = totals.unionByName(self._key_totals(df, row_id), allowMissingColumns=True)
             totals = both.agg(*(F.max(name).alias(name) for name in both.columns))
-            lines.append(("primary_key", F.expr("keyed_rows - distinct_keys"), "first_repeat"))
-        structs = [
+            lines.append(("primary_key", "keyed - distinct_keys", "first_repeat"))
+
+        rows = [
             F.struct(
                 F.lit(name).alias("rule_name"),
-                violations.alias("violations"),
+                F.expr(violations).alias("violations"),
                 "rows_checked",
                 F.col(first).alias(f"first_{row_id}"),
             )
             for name, violations, first in lines
         ]
-        return totals.select(F.inline(F.array(*structs)))
+        return totals.select(F.inline(F.array(*rows)))
+
+    def _null_rules(self) -> dict[str, Column]:
+        return {f"{name}_not_null": F.isnull(name) for name in self.not_null}
+
+    def _value_rules(self) -> dict[str, Column]:
+        rules = {}
+        for name in self.date_keys:
+            key = F.col(name)
+            no_date = F.isnotnull(key) & F.isnull(date_from_key(key))
+            rules[f"{name}_is_date"] = (key < _LOWEST_EIGHT_DIGITS) | no_date
+        for name, width in self.widths.items():
+            rules[f"{name}_width"] = F.length(name) > width
+        return rules
 
     def _key_totals(self, df: DataFrame, row_id: str) -> DataFrame:
         # Spark applies the rank limit before the shuffle too, so each task sends at most two rows
@@ -106,3 +115,9 @@ class Constraints:
 
     def _has_key(self) -> Column:
         return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in self.key)]))
+
+
+def _first_broken(rules: Mapping[str, Column]) -> Column:
+    """`rules` maps each rule's name to the condition under which a row breaks it."""
+    names = [F.when(broken, name) for name, broken in rules.items()]
+    return F.coalesce(*names, F.lit(None).cast("string")).alias("rule_name")

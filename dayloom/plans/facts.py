@@ -42,12 +42,10 @@ def office_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest revision of each time entry, unless it is void or has no date."""
-    revisions = read_table(spark, data_dir, "timesheets")
-    return (
-        latest_versions(revisions, ["entry_id"], ["revision"])
-        .where("NOT is_void AND work_date IS NOT NULL")
-        .select("entry_id", "employee_id", "work_date", "hours_worked")
-    )
+    columns = ["entry_id", "employee_id", "work_date", "hours_worked"]
+    revisions = read_table(spark, data_dir, "timesheets").select(*columns, "revision", "is_void")
+    latest = latest_versions(revisions, ["entry_id"], ["revision"])
+    return latest.where("NOT is_void AND work_date IS NOT NULL").select(*columns)
 
 
 def plausible_cases(spark: SparkSession, data_dir: str, opened_in: Span) -> DataFrame:

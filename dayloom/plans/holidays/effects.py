@@ -29,16 +29,24 @@ def statutory_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_lieu_holidays(spark: SparkSession, data_dir: str, span: Span = CALENDAR_SPAN) -> DataFrame:
     """Each substitute day, with the visits on it and on the weekend holiday that it stands for."""
-    substitutes = holidays_in(spark, span).where("is_substitute").drop("is_substitute")
     reach = span.widened(7)
-    wanted = substitutes.selectExpr("explode(array(dt, actual_date)) AS dt").distinct()
+    days = (
+        holidays_in(spark, span)
+        .where("is_substitute")
+        .selectExpr("*", "explode(array(dt, actual_date)) AS counted_day")
+    )
     # Visits on all other days are dropped before the shuffle that removes copies.
-    visits = dated_visits(spark, data_dir).join(broadcast_days(wanted, reach), "dt", "left_semi")
-    daily = count_visits(visits.distinct(), "dt")
-    for day, name in (("dt", "substitute_visits"), ("actual_date", "actual_visits")):
-        counts = daily.withColumnRenamed("visit_count", name)
-        substitutes = join_days(substitutes, day, counts, reach)
-    return substitutes.fillna(0)
+    wanted = broadcast_days(days.selectExpr("counted_day AS dt").distinct(), reach)
+    visits = dated_visits(spark, data_dir).join(wanted, "dt", "left_semi").distinct()
+    return (
+        join_days(days, "counted_day", count_visits(visits, "dt"), reach)
+        .fillna({"visit_count": 0})
+        .groupBy("dt", "holiday_name", "actual_date")
+        .agg(
+            F.expr("sum(if(counted_day = dt, visit_count, 0)) AS substitute_visits"),
+            F.expr("sum(if(counted_day = actual_date, visit_count, 0)) AS actual_visits"),
+        )
+    )
 
 
 def holiday_demand_effect(

@@ -81,6 +81,7 @@ def approx_rolling_visitors(
         days_of(spark, reach)
         .join(sketches, "dt", "left")
         .withColumn("year_start", F.explode(years_served))
+        .repartition("year_start")
     )
     in_year = Window.partitionBy("year_start").orderBy("dt")
     is_own = own_year == F.col("year_start")

@@ -7,6 +7,7 @@ from dayloom import Span
 from dayloom.jobs import JOBS
 from dayloom.operators.joins import join_days, lookup_join
 from dayloom.operators.spine import days_of
+from dayloom.plans.facts import current_entries
 from tests.support import day, plan_of, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -53,6 +54,10 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data):
     assert "<visit_id:bigint,office_id:bigint,arrived_at:timestamp_ntz,wait_seconds:int>" in plan
 
 
+def test_current_entries_are_found_without_a_sort(spark, sample_data):
+    assert "Sort" not in plan_of(current_entries(spark, sample_data))
+
+
 def test_a_repeated_key_is_thinned_before_the_shuffle(spark, sample_data):
     plan = plan_of(JOBS["constraint_report"](spark, sample_data))
     assert "row_number(), 2, Partial" in plan
