@@ -36,6 +36,7 @@ from dayloom.operators.updates import NewColumn, add_columns, update_from, updat
 from dayloom.policy import Span
 from dayloom.session import build_session
 from dayloom.sources import StoredTable, read_table
+from dayloom.sql_access import register_sql
 
 __all__ = [
     "CALENDAR_COLUMNS",
@@ -57,6 +58,7 @@ __all__ = [
     "easter_holidays",
     "holidays_in",
     "read_table",
+    "register_sql",
     "top_n",
     "update_from",
     "update_where",

@@ -1,19 +1,44 @@
-"""The command line: list the jobs, run one, or write a date dimension."""
+"""The command line: run jobs, build calendars and feed streams."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from dayloom import policy
 from dayloom.jobs import JOBS
 from dayloom.operators.dimension import CalendarSettings, build_calendar
+from dayloom.plans.calendars import build
+from dayloom.policy import Span
 from dayloom.session import build_session
+from dayloom.sources import read_stream, read_table
+from dayloom.streaming.delivery import catch_up
+from dayloom.streaming.edits import edits_in_force_writer
+from dayloom.streaming.timesheets import period_hours_writer
+from dayloom.streaming.visits import enriched_visits_writer, weekly_visits_writer
+
+# Each stream's input table and writer.
+_STREAMS = {
+    "enriched_visits": ("visits", enriched_visits_writer),
+    "weekly_visits": ("visits", weekly_visits_writer),
+    "period_hours": ("timesheets", period_hours_writer),
+    "edits_in_force": ("calendar_edits", edits_in_force_writer),
+}
+
+# How to read a job's option, by the type of its default.
+_OPTION_READERS: dict[type, Callable[[str], Any]] = {
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Span: Span.from_text,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,15 +54,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    result = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    result = argparse.ArgumentParser(add_help=False, parents=[session])
     result.add_argument("--output", help="a new folder for the result; without it, rows are shown")
     result.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
-    result.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
     run = commands.add_parser("run", parents=[result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--warehouse", help="the folder of the tables that the job maintains")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of the job, such as span=2024-04-01..2025-03-31",
+    )
     run.set_defaults(command=_run)
 
     calendar = commands.add_parser("calendar", parents=[result], help="build one date dimension")
@@ -49,27 +82,75 @@ def _parser() -> argparse.ArgumentParser:
         "--period-anchor", type=date.fromisoformat, default=policy.PAY_PERIOD_ANCHOR
     )
     calendar.set_defaults(command=_calendar)
+
+    rebuild = commands.add_parser(
+        "rebuild", parents=[result], help="rebuild the stored calendars, or resume that, and audit"
+    )
+    rebuild.add_argument("--data", required=True, help="the folder of the requests and rules")
+    rebuild.add_argument("--warehouse", required=True, help="the folder of the stored calendars")
+    rebuild.add_argument("--shards", type=int, default=build.DEFAULT_SHARDS)
+    rebuild.set_defaults(command=_rebuild)
+
+    stream = commands.add_parser(
+        "stream", parents=[session], help="process the files that are new in an inbox"
+    )
+    stream.add_argument("stream", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--folder", required=True, help="this stream's tables and checkpoint")
+    stream.add_argument("--data", help="the folder of calendar_specs, for edits_in_force")
+    stream.set_defaults(command=_stream)
     return parser
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
+    lines = [f"{name:29}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()]
+    print("".join(lines), end="")
 
 
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    options = {} if args.warehouse is None else {"warehouse": args.warehouse}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
-        raise SystemExit(f"dayloom: {args.job} does not take --warehouse")
+    texts = dict(setting.partition("=")[::2] for setting in args.set)
+    if args.warehouse is not None:
+        texts["warehouse"] = args.warehouse
+    options = {name: _option(job, name, text) for name, text in texts.items()}
     _deliver(job(build_session(args.master), args.data, **options), args)
 
 
+def _option(job: Callable[..., DataFrame], name: str, text: str) -> Any:
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if name not in defaults:
+        raise SystemExit(f"dayloom: {job.__name__} has no option {name}; it has {list(defaults)}")
+    try:
+        return _OPTION_READERS.get(type(defaults[name]), str)(text)
+    except ValueError as error:
+        raise SystemExit(f"dayloom: cannot use {name}={text}: {error}") from error
+
+
 def _calendar(args: argparse.Namespace) -> None:
     settings = CalendarSettings(args.fiscal_start_month, args.period_length, args.period_anchor)
     _deliver(build_calendar(build_session(args.master), args.start, args.years, settings), args)
 
 
+def _rebuild(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    specs = read_table(spark, args.data, "calendar_specs")
+    rules = read_table(spark, args.data, "holiday_rules")
+    build.rebuild_calendars(specs, rules, args.warehouse, args.shards)
+    stored = build.calendars_table(spark, args.warehouse).read()
+    _deliver(build.audit_calendars(stored, specs), args)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    table, writer = _STREAMS[args.stream]
+    if writer is edits_in_force_writer:
+        if args.data is None:
+            raise SystemExit(f"dayloom: {args.stream} needs --data")
+        writer = partial(writer, specs=read_table(spark, args.data, "calendar_specs"))
+    catch_up(writer(read_stream(spark, args.inbox, table), args.folder), spark)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output is None:
         result.show(truncate=False)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
+from dayloom.operators.joins import lookup_join
 from dayloom.sizing import fits_broadcast
 
-# A 32-bit revision number has 65,536 blocks of this size, so both steps that use it are bounded.
-_BLOCK = 65_536
+# A 32-bit revision number has a million blocks of this size, so ordering either is bounded.
+_BLOCK = 4096
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
@@ -55,16 +56,22 @@ def with_previous_version(df: DataFrame, key: str, revision: str) -> DataFrame:
     blocks are then linked to each other, so a key with very many revisions never fills one task.
     """
     values = F.struct(*(name for name in df.columns if name not in (key, revision)))
-    rows = df.distinct().withColumn("_block", F.floor(F.col(revision) / _BLOCK))
+    rows = df.withColumn("_block", F.floor(F.col(revision) / _BLOCK))
     in_block = Window.partitionBy(key, "_block").orderBy(revision)
-    linked = rows.withColumn("previous", F.lag(values).over(in_block))
-    if df.where(~F.col(revision).between(0, _BLOCK - 1)).isEmpty():
+    linked = rows.distinct().withColumn("previous", F.lag(values).over(in_block))
+    beyond_first_block = df.where(~F.col(revision).between(0, _BLOCK - 1))
+    if beyond_first_block.isEmpty():
         return linked.drop("_block")
 
-    blocks = rows.groupBy(key, "_block").agg(F.max_by(values, revision).alias("_last"))
-    carried = F.lag("_last").over(Window.partitionBy(key).orderBy("_block"))
+    block_order = Window.partitionBy(key).orderBy("_block")
+    links = (
+        lookup_join(rows, beyond_first_block.select(key).distinct(), [key], "inner")
+        .groupBy(key, "_block")
+        .agg(F.max_by(values, revision).alias("_last"))
+        .select(key, "_block", F.lag("_last").over(block_order).alias("_carried"))
+    )
     return (
-        linked.join(blocks.select(key, "_block", carried.alias("_carried")), [key, "_block"])
+        lookup_join(linked, links, [key, "_block"])
         .withColumn("previous", F.coalesce("previous", "_carried"))
         .select(*df.columns, "previous")
     )

@@ -1,10 +1,16 @@
-"""The visit fact table, keyed to the date dimension, and its summary by fiscal month."""
+"""The visit fact table, keyed to the date dimension, and its summary by fiscal month.
+
+Both are incremental. A table commits, together with its rows, the time before which it holds all
+loads, and the next run takes only visits with a later `loaded_at`. The copies of a visit share
+their `loaded_at`, so they fall to one run and no visit is taken twice. A run goes up to the latest
+load unless it is given `loaded_before`; pass that if earlier loads may still be on their way.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import date_key
@@ -49,29 +55,38 @@ def visit_fact_load(spark: SparkSession, data_dir: str, warehouse: str | None =
     )
 
 
-def load_visits(visits: DataFrame, warehouse: str, span: Span = CALENDAR_SPAN) -> None:
-    """Replace the fact table and its quarantine, so that each visit is in exactly one, once.
+def load_visits(
+    visits: DataFrame,
+    warehouse: str,
+    span: Span = CALENDAR_SPAN,
+    loaded_before: datetime | None = None,
+) -> None:
+    """Append each new visit, once, to the fact table or else to its quarantine.
 
     The rows are written from the shuffle that removes copies. That spreads them evenly, so a busy
     fiscal year is written by all tasks and nothing is shuffled twice.
     """
     spark = visits.sparkSession
+    loaded_before = loaded_before or _after_last_load(visits)
     day = F.to_date("arrived_at")
     keys = {
         "date_key": date_key(day),
         "fiscal_year": fiscal_year(day),
         "fiscal_quarter": fiscal_quarter(day),
     }
-    covered = visits.where(span.holds(day)).distinct()
-    visit_facts_table(spark, warehouse).replace(covered.withColumns(keys))
-
     status = (
         F.when(day.isNull(), "no_date")
         .when(day < span.first, "before_calendar")
         .when(day > span.last, "after_calendar")
     )
-    uncovered = visits.where(day.isNull() | ~span.holds(day)).distinct()
-    visit_quarantine_table(spark, warehouse).replace(uncovered.withColumn("status", status))
+    for table, belongs, columns in (
+        (visit_facts_table(spark, warehouse), status.isNull(), keys),
+        (visit_quarantine_table(spark, warehouse), status.isNotNull(), {"status": status}),
+    ):
+        new_visits = _not_yet_in(table, visits, loaded_before)
+        if new_visits is not None:
+            rows = new_visits.where(belongs).distinct().withColumns(columns)
+            table.append(rows, loaded_before.isoformat())
 
 
 def fiscal_summary_refresh(
@@ -113,39 +128,33 @@ def fiscal_summary_refresh(
 def refresh_summary(
     table: StoredTable, visits: DataFrame, loaded_before: datetime | None = None
 ) -> bool:
-    """Add the visits loaded since the last refresh to their months; say whether time moved on.
-
-    The time up to which loads are counted is committed with the totals, so no visit is added twice.
-    The copies of a visit share their `loaded_at`, so one refresh sees all of them. Without
-    `loaded_before` it counts up to the latest load; pass one if loads may still be in flight.
-    """
-    counted_before = table.progress()
-    if counted_before is not None:
-        visits = visits.where(F.col("loaded_at") >= _zoneless(counted_before))
-    if loaded_before is None:
-        latest = visits.agg(F.max("loaded_at")).first()[0]
-        if latest is None:
-            return False
-        loaded_before = latest + timedelta(microseconds=1)
-    if counted_before is not None and loaded_before <= datetime.fromisoformat(counted_before):
+    """Add the visits loaded since the last refresh to their months; False if it is up to date."""
+    loaded_before = loaded_before or _after_last_load(visits)
+    new_visits = _not_yet_in(table, visits, loaded_before)
+    if new_visits is None:
         return False
-
-    new_visits = (
-        visits.where(F.col("loaded_at") < _zoneless(loaded_before.isoformat()))
-        .where("arrived_at IS NOT NULL")
-        .select(
-            "visit_id",
-            "office_id",
-            "fee",
-            fiscal_year("arrived_at").alias("fiscal_year"),
-            fiscal_month("arrived_at").alias("fiscal_month"),
-        )
-        .distinct()
+    dated = new_visits.where("arrived_at IS NOT NULL").select(
+        "visit_id",
+        "office_id",
+        "fee",
+        fiscal_year("arrived_at").alias("fiscal_year"),
+        fiscal_month("arrived_at").alias("fiscal_month"),
     )
-    months = count_visits(new_visits, *_SUMMARY_KEY)
+    months = count_visits(dated.distinct(), *_SUMMARY_KEY)
     add_to_totals(table, months, _SUMMARY_KEY, "visit_count", loaded_before.isoformat())
     return True
 
 
-def _zoneless(iso_text: str) -> Column:
-    return F.lit(iso_text).cast("timestamp_ntz")
+def _after_last_load(visits: DataFrame) -> datetime:
+    latest = visits.agg(F.max("loaded_at")).first()[0]
+    return (latest or datetime.min) + timedelta(microseconds=1)
+
+
+def _not_yet_in(table: StoredTable, visits: DataFrame, loaded_before: datetime) -> DataFrame | None:
+    """The visits loaded before a time that a table lacks, or None if it has reached that time."""
+    reached = table.progress()
+    if reached is not None:
+        if datetime.fromisoformat(reached) >= loaded_before:
+            return None
+        visits = visits.where(f"loaded_at >= TIMESTAMP_NTZ '{reached}'")
+    return visits.where(f"loaded_at < TIMESTAMP_NTZ '{loaded_before.isoformat()}'")

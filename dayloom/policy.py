@@ -34,6 +34,12 @@ class Span:
         cutoff = date(year, start.month, min(start.day, monthrange(year, start.month)[1]))
         return cls(start, cutoff - timedelta(days=1))
 
+    @classmethod
+    def from_text(cls, text: str) -> Span:
+        """The span written as '2024-04-01..2025-03-31'."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def days(self) -> int:
         """The number of days in the span."""

@@ -202,7 +202,7 @@ class _Maker(Random):
 
     def timesheets(self) -> list:
         hours = [None, *map(Decimal, ["0", "-0.25", "0.01", "7.50", "7.50", "999.99"])]
-        revisions = [1, 2, 3, 5, 65_535, 65_536, 200_000, INT_MAX]
+        revisions = [1, 2, 3, 5, 4095, 4096, 65_535, 65_536, 200_000, INT_MAX]
         rows = []
         for entry in range(700):
             employee, worked = self.choice(EMPLOYEE_IDS), self.some_day()

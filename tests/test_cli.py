@@ -6,6 +6,8 @@ import pytest
 
 from dayloom import cli
 from dayloom.jobs import JOBS
+from dayloom.streaming.visits import read_enriched_visits
+from tests.support import frame
 
 
 @pytest.fixture(autouse=True)
@@ -29,9 +31,37 @@ def test_a_result_is_written_and_never_over_an_existing_one(spark, sample_data,
     assert spark.read.parquet(f"{tmp_path}/out").count() == 27
 
 
-def test_a_warehouse_is_refused_where_it_would_be_ignored(sample_data, warehouse):
-    with pytest.raises(SystemExit, match="does not take --warehouse"):
-        cli.main(["run", "date_parts", "--data", sample_data, "--warehouse", warehouse])
+def test_a_job_takes_options(spark, awkward_data, tmp_path):
+    options = ["--set", "span=2024-02-28..2024-03-01", "--output", f"{tmp_path}/out"]
+    cli.main(["run", "calendar_grid", "--data", awkward_data, *options])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 11 * 3
+
+
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [
+        (["--warehouse", "somewhere"], "no option warehouse"),
+        (["--set", "span=2024-03-01"], "cannot use span"),
+    ],
+)
+def test_options_that_a_job_cannot_use_are_refused(options, message):
+    with pytest.raises(SystemExit, match=message):
+        cli.main(["run", "calendar_grid", "--data", "anywhere", *options])
+
+
+def test_a_rebuild_ends_with_its_audit(spark, samples, warehouse, tmp_path):
+    options = ["--warehouse", warehouse, "--shards", "2", "--output", f"{tmp_path}/audit"]
+    cli.main(["rebuild", "--data", str(samples / "sf0.001"), *options])
+    audit = spark.read.parquet(f"{tmp_path}/audit").collect()
+    assert audit and all((row.status == "built") == (row.day_count > 0) for row in audit)
+
+
+def test_a_stream_run_again_adds_nothing(spark, warehouse, tmp_path):
+    frame(spark, "visits", [{"visit_id": 1}]).write.parquet(f"{tmp_path}/inbox")
+    command = ["stream", "enriched_visits", "--inbox", f"{tmp_path}/inbox", "--folder", warehouse]
+    cli.main(command)
+    cli.main(command)
+    assert read_enriched_visits(spark, warehouse).count() == 1
 
 
 def test_a_calendar_in_csv_keeps_the_spaces_of_its_labels(tmp_path):

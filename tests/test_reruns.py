@@ -37,16 +37,21 @@ def test_a_crash_and_two_more_runs(
     assert_same_table(JOBS[name](spark, awkward_data, warehouse), expected(name, awkward_data))
 
 
-def test_loads_keep_whole_rows(spark, awkward_data, warehouse):
+def test_a_second_load_adds_only_new_visits_with_all_their_columns(spark, awkward_data, warehouse):
     raw = read_table(spark, awkward_data, "visits")
+    visits.load_visits(raw.where("year(loaded_at) < 2022"), warehouse)
+    first_files = visits.visit_facts_table(spark, warehouse).read().inputFiles()
     visits.load_visits(raw, warehouse)
     facts = visits.visit_facts_table(spark, warehouse).read()
+    assert set(first_files) < set(facts.inputFiles())
     quarantine = visits.visit_quarantine_table(spark, warehouse).read()
     assert all("/fiscal_year=20" in path for path in facts.inputFiles())
     stored = facts.select(raw.columns).union(quarantine.select(raw.columns))
     assert_same_table(stored, raw.distinct().toArrow())
 
-    # Made-up export lines.
+
+def test_a_receipt_sent_again_replaces_the_first(spark, warehouse):
+    # These export lines are made up for the test.
     lines = [(1, "a.txt", "R1|C1|20240229|1|"), (2, "b.txt", "R1| C2 |03/01/2024|-2.5|again")]
     receipts.load_receipts(frame(spark, "receipt_feed", lines), warehouse)
     loaded = receipts.receipts_table(spark, warehouse).read()

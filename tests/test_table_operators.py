@@ -83,7 +83,7 @@ def test_a_small_batch_finds_its_keys_in_a_large_table_without_shuffling_it(spar
     assert "LeftSemi, BuildRight" in plan_of(newer)
 
 
-@pytest.mark.parametrize("revisions", [[1, 2, 9], [-1, 3, 65_535, 65_536, 65_537, 900_000]])
+@pytest.mark.parametrize("revisions", [[1, 2, 9], [-1, 3, 4095, 4096, 4097, 65_536, 900_000]])
 def test_each_revision_finds_the_one_before_it(spark, revisions):
     rows = frame(spark, "id int, revision int, value int", [(1, n, n) for n in revisions] * 2)
     linked = with_previous_version(rows, "id", "revision")
