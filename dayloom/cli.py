@@ -148,7 +148,7 @@ def _stream(args: argparse.Namespace) -> None:
         if args.data is None:
             raise SystemExit(f"dayloom: {args.stream} needs --data")
         writer = partial(writer, specs=read_table(spark, args.data, "calendar_specs"))
-    catch_up(writer(read_stream(spark, args.inbox, table), args.folder), spark)
+    catch_up(writer(read_stream(spark, args.inbox, table), args.folder))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

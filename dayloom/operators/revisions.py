@@ -37,11 +37,8 @@ def newer_versions(incoming: DataFrame, stored: DataFrame, key: str, revision: s
 
     Adds `replaced`: the key's latest stored row as a struct, null for a new key.
     """
-    keys = incoming.select(key)
-    if fits_broadcast(keys) and not fits_broadcast(stored):
-        # A small batch then costs a scan of the stored table, and no shuffle of it.
-        stored = stored.join(F.broadcast(keys.distinct()), key, "left_semi")
-    previous = latest_versions(stored, [key], [revision]).selectExpr(key, "struct(*) AS replaced")
+    current = latest_versions(_narrowed_to(incoming, stored, key), [key], [revision])
+    previous = current.selectExpr(key, "struct(*) AS replaced")
     return (
         latest_versions(incoming, [key], [revision])
         .join(previous, key, "left")
@@ -49,6 +46,20 @@ def newer_versions(incoming: DataFrame, stored: DataFrame, key: str, revision: s
     )
 
 
+def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Each incoming row whose key is not in `stored`, once. Rows with one key must be copies."""
+    seen = _narrowed_to(incoming, stored.select(key), key)
+    return incoming.dropDuplicates([key]).join(seen, key, "left_anti")
+
+
+def _narrowed_to(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Let a small batch cost a scan of a large stored table, and no shuffle of it."""
+    keys = incoming.select(key)
+    if fits_broadcast(keys) and not fits_broadcast(stored):
+        return stored.join(F.broadcast(keys.distinct()), key, "left_semi")
+    return stored
+
+
 def with_previous_version(df: DataFrame, key: str, revision: str) -> DataFrame:
     """Drop copies and add `previous`: the row with the key's next lower revision, or null.
 

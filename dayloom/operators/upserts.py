@@ -64,7 +64,7 @@ def add_to_totals(
         F.sum(name).cast(kind).alias(name) for name, kind in amounts.dtypes if name not in groups
     ]
 
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*groups).agg(*sums)
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*groups).agg(*sums).where(F.col(count) != 0)
 
-    upsert(table, total(amounts), lambda rows: total(rows).where(F.col(count) != 0), progress)
+    upsert(table, amounts, add_up, progress)

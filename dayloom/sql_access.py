@@ -23,8 +23,8 @@ def register_sql(spark: SparkSession, dimension: DataFrame | None = None) -> Non
     days = build_calendar(spark) if dimension is None else dimension
     days.createOrReplaceTempView("date_dimension")
 
-    # Naming Easter in a subquery would make Spark join the function's rows back to the caller's.
-    easter = f"if(year BETWEEN 1 AND 9999, {easter_sunday_sql('year')}, NULL)"
+    # Spark inlines only a lone generator. A subquery, or the one that BETWEEN implies, defeats it.
+    easter = f"if(year >= 1 AND year <= 9999, {easter_sunday_sql('year')}, NULL)"
     holidays = [
         f"'{rule.holiday_name}', date_add({easter}, {rule.easter_offset})"
         for rule in EASTER_HOLIDAYS

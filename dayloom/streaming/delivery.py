@@ -8,21 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.operators.batches import in_arrival_order
-from dayloom.session import unless_configured
-from dayloom.sizing import tasks_for
 from dayloom.sources import StoredTable, job_folder, read_stream, read_table
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
-# State that grows with the data belongs on the executors' disks, with only changes checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that records its position in `folder`."""
@@ -38,10 +27,9 @@ def is_pending(table: StoredTable, batch_id: int) -> bool:
     return applied is None or applied < batch_id
 
 
-def catch_up(writer: DataStreamWriter, spark: SparkSession) -> None:
+def catch_up(writer: DataStreamWriter) -> None:
     """Start a stream, let it process everything that has arrived, and stop it."""
-    with unless_configured(spark, STATE_SETTINGS):
-        query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -58,11 +46,7 @@ def replay(
     """
     folder = job_folder(spark, f"{table}-stream")
     inbox = f"{folder}/inbox"
-    history = read_table(spark, data_dir, table)
-    # A stream cannot adapt its number of state partitions, but here its size is known in advance.
-    partitions = {"spark.sql.shuffle.partitions": str(tasks_for(history))}
-    for batch in in_arrival_order(history, arrived, batches):
+    for batch in in_arrival_order(read_table(spark, data_dir, table), arrived, batches):
         batch.write.mode("append").parquet(inbox)
-        with unless_configured(spark, partitions):
-            catch_up(job(read_stream(spark, inbox, table), folder), spark)
+        catch_up(job(read_stream(spark, inbox, table), folder))
     return folder

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dayloom.functions.money import HOURS
+from dayloom.functions.money import HOURS, total
 from dayloom.functions.periods import period_start
-from dayloom.operators.revisions import latest_versions, newer_versions
-from dayloom.operators.upserts import add_to_totals
 from dayloom.sources import StoredTable
-from dayloom.streaming.delivery import checkpointed, is_pending, replay
+from dayloom.streaming.delivery import checkpointed, replay
+from dayloom.streaming.totals import RunningTotals
 
 _PERIOD_KEY = ["employee_id", "pay_period_start"]
 
@@ -27,50 +26,20 @@ def period_hours_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/period_hours", partition_by="year")
 
 
-def period_hours_writer(
-    revisions: DataFrame, folder: str, compact_every: int = 50
-) -> DataStreamWriter:
-    """Keep the totals equal to those of each entry's highest revision so far.
-
-    Each batch appends to a journal the revisions that win, with the ones they replace. The totals
-    then gain the former and lose the latter, and one that is left without entries is deleted.
-    After every `compact_every` batches the journal is cut back to one row for each entry.
-    """
-    spark = revisions.sparkSession
-    journal = StoredTable(spark, f"{folder}/entry_journal", partition_by="batch")
-    totals = period_hours_table(spark, folder)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(journal, batch_id):
-            journal.append(_winners(batch, journal).withColumn("batch", F.lit(batch_id)), batch_id)
-        if is_pending(totals, batch_id):
-            postings = _postings(journal.read([batch_id]))
-            add_to_totals(totals, postings, _PERIOD_KEY, "entry_count", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            current = latest_versions(journal.read(), ["entry_id"], ["revision"])
-            journal.replace(current.withColumn("batch", F.lit(batch_id)), batch_id)
-
-    return checkpointed(revisions, folder).foreachBatch(apply_batch)
-
-
-def _winners(batch: DataFrame, journal: StoredTable) -> DataFrame:
-    """The batch's revisions that outrank the journal. One that does not count has no period."""
-    incoming = batch.select(
-        "entry_id",
-        "revision",
-        "employee_id",
-        F.when(~F.col("is_void"), period_start("work_date")).alias("pay_period_start"),
-        F.zeroifnull("hours_worked").cast(HOURS).alias("hours"),
+def period_hours_writer(revisions: DataFrame, folder: str) -> DataStreamWriter:
+    """Keep the totals equal to those of each entry's highest revision so far."""
+    table = period_hours_table(revisions.sparkSession, folder)
+    totals = RunningTotals(
+        table, _period_totals, _PERIOD_KEY, "entry_count", record_id="entry_id", revision="revision"
     )
-    known = journal.read().select(*incoming.columns) if journal.exists() else incoming.limit(0)
-    return newer_versions(incoming, known, "entry_id", "revision")
+    records = revisions.drop("pay_code", "submitted_at")
+    return checkpointed(records, folder).foreachBatch(totals.apply_batch)
 
 
-def _postings(winners: DataFrame) -> DataFrame:
-    postings = """
-        stack(2,
-            employee_id, pay_period_start, 1L, hours,
-            replaced.employee_id, replaced.pay_period_start, -1L, -replaced.hours
-        ) AS (employee_id, pay_period_start, entry_count, total_hours)"""
-    counted = winners.selectExpr(postings).where("pay_period_start IS NOT NULL")
-    return counted.withColumn("year", F.year("pay_period_start"))
+def _period_totals(entries: DataFrame) -> DataFrame:
+    return (
+        entries.where("NOT is_void AND work_date IS NOT NULL")
+        .withColumn("pay_period_start", period_start("work_date"))
+        .groupBy(F.year("pay_period_start").alias("year"), *_PERIOD_KEY)
+        .agg(F.count("*").alias("entry_count"), total("hours_worked", HOURS).alias("total_hours"))
+    )

@@ -10,11 +10,11 @@ from dayloom.functions.dates import week_start
 from dayloom.functions.money import total
 from dayloom.operators.holidays import with_holidays
 from dayloom.operators.joins import join_days
-from dayloom.operators.upserts import add_to_totals
 from dayloom.plans.calendars.coverage import stored_dimension
 from dayloom.policy import SUPPORTED_SPAN
 from dayloom.sources import StoredTable
-from dayloom.streaming.delivery import checkpointed, is_pending, replay
+from dayloom.streaming.delivery import checkpointed, replay
+from dayloom.streaming.totals import RunningTotals
 
 _DIMENSION_COLUMNS = [
     "date_key",
@@ -70,26 +70,14 @@ def weekly_visits_table(spark: SparkSession, folder: str) -> StoredTable:
 def weekly_visits_writer(visits: DataFrame, folder: str) -> DataStreamWriter:
     """Add each visit, once, to the totals of the week in which it happened.
 
-    A copy can come at any time, so the state keeps every `visit_id`; run it with `STATE_SETTINGS`.
     There is no watermark: one visit dated in the future would make it drop all the others.
     """
     table = weekly_visits_table(visits.sparkSession, folder)
-
-    def add_batch(new_visits: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            add_to_totals(table, _weekly_totals(new_visits), _WEEK_KEY, "visit_count", batch_id)
-        else:
-            # Spark saves a batch's state only if the batch is read.
-            new_visits.write.format("noop").mode("append").save()
-
-    unique = (
-        visits.where("arrived_at IS NOT NULL")
-        .selectExpr(
-            "visit_id", "office_id", "fee", "date(arrived_at) AS dt", "date(loaded_at) AS loaded_on"
-        )
-        .dropDuplicates(["visit_id"])
+    totals = RunningTotals(table, _weekly_totals, _WEEK_KEY, "visit_count", record_id="visit_id")
+    records = visits.where("arrived_at IS NOT NULL").selectExpr(
+        "visit_id", "office_id", "fee", "date(arrived_at) AS dt", "date(loaded_at) AS loaded_on"
     )
-    return checkpointed(unique, folder).foreachBatch(add_batch)
+    return checkpointed(records, folder).foreachBatch(totals.apply_batch)
 
 
 def _weekly_totals(visits: DataFrame) -> DataFrame:

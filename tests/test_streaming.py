@@ -9,7 +9,7 @@ from dayloom import Span, read_table, with_calendar
 from dayloom.crosscheck import crosscheck_sql
 from dayloom.plans.calendars.corrections import rejected_edits_table
 from dayloom.sources import read_stream
-from dayloom.streaming import edits, timesheets, visits
+from dayloom.streaming import edits, timesheets, totals, visits
 from dayloom.streaming.delivery import catch_up, checkpointed
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_table, day, frame, run_sql
@@ -30,8 +30,8 @@ def stream_with_a_crash(spark, warehouse, crash_at_commit):
             if part == 1:
                 crash_at_commit(commit)
                 with pytest.raises(StreamingQueryException, match="simulated crash"):
-                    catch_up(job(read_stream(spark, inbox, table), warehouse), spark)
-            catch_up(job(read_stream(spark, inbox, table), warehouse), spark)
+                    catch_up(job(read_stream(spark, inbox, table), warehouse))
+            catch_up(job(read_stream(spark, inbox, table), warehouse))
 
     return run
 
@@ -41,14 +41,15 @@ def assert_matches(stored, name, data_dir):
     assert_same_table(stored.read().select(expected.schema.names), expected)
 
 
-def test_weekly_visits(spark, awkward_data, warehouse, stream_with_a_crash):
-    stream_with_a_crash("visits", visits.weekly_visits_writer, commit=1)
+@pytest.mark.parametrize("commit", [1, 2])
+def test_weekly_visits(spark, awkward_data, warehouse, stream_with_a_crash, commit):
+    stream_with_a_crash("visits", visits.weekly_visits_writer, commit)
     stored = visits.weekly_visits_table(spark, warehouse)
     assert_matches(stored, "stream_weekly_visits", awkward_data)
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged(spark, awkward_data, warehouse, monkeypatch):
-    add_to_totals, inbox = visits.add_to_totals, f"{warehouse}/inbox"
+    add_to_totals, inbox = totals.add_to_totals, f"{warehouse}/inbox"
 
     def add_and_crash(*args):
         add_to_totals(*args)
@@ -56,19 +57,19 @@ def test_a_batch_that_was_stored_but_not_acknowledged(spark, awkward_data, wareh
 
     def deliver_everything():
         read_table(spark, awkward_data, "visits").write.mode("append").parquet(inbox)
-        catch_up(visits.weekly_visits_writer(read_stream(spark, inbox, "visits"), warehouse), spark)
+        catch_up(visits.weekly_visits_writer(read_stream(spark, inbox, "visits"), warehouse))
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(visits, "add_to_totals", add_and_crash)
+        patch.setattr(totals, "add_to_totals", add_and_crash)
         deliver_everything()
     deliver_everything()
     stored = visits.weekly_visits_table(spark, warehouse)
     assert_matches(stored, "stream_weekly_visits", awkward_data)
 
 
-def test_period_hours(spark, awkward_data, warehouse, stream_with_a_crash):
-    job = partial(timesheets.period_hours_writer, compact_every=2)
-    stream_with_a_crash("timesheets", job, commit=2)
+def test_period_hours(spark, awkward_data, warehouse, stream_with_a_crash, monkeypatch):
+    monkeypatch.setattr(timesheets, "RunningTotals", partial(totals.RunningTotals, compact_every=2))
+    stream_with_a_crash("timesheets", timesheets.period_hours_writer, commit=2)
     stored = timesheets.period_hours_table(spark, warehouse)
     assert_matches(stored, "stream_pay_period_hours", awkward_data)
 
@@ -92,5 +93,5 @@ def test_calendar_columns_are_the_same_on_a_stream(spark, awkward_data, warehous
     table.repartition(2).write.parquet(inbox)
     arriving = read_stream(spark, inbox, "visits", files_per_batch=1)
     stream = with_calendar(arriving, "arrived_at", span)
-    catch_up(checkpointed(stream, warehouse).format("parquet").option("path", sink), spark)
+    catch_up(checkpointed(stream, warehouse).format("parquet").option("path", sink))
     assert_same_table(spark.read.parquet(sink), with_calendar(table, "arrived_at", span).toArrow())
