@@ -3,7 +3,8 @@
 Both are incremental. A table commits, together with its rows, the time before which it holds all
 loads, and the next run takes only visits with a later `loaded_at`. The copies of a visit share
 their `loaded_at`, so they fall to one run and no visit is taken twice. A run goes up to the latest
-load unless it is given `loaded_before`; pass that if earlier loads may still be on their way.
+load unless it is given `loaded_before`. Pass that if earlier loads may still be on their way, or if
+`loaded_at` can lie in the future, since visits that turn up behind a table's mark are not taken.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ _FORECAST_FROM = date(2024, 4, 1)
 _HALF_LIFE_DAYS = 270
 # Traffic rises over the last days of a month.
 _MONTH_END_DAYS = 3
+_OUTLIER_FACTOR = 4
 
 
 def seasonal_profile_fit(
@@ -87,7 +88,7 @@ def forecast_visits(
     office = Window.partitionBy("office_id").orderBy("dt")
     office = office.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     age = F.datediff(F.lit(forecast_from), "dt")
-    weight = F.when(is_training, F.pow(0.5, age / _HALF_LIFE_DAYS))
+    weight = F.when(F.col("is_example"), F.pow(0.5, age / _HALF_LIFE_DAYS))
     count, expected = F.col("visit_count"), F.col("network_visits")
     level = F.try_divide(F.sum(weight * count).over(office), F.sum(weight * expected).over(office))
     return (
@@ -104,21 +105,27 @@ def forecast_visits(
 
 
 def _network_shape(grid: DataFrame, span: Span, forecast_from: date) -> DataFrame:
-    """The `network_visits` to expect on each day `dt`, fitted to the days before the forecast."""
+    """The `network_visits` to expect on each day `dt`, and whether it `is_example` to learn from.
+
+    The examples are the days before the forecast, except those with several times the visits of a
+    busy day of their kind. Such a day is a bulk upload under one date, and will not come again.
+    """
     days = grid.groupBy("dt").agg(F.sum("visit_count").alias("visit_count"))
-    is_training = F.col("dt") < forecast_from
+    known = F.when(F.col("dt") < forecast_from, F.col("visit_count"))
+    busy_day = F.percentile(known, 0.9).over(Window.partitionBy("day_class"))
     season = F.expr(f"month(dt) * 2 + int(datediff(last_day(dt), dt) < {_MONTH_END_DAYS})")
     cells = (
         with_day_class(days, "dt", span=span)
+        .withColumn("is_example", known <= _OUTLIER_FACTOR * (busy_day + 1))
         .groupBy(season.alias("season"), "day_class")
         .agg(
-            F.count_if(is_training).alias("day_count"),
-            F.sum(F.when(is_training, F.col("visit_count")).otherwise(0)).alias("visit_count"),
-            F.collect_list("dt").alias("days"),
+            F.count_if("is_example").alias("day_count"),
+            F.expr("sum(if(is_example, visit_count, 0)) AS visit_count"),
+            F.collect_list(F.struct("dt", "is_example")).alias("days"),
         )
     )
     fitted = fit_two_factors(cells, [], ("season", "day_class"), "day_count", "visit_count", 1e-6)
-    return fitted.selectExpr("explode(days) AS dt", "fitted_rate AS network_visits")
+    return fitted.selectExpr("inline(days)", "fitted_rate AS network_visits")
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet tables that a job can change and then lose its process without harm.
+"""Parquet tables whose changes appear whole or not at all.
 
 Overwriting Parquet in place deletes the old files before the new ones are complete, and cannot
 read the table that it replaces. Here every change is an ordinary Spark write to a new folder,
@@ -100,10 +100,13 @@ class StoredTable:
         self._commit(base, rows, progress, audit)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which can be removed once no job is using the table."""
-        in_use = {folder.split("/")[0] for folder in self._latest().folders}
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
-        return [f"{self.path}/{name}" for name in writes if name not in in_use]
+        """Superseded and abandoned data, which can be removed once no job is using the table."""
+        in_use = set(self._latest().folders)
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        writes = {name for name in self._folder.names() if name.startswith("write=")}
+        partitions = {folder for write in writes_in_use for folder in self._partitions_in(write)}
+        unused = (writes - writes_in_use) | (partitions - in_use)
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _commit(self, base: _Commit, rows: DataFrame, progress: Any, audit: Audit | None) -> None:
         if base.schema is not None:
@@ -122,8 +125,9 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        if self.partition_by is None:
-            return [write]
+        return [write] if self.partition_by is None else self._partitions_in(write)
+
+    def _partitions_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _latest(self) -> _Commit:

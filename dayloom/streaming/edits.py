@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.operators.requests import valid_requests
 from dayloom.operators.upserts import cached, upsert
-from dayloom.plans.calendars.build import calendar_shard
+from dayloom.plans.calendars.build import DEFAULT_SHARDS, calendar_shard
 from dayloom.plans.calendars.corrections import (
     DAY_KEY,
     EDIT_ORDER,
@@ -35,8 +35,13 @@ def edits_in_force_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/edits_in_force", partition_by="shard")
 
 
-def edits_in_force_writer(edits: DataFrame, folder: str, specs: DataFrame) -> DataStreamWriter:
-    """Upsert edits that fit a day of a requested calendar, and quarantine the others once each."""
+def edits_in_force_writer(
+    edits: DataFrame, folder: str, specs: DataFrame, shards: int = DEFAULT_SHARDS
+) -> DataStreamWriter:
+    """Upsert edits that fit a day of a requested calendar, and quarantine the others once each.
+
+    A batch rewrites the shards of the calendars that it edits. Keep `shards` the same for a folder.
+    """
     spark = edits.sparkSession
     calendars = valid_requests(specs).select("calendar_id", "start_date", "end_date")
     in_force, quarantine = edits_in_force_table(spark, folder), rejected_edits_table(spark, folder)
@@ -47,7 +52,9 @@ def edits_in_force_writer(edits: DataFrame, folder: str, specs: DataFrame) -> Da
                 quarantine.append(screened.where("reason IS NOT NULL"), batch_id)
             if is_pending(in_force, batch_id):
                 accepted = screened.where("reason IS NULL").select(
-                    *batch.columns, F.expr("1L AS edit_count"), calendar_shard().alias("shard")
+                    *batch.columns,
+                    F.expr("1L AS edit_count"),
+                    calendar_shard(shards).alias("shard"),
                 )
                 upsert(in_force, accepted, _last_edit_of_each_day, batch_id)
 

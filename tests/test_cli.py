@@ -22,6 +22,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_names_every_job(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_a_result_is_written_and_never_over_an_existing_one(spark, sample_data, tmp_path):
     command = ["run", "fiscal_quarter_revenue", "--data", sample_data]
     command += ["--output", f"{tmp_path}/out"]

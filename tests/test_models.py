@@ -9,10 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dayloom import Span
 from dayloom.jobs import JOBS
 from dayloom.operators.factors import fit_two_factors
+from dayloom.plans.models.demand import forecast_visits
 from dayloom.plans.models.quality import quality_table
-from tests.support import day, frame, query, rows_of, write_tables
+from tests.support import day, days_from, frame, query, rows_of, write_tables
 
 MODELS = [name for name, job in JOBS.items() if job.__module__.startswith("dayloom.plans.models")]
 
@@ -99,6 +101,16 @@ def test_the_forecast_beats_its_baselines_and_ignores_the_future(spark, sample_d
     assert blind.forecast_visits.equals(rows.forecast_visits)
 
 
+def test_a_bulk_upload_under_one_date_does_not_bend_the_forecast(spark):
+    span, forecast_from = Span(day("2021-01-01"), day("2023-12-31")), day("2023-01-01")
+    usual = {dt: 10 if dt.isoweekday() <= 5 else 2 for dt in days_from(span.first, span.last)}
+    counts = [(1, dt, count) for dt, count in (usual | {day("2022-06-15"): 4000}).items()]
+    daily = frame(spark, "office_id int, dt date, visit_count bigint", counts)
+    forecast = forecast_visits(daily, daily.select("office_id").distinct(), span, forecast_from)
+    june = dict(rows_of(forecast.where("month(dt) = 6 AND day(dt) < 28"), "dt", "forecast_visits"))
+    assert june == pytest.approx({dt: usual[dt] for dt in june}, rel=0.05)
+
+
 def test_the_forecast_covers_every_office_on_odd_rows(spark, awkward_data):
     rows = JOBS["daily_visit_forecast"](spark, awkward_data).toPandas()
     assert len(rows) == 11 * 365

@@ -55,6 +55,8 @@ def test_only_the_named_partitions_are_replaced(table, rows):
     assert rows_of(table.read()) == [(None, 4), (JANUARY, 1)]
     assert table.read([JANUARY]).inputFiles() == january_files
     assert (before.count(), table.progress()) == (3, "first")
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert unused == ["month=2024-02-01", "month=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_write_that_was_not_committed_is_never_read(table, rows, crash_at_commit):
