@@ -78,7 +78,7 @@ def week_label(start: Column | str, end: Column | str) -> Column:
 def pay_period_label(start: Column | str, end: Column | str) -> Column:
     """'Dec 26 - Jan 22 2005', with the end's year. Days are two wide: 'Aug  7 - Sep  3 2005'."""
     day_texts = [f" {number:2}" for number in range(1, 32)]
-    return F.concat(_range_text(start, end, day_texts), F.lit(" "), _digits(F.year(end), 4))
+    return F.concat(_range_text(start, end, day_texts), F.lit(" "), F.year(end).cast("string"))
 
 
 def _range_text(start: Column | str, end: Column | str, day_texts: list[str]) -> Column:

@@ -37,6 +37,17 @@ def test_job_matches_its_sql_when_lookups_are_too_large_to_broadcast(spark, awkw
         check(spark, name, awkward_data)
 
 
+@pytest.mark.parametrize("name", ["top_n_numbered", "constraint_report", "fiscal_rollup"])
+def test_job_matches_its_sql_however_the_input_is_split(spark, samples, name):
+    split_finely = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "13",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with settings(spark, split_finely):
+        check(spark, name, str(samples / "sf0.1"))
+
+
 @pytest.mark.parametrize(
     ("scale", "orders", "revenue"),
     [
