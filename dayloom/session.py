@@ -11,13 +11,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Dates and keys compress so well that a megabyte of shuffle is too much work for one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Most jobs share the generated code for holidays and business days.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of each expression is most of the time taken to plan a job.
+    # Recording an expression's Python call site takes milliseconds, and a job has hundreds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
