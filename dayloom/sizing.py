@@ -22,13 +22,13 @@ def task_count(spark: SparkSession) -> int:
 def tasks_for(df: DataFrame, fan_out: int = 1) -> int:
     """The tasks that the table calls for: at least one for each core, and at most `task_count`."""
     spark = df.sparkSession
-    wanted = _estimated_bytes(df) * fan_out // _ESTIMATED_BYTES_PER_TASK
+    wanted = estimated_bytes(df) * fan_out // _ESTIMATED_BYTES_PER_TASK
     return max(spark.sparkContext.defaultParallelism, min(wanted, task_count(spark)))
 
 
 def fits_broadcast(df: DataFrame, fan_out: int = 1) -> bool:
     """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    return _estimated_bytes(df) * fan_out <= _broadcast_threshold(df)
+    return estimated_bytes(df) * fan_out <= _broadcast_threshold(df)
 
 
 def measures_within_broadcast(df: DataFrame) -> bool:
@@ -43,7 +43,8 @@ def measures_within_broadcast(df: DataFrame) -> bool:
     return measured <= _broadcast_threshold(df) * _COMPRESSION
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the table's size. Runs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
