@@ -16,10 +16,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.decontamination import contamination_report
 from dayloom.llm.html_extraction import extract_main_text
+from dayloom.llm.jaccard import jaccard_components
+from dayloom.llm.lines import dedup_lines
 from dayloom.llm.neighbours import nearest_neighbours
 from dayloom.llm.packing import cut_pieces, place_pieces
 from dayloom.llm.quality import fit_quality, score_quality
+from dayloom.llm.substrings import remove_repeats
 from dayloom.llm.tables import read_corpus_table
 from dayloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from dayloom.llm.urls import UrlRule
@@ -38,6 +42,39 @@ _TOKENIZER = "word_bpe_49k.json"
 _END_OF_DOCUMENT = 1
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, as written or edited, and of which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its words in 50-word windows of earlier ones, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.regexp_extract_all(F.nvl("text", F.lit("")), F.lit(r"\S+"), 0)
+    return (
+        remove_repeats(docs, window=50)
+        .withColumn("kept", kept)
+        .selectExpr(
+            "doc_id",
+            "size(kept) + words_removed AS n_words",
+            "words_removed AS n_removed",
+            "sha2(array_join(kept, ' '), 256) AS kept_sha256",
+        )
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that copy or nearly copy earlier ones."""
+    return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that share 90% of their 3-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_components(docs, threshold=0.9, shingle_words=3)
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is likely enough to be well written to keep.
 
