@@ -31,8 +31,6 @@ WORD_CLASSES = {
     "stop": ". ! ? ; but however",
 }
 OTHER, BREAK = "other", "break"
-# A clause without a word of one of these classes cannot match.
-TRIGGERS = frozenset({"insult", "slight", "harm"})
 
 _ENDS = ("stop", BREAK)
 _CLAUSE_WEIGHT = -4.0

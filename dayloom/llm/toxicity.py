@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,20 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.llm.abuse_grammar import (
-    BREAK,
-    OTHER,
-    TRIGGERS,
-    WORD_CLASSES,
-    compile_grammar,
-    matched_clauses,
-)
-from dayloom.llm.arrays import owners, sigmoid, slices_by_size
+from dayloom.llm.abuse_grammar import BREAK, OTHER, WORD_CLASSES, compile_grammar, matched_clauses
+from dayloom.llm.arrays import sigmoid, slices_by_size
 from dayloom.llm.tables import labelled_sample, spread, texts_of
 from dayloom.operators.upserts import cached
 
-_WORD = r"\w+(?:'\w+)?"
-_TOKEN = re.compile(rf'{_WORD}|[.!?;\n"“”„«»]')
+_WORD = re.compile(r"\w+(?:'\w+)?")
+_TOKEN = re.compile(rf'{_WORD.pattern}|[.!?;\n"“”„«»]')
 # A learned term is a word, or a stem such as "idiot*" that stands for all words that start so.
 _STEM_LENGTHS = (6, 5, 4)
 # Of the documents that hold a term, the share that must be toxic for it to get each class.
@@ -38,6 +34,7 @@ _MIN_PRECISION = {"insult": 0.8, "slight": 0.5}
 # The chance that a document without a matched clause is toxic, before calibration.
 _BASE_RATE = 0.01
 _MAX_LOG_ODDS = 12.0
+_MAX_CONTEXTS = 5
 
 
 class ToxicityModel(NamedTuple):
@@ -58,17 +55,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1) of at most `max_examples` documents.
 
-    Spark counts the words and stems of those documents. From the `max_terms` most telling, terms
-    are chosen one by one while they explain enough toxic documents that no earlier term does:
-    `min_evidence`, as a gain in log-likelihood. So the ordinary words of a much copied toxic
-    document are not taken for insults. Null labels are ignored; with none, the grammar is as given.
+    Spark counts the words and stems of those documents. Of the `max_terms` most telling, a term
+    joins the insults if it has `min_evidence`, as a gain in log-likelihood, and finds toxic examples
+    that no stronger term does. Null labels are ignored. Without both kinds of label, the grammar
+    stays as it is given.
     """
     with cached(labelled_sample(docs, labels, "toxic", max_examples)) as examples:
         total, toxic = examples.selectExpr("count(*)", "count_if(label > 0)").first()
         if not 0 < toxic < total:
             return ToxicityModel()
-        holders = _telling_terms(examples, toxic / total, max_terms)
-        model = ToxicityModel(_cover(holders, total, toxic, min_evidence))
+        uses = _uses(examples, _telling_terms(examples, toxic / total, max_terms))
+        model = ToxicityModel(_choose(uses, toxic / total, min_evidence))
         levels = (
             _with_matches(examples.select(F.col("label").alias("row"), "text"), model)
             .groupBy(F.round("log_odds", 1))
@@ -112,12 +109,11 @@ def _with_matches(
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = _WordClasses(model.terms)
         for batch in slices_by_size(batches):
-            found = []
-            for text in batch["text"].to_pylist():
-                tokens = _TOKEN.findall(f"{text or ''}\n".lower().replace("’", "'"))
-                symbols = list(map(classes.__getitem__, tokens))
-                is_plain = TRIGGERS.isdisjoint(symbols)
-                found.append([] if is_plain else list(matched_clauses(table, symbols)))
+            texts = _lowered(batch["text"])
+            found = [[] for _ in range(len(texts))]
+            for row in classes.rows_that_may_match(texts):
+                symbols = map(classes.__getitem__, _TOKEN.findall(texts[row].as_py() + "\n"))
+                found[row] = list(matched_clauses(table, symbols))
             patterns = [max(clauses, key=lambda c: c[1])[0] if clauses else None for clauses in found]
             yield pa.record_batch(
                 {
@@ -159,53 +155,107 @@ class _WordClasses(dict):
         self[token] = name = name or OTHER
         return name
 
+    def rows_that_may_match(self, texts: pa.Array) -> np.ndarray:
+        """A clause needs an insult, or both intent and harm, and most texts have neither."""
+
+        def mention(*names: str) -> np.ndarray:
+            options = "|".join(
+                re.escape(term[:-1]) if term.endswith("*") else f"{re.escape(term)}([^a-z]|$)"
+                for term, name in self._terms.items()
+                if name in names
+            )
+            return np.array(pc.match_substring_regex(texts, f"(^|[^a-z])({options})"))
+
+        return np.flatnonzero(mention("insult", "slight") | (mention("intent") & mention("harm")))
+
+
+def _lowered(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring(pc.utf8_lower(texts.fill_null("")), "’", "'")
+
+
+def _terms_of(word: str) -> list[str]:
+    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if len(word) >= length)]
 
-def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> pa.Table:
-    """Each example's `label` and which `terms` it holds, of those most tied to toxic examples."""
-    text = F.translate(F.lower("text"), "’", "'")
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?U){_WORD}"), 0))
-    stems = ", ".join(f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in _STEM_LENGTHS)
-    terms = f"array_distinct(flatten(transform(words, word -> array(word, {stems}))))"
-    held = examples.withColumn("words", words).selectExpr("doc_id", "label", f"{terms} AS terms")
-    with cached(held):
-        holdings = held.select("doc_id", "label", F.explode("terms").alias("term")).dropna()
-        toxic, total = F.count_if(F.col("label") > 0), F.count("*")
-        telling = (
-            holdings.groupBy("term")
-            .agg(toxic.alias("toxic"), total.alias("total"))
-            .where(f"toxic > 1 AND toxic >= total * {min(_MIN_PRECISION.values())}")
-            .orderBy(F.desc(F.expr(f"(toxic - total * {base_rate}D) / sqrt(total)")), "term")
-            .limit(max_terms)
-        )
-        return (
-            holdings.join(F.broadcast(telling), "term", "left_semi")
-            .groupBy("doc_id", "label")
-            .agg(F.collect_list("term").alias("terms"))
-            .toArrow()
-        )
 
+def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> set[str]:
+    """The words and stems that are most tied to toxic examples."""
 
-def _cover(holders: pa.Table, total: int, toxic: int, min_evidence: float) -> dict[str, str]:
-    """Choose terms greedily, each on the examples that hold none of the terms before it."""
-    held = pc.list_flatten(holders["terms"])
-    # Among equals, the narrowest term wins.
-    terms = sorted(set(held.to_pylist()), key=lambda term: (term.endswith("*"), -len(term), term))
-    term = pc.index_in(held, pa.array(terms, held.type)).to_numpy()
-    example = owners(pc.list_value_length(holders["terms"]).to_numpy())
-    is_toxic = holders["label"].to_numpy() > 0
-    chosen = {}
-    while len(term) and 0 < toxic < total:
-        seen, hits = np.bincount(term), np.bincount(term, is_toxic[example])
-        precision, base = (hits + 0.1) / (seen + 0.5), toxic / total
-        gain = hits * np.log(precision / base) + (seen - hits) * np.log((1 - precision) / (1 - base))
-        gain[precision < max(base, min(_MIN_PRECISION.values()))] = -np.inf
-        best = int(np.argmax(gain))
-        if gain[best] < min_evidence:
-            break
-        chosen[terms[best]] = next(k for k, v in _MIN_PRECISION.items() if precision[best] >= v)
-        total, toxic = total - seen[best], toxic - hits[best]
-        unexplained = ~np.isin(example, example[term == best])
-        term, example = term[unexplained], example[unexplained]
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_by_size(batches, max_bytes=2**23):
+            total, toxic = Counter(), Counter()
+            labels = batch["label"].to_pylist()
+            for label, text in zip(labels, _lowered(batch["text"]).to_pylist(), strict=True):
+                words = set(_WORD.findall(text))
+                total.update(words)
+                toxic.update(words if label > 0 else ())
+            if total:
+                columns = list(total), list(total.values()), [toxic.get(word, 0) for word in total]
+                yield pa.record_batch(list(columns), ["word", "total", "toxic"])
+
+    stems = ", ".join(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')" for n in _STEM_LENGTHS)
+    telling = (
+        examples.mapInArrow(count, "word string, total long, toxic long")
+        .withColumn("term", F.expr(f"explode(array(word, {stems}))"))
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        .where(f"term IS NOT NULL AND toxic > 1 AND toxic >= total * {_MIN_PRECISION['slight']}")
+        .orderBy(F.desc(F.expr(f"(toxic - total * {base_rate}D) / sqrt(total)")), "term")
+    )
+    return {row.term for row in telling.take(max_terms)}
+
+
+def _uses(examples: DataFrame, terms: set[str]) -> pa.Table:
+    """For each `term`, the `toxic` and `clean` examples that hold it, and its contexts in them.
+
+    A context is the word with the one before it. Copies of a text add no new context, and one
+    example adds only a few, so that neither can make a case for a term alone.
+    """
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms_in = lru_cache(2**18)(lambda word: tuple(terms.intersection(_terms_of(word))))
+        for batch in slices_by_size(batches):
+            rows = []
+            for row, text in enumerate(_lowered(batch["text"]).to_pylist()):
+                contexts = defaultdict(set)
+                for before, word in pairwise(["", *_WORD.findall(text)]):
+                    for term in terms_in(word) if word != before else ():
+                        contexts[term].add(f"{before} {word}")
+                rows += [(row, t, c) for t in contexts for c in sorted(contexts[t])[:_MAX_CONTEXTS]]
+            if rows:
+                at, *found = zip(*rows, strict=True)
+                known = batch.select(["doc_id", "label"]).take(pa.array(at)).columns
+                yield pa.record_batch([*known, *found], ["doc_id", "label", "term", "context"])
+
+    summary = [
+        "collect_set(doc_id) FILTER (WHERE label > 0) AS toxic",
+        "collect_set(doc_id) FILTER (WHERE label <= 0) AS clean",
+        "size(collect_set(context) FILTER (WHERE label > 0)) AS toxic_contexts",
+        "size(collect_set(context) FILTER (WHERE label <= 0)) AS clean_contexts",
+    ]
+    found = examples.mapInArrow(find, "doc_id long, label int, term string, context string")
+    return found.groupBy("term").agg(*map(F.expr, summary)).toArrow()
+
+
+def _choose(uses: pa.Table, base_rate: float, min_evidence: float) -> dict[str, str]:
+    """Go through the terms by falling evidence, and class each by the examples new to it."""
+    hits, misses = uses["toxic_contexts"].to_numpy(), uses["clean_contexts"].to_numpy()
+    rate = (hits + base_rate) / (hits + misses + 1)
+    evidence = hits * np.log(rate / base_rate) + misses * np.log((1 - rate) / (1 - base_rate))
+    terms = uses["term"].to_pylist()
+
+    def narrowest_of_the_strongest(row: int) -> tuple:
+        return -evidence[row], terms[row].endswith("*"), -len(terms[row]), terms[row]
+
+    chosen, explained = {}, set()
+    supported = np.flatnonzero((evidence >= min_evidence) & (rate > base_rate))
+    for row in sorted(supported, key=narrowest_of_the_strongest):
+        toxic, clean = (set(uses[name][row].as_py()) for name in ("toxic", "clean"))
+        gained = len(toxic - explained)
+        for name, precision in _MIN_PRECISION.items():
+            if gained and gained >= precision * (gained + len(clean)):
+                chosen[terms[row]] = name
+                explained |= toxic
+                break
     return chosen
 
 
