@@ -12,12 +12,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dayloom.llm.abuse_grammar import BREAK, OTHER, WORD_CLASSES, compile_grammar, matched_clauses
@@ -25,24 +26,29 @@ from dayloom.llm.arrays import sigmoid, slices_by_size
 from dayloom.llm.tables import labelled_sample, spread, texts_of
 from dayloom.operators.upserts import cached
 
+_GIVEN_CLASSES = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
 _WORD = re.compile(r"\w+(?:'\w+)?")
 _TOKEN = re.compile(rf'{_WORD.pattern}|[.!?;\n"“”„«»]')
-# A learned term is a word, or a stem such as "idiot*" that stands for all words that start so.
+# A learned term is a word, or a stem such as "idiot*". That stands for all words that start so,
+# except those seen in clean documents.
 _STEM_LENGTHS = (6, 5, 4)
 # Of the documents that hold a term, the share that must be toxic for it to get each class.
 _MIN_PRECISION = {"insult": 0.8, "slight": 0.5}
+_GIVEN_INSULTS = {word for word, name in _GIVEN_CLASSES.items() if name in _MIN_PRECISION}
 # The chance that a document without a matched clause is toxic, before calibration.
 _BASE_RATE = 0.01
 _MAX_LOG_ODDS = 12.0
-_MAX_CONTEXTS = 5
+_MAX_CONTEXTS = 3
 
 
 class ToxicityModel(NamedTuple):
-    """Learned terms with their word classes, and the line that calibrates a document's log-odds."""
+    """Learned terms with their word classes, and the weights that calibrate a document's log-odds.
+
+    The weights are of a constant, the grammar's log-odds, and how much text dilutes the matches.
+    """
 
     terms: Mapping[str, str] = {}
-    intercept: float = 0.0
-    slope: float = 1.0
+    calibration: tuple[float, ...] = (0.0, 1.0, 0.0)
 
 
 def fit_toxicity(
@@ -56,23 +62,23 @@ def fit_toxicity(
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1) of at most `max_examples` documents.
 
     Spark counts the words and stems of those documents. Of the `max_terms` most telling, a term
-    joins the insults if it has `min_evidence`, as a gain in log-likelihood, and finds toxic examples
-    that no stronger term does. Null labels are ignored. Without both kinds of label, the grammar
-    stays as it is given.
+    joins the insults if it has `min_evidence`, as a gain in log-likelihood, and finds toxic
+    examples that no stronger term does. A given insult that proves harmless leaves them. Null
+    labels are ignored. Without both kinds of label, the grammar stays as it is given.
     """
     with cached(labelled_sample(docs, labels, "toxic", max_examples)) as examples:
         total, toxic = examples.selectExpr("count(*)", "count_if(label > 0)").first()
         if not 0 < toxic < total:
             return ToxicityModel()
-        uses = _uses(examples, _telling_terms(examples, toxic / total, max_terms))
-        model = ToxicityModel(_choose(uses, toxic / total, min_evidence))
+        terms = _telling_terms(examples, toxic / total, max_terms) | _GIVEN_INSULTS
+        model = ToxicityModel(_choose(_uses(examples, terms), terms, toxic / total, min_evidence))
         levels = (
             _with_matches(examples.select(F.col("label").alias("row"), "text"), model)
-            .groupBy(F.round("log_odds", 1))
+            .groupBy(F.round("log_odds", 1), F.round("dilution", 1))
             .agg(F.count("*"), F.count_if(F.col("row") > 0))
             .collect()
         )
-    return ToxicityModel(model.terms, *_calibrate(*np.array(sorted(levels)).T))
+    return ToxicityModel(model.terms, _calibrate(*np.array(sorted(levels)).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
@@ -114,20 +120,22 @@ def _with_matches(
             for row in classes.rows_that_may_match(texts):
                 symbols = map(classes.__getitem__, _TOKEN.findall(texts[row].as_py() + "\n"))
                 found[row] = list(matched_clauses(table, symbols))
-            patterns = [max(clauses, key=lambda c: c[1])[0] if clauses else None for clauses in found]
+            patterns = [max(each, key=itemgetter(1))[0] if each else None for each in found]
+            dilution = np.log1p(np.array(pc.utf8_length(texts)) / 1000) * list(map(bool, found))
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in carried},
                     "log_odds": pa.array(map(_log_odds_of_any, found), pa.float64()),
+                    "dilution": dilution,
                     "matched_clauses": pa.array(map(len, found), pa.int64()),
                     "pattern": pa.array(patterns, pa.string()),
                 }
             )
 
-    schema = rows.selectExpr(
-        *carried, "0D AS log_odds", "0L AS matched_clauses", "string(NULL) AS pattern"
-    ).schema
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("log_odds")))
+    findings = "0D log_odds", "0D dilution", "0L matched_clauses", "string(NULL) pattern"
+    schema = rows.selectExpr(*carried, *findings).schema
+    calibrated = "{}D + {}D * log_odds + {}D * dilution".format(*model.calibration)
+    score = F.expr(f"1 / (1 + exp(-({calibrated})))")
     return rows.mapInArrow(match, schema).withColumn("score", score)
 
 
@@ -142,8 +150,7 @@ class _WordClasses(dict):
     """The class of each token, remembering those seen lately."""
 
     def __init__(self, learned: Mapping[str, str]) -> None:
-        given = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
-        self._terms = {**given, **learned, "\n": BREAK}
+        self._terms = {**_GIVEN_CLASSES, **learned, "\n": BREAK}
         self._stems = {term[:-1]: name for term, name in learned.items() if term.endswith("*")}
 
     def __missing__(self, token: str) -> str:
@@ -192,83 +199,107 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> set
                 columns = list(total), list(total.values()), [toxic.get(word, 0) for word in total]
                 yield pa.record_batch(list(columns), ["word", "total", "toxic"])
 
-    stems = ", ".join(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')" for n in _STEM_LENGTHS)
+    stems = ", ".join(f"if(len(word) < {n}, NULL, left(word, {n}) || '*')" for n in _STEM_LENGTHS)
     telling = (
         examples.mapInArrow(count, "word string, total long, toxic long")
+        .groupBy("word")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(total - toxic) AS clean"))
         .withColumn("term", F.expr(f"explode(array(word, {stems}))"))
+        .where("term = word OR clean <= 1")
+        .withColumn("toxic", F.expr("if(term = word OR clean = 0, toxic, 0)"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        .agg(F.sum("toxic").alias("toxic"), F.expr("sum(toxic + clean) AS total"))
         .where(f"term IS NOT NULL AND toxic > 1 AND toxic >= total * {_MIN_PRECISION['slight']}")
         .orderBy(F.desc(F.expr(f"(toxic - total * {base_rate}D) / sqrt(total)")), "term")
     )
     return {row.term for row in telling.take(max_terms)}
 
 
-def _uses(examples: DataFrame, terms: set[str]) -> pa.Table:
-    """For each `term`, the `toxic` and `clean` examples that hold it, and its contexts in them.
+def _uses(examples: DataFrame, terms: set[str]) -> list[Row]:
+    """For each `word` under the terms, the `toxic` and `clean` examples and contexts that hold it.
 
-    A context is the word with the one before it. Copies of a text add no new context, and one
-    example adds only a few, so that neither can make a case for a term alone.
+    A context is the word before it. Copies of a text add no new context, and one example adds only
+    a few, so that neither can make a case for a word alone.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms_in = lru_cache(2**18)(lambda word: tuple(terms.intersection(_terms_of(word))))
+        is_wanted = lru_cache(2**18)(lambda word: not terms.isdisjoint(_terms_of(word)))
         for batch in slices_by_size(batches):
             rows = []
             for row, text in enumerate(_lowered(batch["text"]).to_pylist()):
                 contexts = defaultdict(set)
                 for before, word in pairwise(["", *_WORD.findall(text)]):
-                    for term in terms_in(word) if word != before else ():
-                        contexts[term].add(f"{before} {word}")
-                rows += [(row, t, c) for t in contexts for c in sorted(contexts[t])[:_MAX_CONTEXTS]]
+                    if is_wanted(word) and word != before:
+                        contexts[word].add(before)
+                rows += [(row, w, c) for w in contexts for c in sorted(contexts[w])[:_MAX_CONTEXTS]]
             if rows:
                 at, *found = zip(*rows, strict=True)
                 known = batch.select(["doc_id", "label"]).take(pa.array(at)).columns
-                yield pa.record_batch([*known, *found], ["doc_id", "label", "term", "context"])
+                yield pa.record_batch([*known, *found], ["doc_id", "label", "word", "context"])
 
     summary = [
         "collect_set(doc_id) FILTER (WHERE label > 0) AS toxic",
-        "collect_set(doc_id) FILTER (WHERE label <= 0) AS clean",
+        "size(collect_set(doc_id) FILTER (WHERE label <= 0)) AS clean",
         "size(collect_set(context) FILTER (WHERE label > 0)) AS toxic_contexts",
         "size(collect_set(context) FILTER (WHERE label <= 0)) AS clean_contexts",
     ]
-    found = examples.mapInArrow(find, "doc_id long, label int, term string, context string")
-    return found.groupBy("term").agg(*map(F.expr, summary)).toArrow()
-
-
-def _choose(uses: pa.Table, base_rate: float, min_evidence: float) -> dict[str, str]:
-    """Go through the terms by falling evidence, and class each by the examples new to it."""
-    hits, misses = uses["toxic_contexts"].to_numpy(), uses["clean_contexts"].to_numpy()
-    rate = (hits + base_rate) / (hits + misses + 1)
-    evidence = hits * np.log(rate / base_rate) + misses * np.log((1 - rate) / (1 - base_rate))
-    terms = uses["term"].to_pylist()
-
-    def narrowest_of_the_strongest(row: int) -> tuple:
-        return -evidence[row], terms[row].endswith("*"), -len(terms[row]), terms[row]
-
-    chosen, explained = {}, set()
-    supported = np.flatnonzero((evidence >= min_evidence) & (rate > base_rate))
-    for row in sorted(supported, key=narrowest_of_the_strongest):
-        toxic, clean = (set(uses[name][row].as_py()) for name in ("toxic", "clean"))
-        gained = len(toxic - explained)
-        for name, precision in _MIN_PRECISION.items():
-            if gained and gained >= precision * (gained + len(clean)):
-                chosen[terms[row]] = name
-                explained |= toxic
-                break
-    return chosen
-
-
-def _calibrate(log_odds: np.ndarray, total: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the labels on the log-odds, drawn towards leaving them as they are."""
-    design = np.stack([np.ones_like(log_odds), log_odds])
-    unchanged, line = np.array([0.0, 1.0]), np.zeros(2)
+    found = examples.mapInArrow(find, "doc_id long, label int, word string, context string")
+    return found.groupBy("word").agg(*map(F.expr, summary)).collect()
+
+
+def _choose(
+    uses: list[Row], terms: set[str], base_rate: float, min_evidence: float
+) -> dict[str, str]:
+    """Go through the terms by falling evidence, and class each by the examples new to it.
+
+    A stem is judged as if each example had been left out in turn: it finds the words that no clean
+    example has, and errs on those that exactly one has.
+    """
+    hits, misses, errors = Counter(), Counter(), Counter()
+    finds, exceptions = defaultdict(set), defaultdict(list)
+    for use in uses:
+        for term in terms.intersection(_terms_of(use.word)):
+            if term == use.word or not use.clean:
+                hits[term] += use.toxic_contexts
+                finds[term].update(use.toxic)
+            else:
+                exceptions[term].append(use.word)
+            if term == use.word or use.clean == 1:
+                misses[term] += use.clean_contexts
+                errors[term] += use.clean
+
+    def evidence(term: str) -> float:
+        rate = max((hits[term] + base_rate) / (hits[term] + misses[term] + 1), base_rate)
+        gained, lost = math.log(rate / base_rate), math.log((1 - base_rate) / (1 - rate))
+        return hits[term] * gained - misses[term] * lost
+
+    chosen, excepted, explained = {}, set(), set()
+    for term in sorted(hits, key=lambda term: (-evidence(term), "*" in term, -len(term), term)):
+        new = len(finds[term] - explained)
+        precision = new / max(new + errors[term], 1)
+        classes = [name for name, least in _MIN_PRECISION.items() if precision > least]
+        if classes and evidence(term) >= min_evidence:
+            chosen[term] = classes[0]
+            excepted.update(exceptions[term])
+            explained |= finds[term]
+    harmless = _GIVEN_INSULTS.intersection(
+        word for word in errors if errors[word] >= 3 and evidence(word) < 2
+    )
+    return dict.fromkeys(excepted - _GIVEN_CLASSES.keys() | harmless, OTHER) | chosen
+
+
+def _calibrate(
+    log_odds: np.ndarray, dilution: np.ndarray, total: np.ndarray, toxic: np.ndarray
+) -> tuple[float, ...]:
+    """Logistic regression of the labels, drawn towards leaving the log-odds as they are."""
+    design = np.stack([np.ones_like(log_odds), log_odds, dilution])
+    unchanged, line = np.array(ToxicityModel().calibration), np.zeros(3)
     while True:
         predicted = sigmoid(line @ design)
         slope = design @ (total * predicted - toxic) + line - unchanged
-        curvature = (design * total * predicted * (1 - predicted)) @ design.T + np.eye(2)
+        curvature = (design * total * predicted * (1 - predicted)) @ design.T + np.eye(3)
         step = np.linalg.solve(curvature, slope)
         # A Newton step that moves no log-odds by more than 1 always lowers the loss.
         line -= step / max(1.0, np.abs(step @ design).max())
         if not np.abs(step).max() > 1e-6:
-            return float(line[0]), max(float(line[1]), 0.0)
+            return tuple(line.tolist())
