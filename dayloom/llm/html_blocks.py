@@ -13,6 +13,8 @@ _BLOCKS = frozenset(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 _CONTAINERS = frozenset("article center div form main section td".split())
+_MENUS = frozenset("div ol section table td ul".split())
+_LANDMARKS = frozenset("article h1 main".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset(
@@ -40,9 +42,10 @@ _COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply res
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 
 _LANDMARK_BONUS = {"article": 3.0, "main": 2.0}
-_NAME_BONUS = _TITLE_BONUS = 1.5
+_NAME_BONUS = 1.4
+_TITLE_BONUS = 3.0
 # Text counts for this share with each further container that stands between.
-_DECAY = 0.7
+_DECAY = 0.5
 # A path names this many containers at most, counted from the innermost.
 _PATH_STEPS = 12
 
@@ -64,7 +67,7 @@ class _Element:
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None, first: int) -> None:
         self.tag, self.parent, self.first, self.end = tag, parent, first, None
-        self.step, self.names, self.is_hidden = tag, frozenset(), False
+        self.step, self.names, self.is_hidden, self.path = tag, frozenset(), False, ""
         if attributes:
             values = {name.lower(): "".join(v) for name, *v in _ATTRIBUTE.findall(attributes)}
             # A class such as "category-social" or "has-sidebar" does not say what its element is.
@@ -77,22 +80,50 @@ class _Element:
             own_id = "" if tag in _HEADINGS else values.get("id", "")
             named = " ".join([*classes, own_id, values.get("role", "")])
             self.names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
-            general = {re.sub(r"\w*\d\w*", "#", name) for name in classes or [own_id] if name}
-            self.step = ".".join([tag, *sorted(general)])
+            self.step = ".".join([tag, *sorted(classes or own_id.split())])
             self.is_hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
         self.block = self if tag in _BLOCKS else parent.block
         self.is_link = tag == "a" or (parent is not None and parent.is_link)
-        self.holds_title, self.holds_main = tag == "h1", tag == "main"
-        self.holds_article, self.is_furniture, self.path = tag == "article", False, ""
-        self.size = self.clean = self.near = 0
+        self.landmarks = {tag} & _LANDMARKS
+        self.in_article = self.is_furniture = self.has_title = False
+        self.links, self.size, self.link_size, self.clean, self.near = int(tag == "a"), 0, 0, 0, 0
+
+    def is_apart(self, page_size: int) -> bool:
+        """Whether its tag, its names or its links set it apart from the article."""
+        if "main" in self.landmarks:
+            return False
+        if self.tag in _FURNITURE or self.is_hidden or self.names & _COMMENT_NAMES:
+            return True
+        if self.tag in _MENUS and self.links > 1 and not self.landmarks:
+            # Between the links of a menu there are at most separators or a short label.
+            if self.size - self.link_size <= min(4 * self.links, 0.5 * self.link_size, 60):
+                return True
+        side_names = self.names & _SIDE_NAMES
+        if "h1" in self.landmarks:
+            heads_article = self.in_article and side_names <= {"header"}
+            wraps_article = "article" in self.landmarks or self.size > 0.75 * page_size
+            if heads_article or wraps_article:
+                return False
+        return self.tag in ("form", "header") or bool(side_names)
+
+    def score(self) -> float:
+        """The article text nearby, less for a share of other text, and more for good signs."""
+        bonus = _LANDMARK_BONUS.get(self.tag, _NAME_BONUS if self.names & _ARTICLE_NAMES else 1.0)
+        purity = (self.clean / self.size) ** 0.25
+        return self.near * purity * bonus * (_TITLE_BONUS if self.has_title else 1.0)
+
+    def goes_with(self, best: _Element) -> bool:
+        """Whether it is `best`, or a like-named sibling that holds another part of the text."""
+        is_part = self.tag == "section" or (self.tag != "article" and self.step != self.tag)
+        return self is best or (is_part and (self.parent, self.step) == (best.parent, best.step))
 
 
 class Page:
-    """A parsed page. `scores` has, for each path of containers with text, the best one's score.
+    """A parsed page. `best_at` has the best container on each path that leads to any text.
 
-    A path is the tags and classes of the containers from the body down, with every word that holds
-    a digit left out, so that the pages of one template share their paths. Broken markup is read as
-    far as it makes sense, and never raises.
+    A path is the tags and classes of the containers from the body down. Each container is on two:
+    its path as written, and a general one in which every word with a digit is a "#". So the pages of
+    a template share paths even where they number their classes. Broken markup never raises.
     """
 
     def __init__(self, html: str) -> None:
@@ -101,26 +132,25 @@ class Page:
         self._pieces: list[tuple[str, _Element] | None] = []
         self._parse(html)
         self._mark_furniture()
-        self._scored = self._score_containers()
-        self.scores: dict[str, float] = {}
-        for container, score in self._scored:
-            self.scores[container.path] = max(score, self.scores.get(container.path, 0.0))
-
-    def best_path(self) -> str | None:
-        """The path with the highest score, the innermost among equals; None without any text."""
-        return max(self.scores, key=lambda path: (self.scores[path], len(path)), default=None)
-
-    def text_at(self, path: str | None) -> str:
-        """The blocks of all containers on a path, less the furniture, each on its own line."""
-        blocks, reached = [[]], 0
-        for container, _ in self._scored:
-            if container.path == path and container.first >= reached:
+        self._containers = self._measure_containers()
+        # Among equal scores the innermost container comes first.
+        self._ranked = sorted(self._containers, key=lambda c: (-c.score(), -len(c.path)))
+        self.best_at = {path: c for c in reversed(self._ranked) for path in _both_forms(c.path)}
+
+    def best_paths(self) -> list[str]:
+        """The paths of the container with the highest score; none if the page has no text."""
+        return _both_forms(self._ranked[0].path) if self._ranked else []
+
+    def text_at(self, path: str) -> str:
+        """The blocks of the best container on a path, less the furniture, each on its own line."""
+        blocks = [[]]
+        for container in self._containers:
+            if container.goes_with(self.best_at[path]):
                 for piece in [*self._pieces[container.first : container.end], None]:
                     if piece is None:
                         blocks.append([])
                     elif not piece[1].is_furniture:
                         blocks[-1].append(piece[0])
-                reached = container.end
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
     def _parse(self, html: str) -> None:
@@ -145,7 +175,7 @@ class Page:
             if not tag or tag in _VOID or tag in ("html", "head", "body"):
                 continue
             if slash:
-                if open_tags[tag] and (tag in _BLOCKS or tag in _FURNITURE or _is_near(current, tag)):
+                if open_tags[tag] and _can_end(current, tag):
                     current = close(tag)
                 continue
             if tag in _BLOCKS and (current.block.tag == "p" or current.block.tag in _HEADINGS):
@@ -164,55 +194,50 @@ class Page:
         body, *others = self._elements
         for text, element in filter(None, self._pieces):
             element.size += len(text.strip())
+            element.link_size = element.size * element.is_link
         for element in reversed(others):
             parent = element.parent
             parent.size += element.size
-            parent.holds_title |= element.holds_title
-            parent.holds_main |= element.holds_main
-            parent.holds_article |= element.holds_article
-        in_article = set()
+            parent.links += element.links
+            parent.link_size += element.link_size
+            parent.landmarks |= element.landmarks
         for element in others:
             parent = element.parent
-            if parent in in_article or parent.tag in _LANDMARK_BONUS or parent.names & _ARTICLE_NAMES:
-                in_article.add(element)
-            is_side = element.tag in ("form", "header") or bool(element.names & _SIDE_NAMES)
-            if is_side and element.holds_title:
-                heads_article = element in in_article and element.names & _SIDE_NAMES <= {"header"}
-                is_side = not (heads_article or element.holds_article or 4 * element.size > 3 * body.size)
-            is_apart = element.tag in _FURNITURE or element.is_hidden or element.names & _COMMENT_NAMES
-            element.is_furniture = parent.is_furniture or (
-                bool(is_side or is_apart) and not element.holds_main
-            )
-
-    def _score_containers(self) -> list[tuple[_Element, float]]:
-        """A score is the article text nearby, times its share of all text, times any bonuses."""
+            opens_article = parent.tag in _LANDMARK_BONUS or bool(parent.names & _ARTICLE_NAMES)
+            element.in_article = parent.in_article or opens_article
+            element.is_furniture = parent.is_furniture or element.is_apart(body.size)
+
+    def _measure_containers(self) -> list[_Element]:
+        """The containers that hold article text, in page order, with their paths and amounts."""
         body, *others = self._elements
         for text, element in filter(None, self._pieces):
             if not element.is_furniture:
                 element.clean += len(text.strip()) * (0.1 if element.is_link else 1.0)
                 element.near = element.clean
-        titled = set()
         for element in reversed(others):
             if element.clean:
-                element.parent.clean += element.clean
-                element.parent.near += element.near * (_DECAY if element.tag in _CONTAINERS else 1)
-                if element.tag == "h1" or element in titled:
-                    titled.add(element.parent)
-        scored = []
-        for element in self._elements:
-            element.path = element.parent.path if element.parent else ""
-            if element.clean and (element.tag in _CONTAINERS or element is body):
-                steps = [*element.path.split(), element.step]
-                element.path = " ".join(steps[-_PATH_STEPS:])
-                named = _NAME_BONUS if element.names & _ARTICLE_NAMES else 1.0
-                bonus = _LANDMARK_BONUS.get(element.tag, named)
-                bonus *= _TITLE_BONUS if element in titled else 1.0
-                scored.append((element, element.near * (element.clean / element.size) ** 0.25 * bonus))
-        return scored
-
-
-def _is_near(element: _Element, tag: str) -> bool:
-    """Whether an inline end tag finds its element without leaving a container; else it is stray."""
+                parent = element.parent
+                parent.clean += element.clean
+                parent.near += element.near * (_DECAY if element.tag in _CONTAINERS else 1)
+                parent.has_title |= element.has_title or element.tag == "h1"
+        body.path, containers = "body", [body] if body.clean else []
+        for element in others:
+            element.path = element.parent.path
+            if element.clean and element.tag in _CONTAINERS:
+                element.path = " ".join([*element.path.split(), element.step][-_PATH_STEPS:])
+                containers.append(element)
+        return containers
+
+
+def _both_forms(path: str) -> list[str]:
+    general = re.sub(r"[^\W_]+", lambda word: word[0] if word[0].isalpha() else "#", path)
+    return [path] if general == path else [path, general]
+
+
+def _can_end(element: _Element, tag: str) -> bool:
+    """An inline end tag is stray unless it finds its element without leaving a container."""
+    if tag in _BLOCKS or tag in _FURNITURE:
+        return True
     for _ in range(_PATH_STEPS):
         if element.tag == tag:
             return True

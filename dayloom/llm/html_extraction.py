@@ -22,7 +22,9 @@ from dayloom.operators.joins import lookup_join
 from dayloom.sources import materialize
 
 
-def extract_main_text(pages: DataFrame, *, min_votes: int = 3, paths_per_host: int = 8) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, *, min_votes: int = 3, paths_per_host: int = 16
+) -> DataFrame:
     """Each page's `page_id`, `url`, main `text`, the `path` that it came from, and `by_consensus`.
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
@@ -33,9 +35,8 @@ def extract_main_text(pages: DataFrame, *, min_votes: int = 3, paths_per_host: i
     null html, or one without text, gives an empty text and a null path. Every row gives one row and
     one vote, also if it is repeated or has a null id. Other columns are ignored.
     """
-    pages = spread(
-        pages.select("page_id", "url", url_host("url").alias("host"), F.nvl("html", F.lit("")).alias("html"))
-    )
+    html = F.expr("coalesce(html, '') AS html")
+    pages = spread(pages.select("page_id", "url", url_host("url").alias("host"), html))
     winners = materialize(winning_paths(pages, min_votes, paths_per_host), "host-paths")
     schema = pages.selectExpr(
         "page_id", "url", "'' AS text", "string(NULL) AS path", "true AS by_consensus"
@@ -46,10 +47,10 @@ def extract_main_text(pages: DataFrame, *, min_votes: int = 3, paths_per_host: i
 def winning_paths(pages: DataFrame, min_votes: int, paths_per_host: int) -> DataFrame:
     """For each `host`, the `paths` that are the best on most of the pages that have them.
 
-    They are ordered by that share, then by their votes, then by name.
+    Paths as written come before general ones, and then that share, the votes and the name decide.
     """
     surest_first = Window.partitionBy("host").orderBy(
-        F.desc(F.expr("votes / (pages + 1)")), F.desc("votes"), "path"
+        F.col("path").contains("#"), F.desc(F.expr("votes / (pages + 1)")), F.desc("votes"), "path"
     )
     return (
         pages.where("host != ''")
@@ -70,8 +71,8 @@ def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes, seen = Counter(), Counter()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             page = Page(html)
-            votes[host, page.best_path()] += 1
-            seen.update((host, path) for path in page.scores)
+            votes.update((host, path) for path in page.best_paths())
+            seen.update((host, path) for path in page.best_at)
         rows = [(*key, votes[key], pages) for key, pages in seen.items()]
         if rows:
             yield pa.record_batch(list(zip(*rows, strict=True)), ["host", "path", "votes", "pages"])
@@ -80,12 +81,13 @@ def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices_by_size(batches, "html"):
         texts, paths, agreed = [], [], []
-        for html, winners in zip(batch["html"].to_pylist(), batch["paths"].to_pylist(), strict=True):
-            page = Page(html)
-            winner = next((path for path in winners or () if path in page.scores), None)
-            paths.append(winner or page.best_path())
-            texts.append(page.text_at(paths[-1]))
-            agreed.append(winner is not None)
+        for row in batch.select(["html", "paths"]).to_pylist():
+            page = Page(row["html"])
+            winners = [path for path in row["paths"] or () if path in page.best_at]
+            path = next(iter(winners or page.best_paths()), None)
+            paths.append(path)
+            texts.append(page.text_at(path) if path else "")
+            agreed.append(bool(winners))
         yield pa.record_batch(
             [batch["page_id"], batch["url"], texts, pa.array(paths, pa.string()), agreed],
             ["page_id", "url", "text", "path", "by_consensus"],
