@@ -58,7 +58,8 @@ def _blocks(entries: list[Entries], shards: int) -> pa.RecordBatch:
     keys, nodes = _distinct((keys >> 32) % shards << 32 | keys & 0xFFFFFFFF, nodes)
     starts, sizes = runs_of(keys)
     surplus = np.arange(len(keys)) - np.repeat(starts, sizes) > _SMALL_BUCKET
-    rows = [(-1 - TaskContext.get().partitionId(), keys[surplus].tobytes(), nodes[surplus].tobytes())]
+    own_shard = -1 - TaskContext.get().partitionId()
+    rows = [(own_shard, keys[surplus].tobytes(), nodes[surplus].tobytes())]
     keys, nodes = keys[~surplus], nodes[~surplus]
     for start, size in zip(*runs_of(keys >> 32), strict=True):
         block = keys[start : start + size].astype(np.uint32), nodes[start : start + size]

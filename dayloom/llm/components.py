@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, shard_links: int = 500_000) -> DataFr
         shards = forest.count() // shard_links + 1
         if shards > 1:
             above = forest.groupBy("node").agg(F.min("root")).toDF("root", "higher")
-            forest = lookup_join(forest, above, ["root"]).selectExpr("node", "nvl(higher, root) root")
+            joined = lookup_join(forest, above, ["root"])
+            forest = joined.selectExpr("node", "nvl(higher, root) AS root")
         sharded = forest.distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)))
         forest = materialize(sharded.groupBy("shard").applyInArrow(_contract, FOREST), "forest")
         if shards == 1 or _is_flat(forest):
@@ -57,8 +58,9 @@ class UnionFind:
 
     def forest(self) -> pa.RecordBatch:
         """Every node that is not the least of its set, with the one that is."""
-        below = self._parent != np.arange(len(self._nodes))
-        return pa.record_batch({"node": self._nodes[below], "root": self._nodes[self._parent[below]]})
+        roots = self._nodes[self._parent]
+        below = roots != self._nodes
+        return pa.record_batch({"node": self._nodes[below], "root": roots[below]})
 
 
 def _contract(links: pa.Table) -> pa.Table:

@@ -91,8 +91,8 @@ def benchmark_matches(
     )
     blocks, found = passages.count() // block_passages + 1, []
     for block in range(blocks):
-        by_q = defaultdict(dict)
-        for passage, item_id in passages.where(f"pmod(hash(passage), {blocks}) = {block}").collect():
+        by_q, in_block = defaultdict(dict), f"pmod(hash(passage), {blocks}) = {block}"
+        for passage, item_id in passages.where(in_block).collect():
             longest_sure_gram = len(passage) // (rule.budget(len(passage)) + 1)
             by_q[min(rule.q, longest_sure_gram)][passage] = item_id
         shared = docs.sparkSession.sparkContext.broadcast(dict(by_q))
@@ -110,17 +110,14 @@ def benchmark_matches(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule | None = None
 ) -> DataFrame:
-    """Each row's `doc_id`, whether it is `contaminated`, the `item_ids` in it and their `min_edits`.
+    """Each row's `doc_id`, whether it is `contaminated`, its `item_ids` and their `min_edits`.
 
     A clean document has no item ids and null edits. See `benchmark_matches` for odd rows.
     """
-    leaks = (
-        benchmark_matches(docs, benchmark, rule)
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list("item_id")).alias("items"), F.min("edits").alias("min_edits"))
-    )
+    summary = "array_sort(collect_list(item_id)) AS ids", "min(edits) AS min_edits"
+    leaks = benchmark_matches(docs, benchmark, rule).groupBy("doc_id").agg(*map(F.expr, summary))
     return lookup_join(docs.select("doc_id"), leaks, ["doc_id"], null_safe=True).selectExpr(
-        "doc_id", "items IS NOT NULL AS contaminated", "nvl(items, array()) AS item_ids", "min_edits"
+        "doc_id", "ids IS NOT NULL AS contaminated", "nvl(ids, array()) AS item_ids", "min_edits"
     )
 
 
@@ -182,7 +179,7 @@ class _PassageIndex:
     def _align(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Edit distance to any part of the text, on a band's diagonals and the budget either side."""
+        """Edit distance to any part of the text, on a band widened by the budget."""
         margin = int(self.budgets.max())
         across = np.arange(2 * (self.rule.band_step() + margin), dtype=np.int32)[:, None]
         origins = diagonals - margin
@@ -206,12 +203,13 @@ class _PassageIndex:
 def _folding() -> np.ndarray:
     """For each code point its lower case, or a space if it is no letter or digit."""
     table = np.arange(0x110000, dtype=np.uint32)
-    table[:0x10000] = [ord(c.lower()[0]) if c.isalnum() else _SPACE for c in map(chr, range(0x10000))]
+    common = map(chr, range(0x10000))
+    table[:0x10000] = [ord(letter.lower()[0]) if letter.isalnum() else _SPACE for letter in common]
     return table
 
 
 def _folded(texts: Sequence[str], folding: np.ndarray, gap: int) -> tuple[np.ndarray, ...]:
-    """The texts as one, each after `gap` zeros; which characters are in it; where each text began."""
+    """The texts as one, each after `gap` zeros; which characters it keeps; the texts' starts."""
     letters = folding[code_points("".join(" " * gap + text for text in texts))]
     starts = offsets_of([gap + len(text) for text in texts])[:-1]
     letters[(starts[:, None] + np.arange(gap)).ravel()] = 0

@@ -36,7 +36,7 @@ class WaveletTree:
             middle = np.searchsorted(self.smaller, (self.smaller[low] + self.smaller[high]) // 2)
             splits = np.clip(middle, low + 1, high - 1)
             starts = offsets_of(self.smaller[high] - self.smaller[low])[:-1]
-            low, high = np.column_stack([low, splits]).ravel(), np.column_stack([splits, high]).ravel()
+            low, high = np.ravel([low, splits], "F"), np.ravel([splits, high], "F")
             is_inner = high - low > 1
             children = np.where(is_inner, np.cumsum(is_inner) - 1, -1)
             low, high = low[is_inner], high[is_inner]
@@ -83,9 +83,8 @@ class FMIndex:
         self._size = len(text)
         self._transform = WaveletTree(text[suffixes - 1], alphabet + 1)
         self._common = np.pad(common, 1).astype(np.min_scalar_type(common.max(initial=0)))
-        self._enclosing = np.stack(
-            [_previous_smaller(self._common), len(text) - _previous_smaller(self._common[::-1])[::-1]]
-        ).astype(np.int32)
+        next_smaller = len(text) - _previous_smaller(self._common[::-1])[::-1]
+        self._enclosing = np.array([_previous_smaller(self._common), next_smaller], np.int32)
 
         self._owners, owner = np.unique(owners, return_inverse=True)
         owner = owner.astype(np.min_scalar_type(len(self._owners)))

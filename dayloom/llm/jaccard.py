@@ -58,11 +58,11 @@ def jaccard_components(
 ) -> DataFrame:
     """Each row's `doc_id`, `n_shingles` and `component_id`: the least id that its links reach.
 
-    A document's set is its distinct runs of `shingle_words` words, with A-Z in lower case; a shorter
-    text is one shingle. Two documents link when their intersection is at least `threshold` of their
-    union, ties included. A null text or one without words has no shingles and links with nothing.
-    Rows that share an id are taken as copies, and each gets a row. Rows with a null id are left
-    out, and other columns are ignored.
+    A document's set is its distinct runs of `shingle_words` words, with A-Z in lower case, and a
+    shorter text is one shingle. Two documents link when their intersection is at least `threshold`
+    of their union, ties included. A null text or one without words has no shingles and links with
+    nothing. Rows that share an id are taken as copies, and each gets a row. Rows with a null id are
+    left out, and other columns are ignored.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle must have at least one word, not {shingle_words}")
@@ -97,9 +97,11 @@ def jaccard_components(
     suspects = materialize(suspects.drop("payload"), "suspects")
     largest_partner = f"n_shingles * {ratio.denominator} div {ratio.numerator}"
     bands = f"explode(sequence(length(bin(n_shingles)), length(bin({largest_partner}))))"
+    banded = suspects.withColumn("band", F.expr(bands))
+    payloads = with_texts(suspects, texts).selectExpr("node", "text AS payload")
     roots = connect_within_buckets(
-        suspects.withColumn("band", F.expr(bands)).selectExpr("xxhash64(root, band) bucket", "node"),
-        materialize(with_texts(suspects, texts).selectExpr("node", "text payload"), "suspect-texts"),
+        banded.selectExpr("xxhash64(root, band) AS bucket", "node"),
+        materialize(payloads, "suspect-texts"),
         lambda batch: exact_test(sets_of(batch), ratio),
         block_bytes,
     )
@@ -116,7 +118,9 @@ def jaccard_components(
     ).selectExpr("doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
     """One row, with the least id, from each of the `jaccard_components`; all columns are kept.
 
     Rows with a null id stay.
@@ -131,8 +135,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     others, repeated = without_documents(docs, surplus), surplus.where("stays").select("doc_id")
     if repeated.isEmpty():
         return others
-    once = screen(docs, repeated)[0].join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return others.unionByName(once)
+    copies = screen(docs, repeated)[0].join(repeated, "doc_id", "left_semi")
+    return others.unionByName(copies.dropDuplicates(["doc_id"]))
 
 
 def _word_sets(texts: pa.Array, width: int) -> Sets:

@@ -51,8 +51,8 @@ def dedup_lines(
     The other lines keep their order and spelling. A null text stays null, and a text that loses all
     its lines becomes empty. Rows with a null id stay as they are.
     """
-    lines = repeated_lines(docs, similarity).selectExpr("doc_id", "line AS start", "line + 1 AS end")
-    ranges = materialize(lines, "repeated-lines")
+    lines = repeated_lines(docs, similarity)
+    ranges = materialize(lines.selectExpr("doc_id", "line AS start", "line + 1 AS end"), "repeats")
     return without_ranges(docs, ranges, lambda text: F.split(text, "\n"), "\n", count)
 
 
@@ -69,12 +69,12 @@ def repeated_lines(
     similarity = similarity or LineSimilarity()
     as_fraction(similarity.threshold)
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    lines = materialize(texts.mapInArrow(_fingerprints, "doc_id long, line int, node long"), "lines")
-    nodes = materialize(
-        lines.groupBy("node").agg(F.expr("min(struct(doc_id, line)) first"), F.expr("count(*) copies")),
-        "distinct-lines",
-    )
-    members = shared_buckets(texts, partial(_band_keys, similarity), lines.count() * similarity.bands)
+    lines = texts.mapInArrow(_fingerprints, "doc_id long, line int, node long")
+    lines = materialize(lines, "lines")
+    summary = "min(struct(doc_id, line)) AS first", "count(*) AS copies"
+    nodes = materialize(lines.groupBy("node").agg(*map(F.expr, summary)), "distinct-lines")
+    entries = lines.count() * similarity.bands
+    members = shared_buckets(texts, partial(_band_keys, similarity), entries)
 
     wanted = materialize(
         nodes.join(members.select("node").distinct(), "node")

@@ -1,4 +1,4 @@
-"""Bringing decisions about some documents to the corpus, without shuffling the texts of the rest."""
+"""Bringing decisions about some documents to the corpus, without shuffling the others."""
 
 from __future__ import annotations
 

@@ -88,8 +88,8 @@ def nearest_neighbours(
     component, take no part. Short vectors are padded with zeros. Repeated rows count once.
 
     Every vector is indexed. The key length and the number of probes are the most selective that
-    reach `recall` against an exhaustive search for a sample of `tuning_queries` queries. Where there
-    are no more than `k` candidates, or `recall` is 1, all of them are scored.
+    reach `recall` against an exhaustive search for a sample of `tuning_queries` queries. Where
+    there are no more than `k` candidates, or `recall` is 1, all of them are scored.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
@@ -117,8 +117,8 @@ def nearest_neighbours(
         with cached(queries.orderBy(F.xxhash64("vec_id")).limit(tuning_queries)) as sample:
             found = _search(sample, vectors, k, hashing, shards, 1)
             asked = found.join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
-            truth = vectors.join(F.broadcast(asked), "vec_id").dropDuplicates(["query_id", "vec_id"])
-            truth = truth.toArrow().sort_by("query_id")
+            pairs = vectors.join(F.broadcast(asked), "vec_id")
+            truth = pairs.dropDuplicates(["query_id", "vec_id"]).toArrow().sort_by("query_id")
         choices = (_tuned(draw(tables, length), truth, recall) for length in _KEY_LENGTHS)
         hashing = next((choice for choice in choices if choice is not None), hashing)
     return _search(queries, vectors, k, hashing, shards, blocks)

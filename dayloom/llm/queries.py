@@ -43,7 +43,7 @@ _END_OF_DOCUMENT = 1
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, as written or edited, and of which items."""
+    """For each document, the benchmark items of which it holds a passage, as written or edited."""
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return contamination_report(docs, benchmark)
 

@@ -133,4 +133,5 @@ def bit_lengths(numbers: np.ndarray) -> np.ndarray:
 
 
 def _reaches(overlaps: np.ndarray, totals: np.ndarray, threshold: Fraction) -> np.ndarray:
-    return overlaps * threshold.denominator >= (totals - overlaps) * threshold.numerator
+    unions = np.maximum(totals - overlaps, 1)
+    return overlaps * threshold.denominator >= unions * threshold.numerator

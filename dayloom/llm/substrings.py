@@ -123,9 +123,9 @@ def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each passage's `text`."""
     wanted = passages.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
     cut = r"""
-        inline(transform(array(regexp_extract_all(text, '\\S+', 0)), words ->
-            transform(wanted, it -> struct(it, array_join(slice(words, it.start + 1, it.words), ' ')))
-        )[0]) AS (passage, text)"""
+        inline(transform(array(regexp_extract_all(text, '\\S+', 0)), words -> transform(
+            wanted, it -> struct(it, array_join(slice(words, it.start + 1, it.words), ' '))
+        ))[0]) AS (passage, text)"""
     return with_texts(wanted, texts).selectExpr(cut).select("passage.*", "text")
 
 

@@ -83,7 +83,7 @@ def connect_within_buckets(
             "if(root = largest, outside + pmod(hash(node), inside), pmod(hash(node), outside)) own",
             "explode(sequence(0, outside + if(root = largest, 0, inside) - 1)) AS other",
         )
-        .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) tile", "node", "root")
+        .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
     )
     return connected_components(roots.union(_links(block_pairs, payloads, test_for)))
 

@@ -14,7 +14,7 @@ from dayloom.llm.arrays import offsets_of
 
 
 class Words(NamedTuple):
-    """The words of several texts. Those of text `i` are `vocabulary[ids[offsets[i]:offsets[i+1]]]`."""
+    """The words of text `i` are `vocabulary[ids[offsets[i]:offsets[i + 1]]]`."""
 
     vocabulary: pa.Array
     ids: np.ndarray
