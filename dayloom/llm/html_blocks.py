@@ -122,8 +122,8 @@ class Page:
     """A parsed page. `best_at` has the best container on each path that leads to any text.
 
     A path is the tags and classes of the containers from the body down. Each container is on two:
-    its path as written, and a general one in which every word with a digit is a "#". So the pages of
-    a template share paths even where they number their classes. Broken markup never raises.
+    its path as written, and a general one in which every word with a digit is a "#". So the pages
+    of a template share paths even where they number their classes. Broken markup never raises.
     """
 
     def __init__(self, html: str) -> None:

@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from dayloom.llm.shingles import (
     shingles_of,
 )
 from dayloom.llm.tables import texts_of
-from dayloom.llm.tiles import BLOCK_BYTES, connect_within_buckets
+from dayloom.llm.tiles import BLOCK_BYTES, connect_within_buckets, links_within_buckets
 from dayloom.llm.words import split_words
 from dayloom.operators.joins import lookup_join
 from dayloom.sources import materialize
@@ -49,6 +50,16 @@ _SLOTS = 2**_SLOT_BITS
 _TABLE_PARTS = 1024
 
 
+class _Candidates(NamedTuple):
+    """Each document's node, each node's first document, and the buckets that need an exact test."""
+
+    profiles: DataFrame
+    nodes: DataFrame
+    members: DataFrame
+    payloads: DataFrame
+    test_for: Callable[[pa.Array], PairTest]
+
+
 def jaccard_components(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -64,48 +75,8 @@ def jaccard_components(
     nothing. Rows that share an id are taken as copies, and each gets a row. Rows with a null id are
     left out, and other columns are ignored.
     """
-    if shingle_words < 1:
-        raise ValueError(f"a shingle must have at least one word, not {shingle_words}")
-    ratio, sets_of = as_fraction(threshold), partial(_word_sets, width=shingle_words)
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    profiles = materialize(
-        texts.mapInArrow(
-            partial(_profiles, sets_of), "doc_id long, n_shingles long, node long, payload binary"
-        ),
-        "shingle-profiles",
-    )
-    nodes = materialize(
-        profiles.where("n_shingles > 0")
-        .groupBy("node", "n_shingles", "payload")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
-        "shingle-sets",
-    )
-
-    counts = _shingle_counts(texts, sets_of)
-    rarity = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
-    shared_rarity = docs.sparkSession.sparkContext.broadcast(rarity)
-    tiles = shared_buckets(
-        texts,
-        lambda batch: _rare_shingles(sets_of(batch), shared_rarity.value, ratio),
-        int(int(counts.sum()) * (1 - ratio)) + nodes.count(),
-    )
-    suspects = connect_within_buckets(
-        tiles, nodes.select("node", "payload"), partial(_bitmap_test, ratio), block_bytes
-    )
-
-    suspects = suspects.union(suspects.select("root", "root").distinct()).join(nodes, "node")
-    suspects = materialize(suspects.drop("payload"), "suspects")
-    largest_partner = f"n_shingles * {ratio.denominator} div {ratio.numerator}"
-    bands = f"explode(sequence(length(bin(n_shingles)), length(bin({largest_partner}))))"
-    banded = suspects.withColumn("band", F.expr(bands))
-    payloads = with_texts(suspects, texts).selectExpr("node", "text AS payload")
-    roots = connect_within_buckets(
-        banded.selectExpr("xxhash64(root, band) AS bucket", "node"),
-        materialize(payloads, "suspect-texts"),
-        lambda batch: exact_test(sets_of(batch), ratio),
-        block_bytes,
-    )
-
+    profiles, nodes, *buckets = _candidates(docs, threshold, shingle_words, block_bytes)
+    roots = connect_within_buckets(*buckets, block_bytes)
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
     groups = (
         rooted.groupBy("root")
@@ -118,6 +89,30 @@ def jaccard_components(
     ).selectExpr("doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id")
 
 
+def jaccard_links(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The links behind `jaccard_components`, each as `doc_id`, a smaller `other_id` and `is_copy`.
+
+    Of the documents with one set of shingles, the first stands for all, and the rest are listed
+    only as its copies. All links between different sets are listed, so near copies give many rows.
+    """
+    profiles, nodes, *buckets = _candidates(docs, threshold, shingle_words, block_bytes)
+    firsts = nodes.select("node", "doc_id")
+    similar = (
+        links_within_buckets(*buckets, block_bytes)
+        .join(firsts.toDF("node", "one"), "node")
+        .join(firsts.toDF("other", "two"), "other")
+        .selectExpr("greatest(one, two) AS doc_id", "least(one, two) AS other_id", "false is_copy")
+    )
+    copies = lookup_join(profiles.drop("payload"), firsts.toDF("node", "first"), ["node"], "inner")
+    return similar.union(copies.where("doc_id > first").selectExpr("doc_id", "first", "true"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
@@ -139,6 +134,46 @@ def drop_near_duplicates(
     return others.unionByName(copies.dropDuplicates(["doc_id"]))
 
 
+def _candidates(docs: DataFrame, threshold: float, width: int, block_bytes: int) -> _Candidates:
+    if width < 1:
+        raise ValueError(f"a shingle must have at least one word, not {width}")
+    ratio, sets_of = as_fraction(threshold), partial(_word_sets, width=width)
+    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    profile = "doc_id long, n_shingles long, node long, payload binary"
+    profiles = materialize(texts.mapInArrow(partial(_profiles, sets_of), profile), "profiles")
+    nodes = materialize(
+        profiles.where("n_shingles > 0")
+        .groupBy("node", "n_shingles", "payload")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        "shingle-sets",
+    )
+
+    counts = _shingle_counts(texts, sets_of)
+    rarity = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
+    shared_rarity = docs.sparkSession.sparkContext.broadcast(rarity)
+    tiles = shared_buckets(
+        texts,
+        lambda batch: _rare_shingles(sets_of(batch), shared_rarity.value, ratio),
+        int(int(counts.sum()) * (1 - ratio)) + nodes.count(),
+    )
+    suspects = connect_within_buckets(
+        tiles, nodes.select("node", "payload"), partial(_bitmap_test, ratio), block_bytes
+    )
+
+    suspects = suspects.union(suspects.select("root", "root").distinct()).join(nodes, "node")
+    suspects = materialize(suspects.drop("payload"), "suspects")
+    largest_partner = f"n_shingles * {ratio.denominator} div {ratio.numerator}"
+    bands = F.expr(f"explode(sequence(length(bin(n_shingles)), length(bin({largest_partner}))))")
+    payloads = with_texts(suspects, texts).selectExpr("node", "text AS payload")
+    return _Candidates(
+        profiles,
+        nodes,
+        suspects.withColumn("band", bands).selectExpr("xxhash64(root, band) AS bucket", "node"),
+        materialize(payloads, "suspect-texts"),
+        lambda batch: exact_test(sets_of(batch), ratio),
+    )
+
+
 def _word_sets(texts: pa.Array, width: int) -> Sets:
     words = split_words(pc.ascii_lower(texts))
     return shingles_of(words.hashes(), words.offsets, width).sorted()

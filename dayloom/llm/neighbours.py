@@ -88,8 +88,9 @@ def nearest_neighbours(
     component, take no part. Short vectors are padded with zeros. Repeated rows count once.
 
     Every vector is indexed. The key length and the number of probes are the most selective that
-    reach `recall` against an exhaustive search for a sample of `tuning_queries` queries. Where
-    there are no more than `k` candidates, or `recall` is 1, all of them are scored.
+    reach `recall` against an exhaustive search for a sample of `tuning_queries` queries. If none
+    does, or `recall` is 1, all vectors are scored. A query whose probes find too few is given other
+    candidates, so it has fewer than `k` rows only if the table has.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
@@ -207,6 +208,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, hashing: HashTables)
             at = at[buckets[at] == probed]
             is_candidate = np.zeros(len(ids), bool)
             is_candidate[members[ranges(starts[at], sizes[at])]] = True
+            if np.count_nonzero(is_candidate) <= k:
+                is_candidate[: k + 1] = True
             candidates = np.flatnonzero(is_candidate & (ids != query_id))
             scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
             floor = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf

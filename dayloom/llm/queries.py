@@ -12,6 +12,7 @@ A job is a function of `(spark, data_dir)` and reads some of these tables:
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,5 +135,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def check_sql(name: str) -> str:
+    """DuckDB SQL for what the job `name` returns. It is plainly right, and does not scale."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _is_held_out() -> Column:
     return F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")

@@ -23,6 +23,7 @@ from dayloom.sources import materialize
 BLOCK_BYTES = 2**20
 # What a member weighs besides its payload, which also bounds the members of a block.
 _MEMBER_BYTES = 128
+_TILE_OF_BLOCK_PAIR = "xxhash64(bucket, least(own, other), greatest(own, other))"
 
 
 def connect_within_buckets(
@@ -40,24 +41,17 @@ def connect_within_buckets(
     Those of its members that are then still outside its largest component meet all the others in
     tiles of two blocks, so no link is lost.
     """
-    sizes = payloads.select("node", (F.octet_length("payload") + _MEMBER_BYTES).alias("bytes"))
-    weighed = members.join(sizes, "node")
-    crowded = materialize(
-        weighed.groupBy("bucket")
-        .agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-        .where("blocks > 1"),
-        "crowded-buckets",
-    )
+    crowded = _crowded_buckets(members, payloads, block_bytes)
     blocks = lookup_join(members, crowded, ["bucket"]).selectExpr(
         "xxhash64(bucket, pmod(xxhash64(bucket, node), blocks)) AS tile", "node", "node AS root"
     )
-    roots = connected_components(_links(blocks, payloads, test_for))
+    roots = connected_components(_in_tiles(blocks, payloads, test_for, _connect))
     if crowded.isEmpty():
         return roots
 
     placed = materialize(
         lookup_join(members, crowded, ["bucket"], "inner")
-        .join(sizes, "node")
+        .join(_sizes(payloads), "node")
         .join(roots, "node", "left")
         .selectExpr("bucket", "node", "bytes", "nvl(root, node) AS root"),
         "crowded-members",
@@ -83,19 +77,50 @@ def connect_within_buckets(
             "if(root = largest, outside + pmod(hash(node), inside), pmod(hash(node), outside)) own",
             "explode(sequence(0, outside + if(root = largest, 0, inside) - 1)) AS other",
         )
-        .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
+        .withColumn("tile", F.expr(_TILE_OF_BLOCK_PAIR))
     )
-    return connected_components(roots.union(_links(block_pairs, payloads, test_for)))
+    return connected_components(roots.union(_in_tiles(block_pairs, payloads, test_for, _connect)))
 
 
-def _links(
-    tiles: DataFrame, payloads: DataFrame, test_for: Callable[[pa.Array], PairTest]
+def links_within_buckets(
+    members: DataFrame,
+    payloads: DataFrame,
+    test_for: Callable[[pa.Array], PairTest],
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every pair, as `node` and `other`, that shares a bucket and passes the test, once.
+
+    Here all blocks of a bucket meet, so the cost follows the number of pairs in it.
+    """
+    tiles = (
+        lookup_join(members, _crowded_buckets(members, payloads, block_bytes), ["bucket"])
+        .fillna(1, "blocks")
+        .selectExpr("*", "pmod(hash(node), blocks) own", "explode(sequence(0, blocks - 1)) other")
+        .selectExpr(f"{_TILE_OF_BLOCK_PAIR} AS tile", "node", "node AS root")
+    )
+    return _in_tiles(tiles, payloads, test_for, _list_links).toDF("node", "other").distinct()
+
+
+def _sizes(payloads: DataFrame) -> DataFrame:
+    return payloads.select("node", (F.octet_length("payload") + _MEMBER_BYTES).alias("bytes"))
+
+
+def _crowded_buckets(members: DataFrame, payloads: DataFrame, block_bytes: int) -> DataFrame:
+    blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
+    buckets = members.join(_sizes(payloads), "node").groupBy("bucket").agg(blocks)
+    return materialize(buckets.where("blocks > 1"), "crowded-buckets")
+
+
+def _in_tiles(
+    tiles: DataFrame,
+    payloads: DataFrame,
+    test_for: Callable[[pa.Array], PairTest],
+    find_links: Callable[[np.ndarray, np.ndarray, PairTest], Iterator[pa.RecordBatch]],
 ) -> DataFrame:
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            sets = UnionFind(rows["root"].to_numpy())
-            _connect(rows["tile"].to_numpy(), sets, test_for(rows["payload"]))
-            yield sets.forest()
+            test = test_for(rows["payload"])
+            yield from find_links(rows["tile"].to_numpy(), rows["root"].to_numpy(), test)
 
     return (
         tiles.join(payloads, "node")
@@ -121,12 +146,12 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _connect(tiles: np.ndarray, sets: UnionFind, test: PairTest) -> None:
+def _connect(tiles: np.ndarray, nodes: np.ndarray, test: PairTest) -> Iterator[pa.RecordBatch]:
     """In every tile at once, test one row against all that it is not connected to, and drop it.
 
     That row is from the smallest component, and a tile is done when its rows are all in one.
     """
-    rows = np.arange(len(tiles))
+    rows, sets = np.arange(len(tiles)), UnionFind(nodes)
     while len(rows):
         component = sets.find(rows)
         starts, sizes = runs_of(tiles[rows])
@@ -139,3 +164,12 @@ def _connect(tiles: np.ndarray, sets: UnionFind, test: PairTest) -> None:
         stays = np.repeat(np.logical_or.reduceat(apart, starts), sizes)
         stays[pivot] = False
         rows = rows[stays]
+    yield sets.forest()
+
+
+def _list_links(tiles: np.ndarray, nodes: np.ndarray, test: PairTest) -> Iterator[pa.RecordBatch]:
+    for distance in range(1, runs_of(tiles)[1].max()):
+        left = np.flatnonzero(tiles[:-distance] == tiles[distance:])
+        left = left[test(left, left + distance)]
+        ends = nodes[left], nodes[left + distance]
+        yield pa.record_batch({"node": np.maximum(*ends), "root": np.minimum(*ends)})

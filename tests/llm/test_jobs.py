@@ -1,7 +1,5 @@
 """The corpus jobs against their SQL and on empty tables, and the pipeline from end to end."""
 
-from pathlib import Path
-
 import duckdb
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +27,7 @@ def write_corpus(folder, **tables):
 
 @pytest.mark.parametrize("job", [queries.repeated_passages, queries.near_duplicate_groups])
 def test_job_matches_its_sql(spark, sample_data, job):
-    sql = Path(queries.__file__).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    sql = queries.check_sql(job.__name__)
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
         assert_same_table(job(spark, sample_data), connection.sql(sql).to_arrow_table())
@@ -81,4 +79,4 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     }
     assert rows_of(docs)[1] == (3, prose(4, 5000), None, "web", len(prose(4, 5000)), *CLASHING)
     pieces = rows_of(packing(spark, docs, data_dir), "doc_id", "piece")
-    assert pieces == [(0, 0), (3, 0), (3, 1), (6, 0), (7, 0)]
+    assert pieces == [(0, 0), (3, 0), (3, 1), (3, 2), (6, 0), (7, 0)]

@@ -1,7 +1,7 @@
 """The Jaccard join, line deduplication and their components, against trying all pairs."""
 
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from dayloom.llm.arrays import offsets_of
 from dayloom.llm.components import connected_components
-from dayloom.llm.jaccard import drop_near_duplicates, jaccard_components
+from dayloom.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from dayloom.llm.lines import dedup_lines, repeated_lines
 from dayloom.llm.shingles import exact_test, shingles_of
 from tests.llm.corpora import CLASHING, are_similar, components, documents, edited, prose, shingles
@@ -51,6 +51,15 @@ def test_components_are_exact_also_where_tiles_must_be_split(spark):
     assert rows_of(result) == [(doc_id, len(sets[doc_id]), root) for doc_id, root in least.items()]
 
 
+def test_every_link_between_different_texts_is_listed_at_a_low_threshold(spark):
+    texts = [edited(prose(1, 5 + 3 * seed), seed, seed % 4) for seed in range(40)]
+    sets = [shingles(text.split(), 2) for text in texts]
+    pairs = combinations(range(40), 2)
+    expected = sorted((j, i, False) for i, j in pairs if are_similar(sets[i], sets[j], 30))
+    links = jaccard_links(documents(spark, [*texts, texts[7]]), 0.3, 2, block_bytes=9000)
+    assert rows_of(links) == [*expected, (40, 7, True)]
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     text = prose(0, 200)
     rows = [(3, text), (3, text), (4, edited(text, 0, 2)), (5, None), (6, ""), (7, "")]
