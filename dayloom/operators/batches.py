@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_arrival_order(df: DataFrame, arrived: str, batches: int) -> list[DataFrame]:
-    """Batches of about equal size, earliest `arrived` day first. Each row is in exactly one."""
+def arrival_batch(df: DataFrame, arrived: str, row_id: str, batches: int) -> Column:
+    """Each row's batch, from 0. Batches are of about equal size, earliest `arrived` first.
+
+    Rows of one second are ordered by a hash of `row_id`, so even a bulk upload is split.
+    """
     if batches < 1:
         raise ValueError(f"there must be at least one batch, not {batches}")
-    day = F.coalesce(F.unix_date(F.to_date(arrived)), F.lit(0))
+    second = f"nvl(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', `{arrived}`), 0)"
+    position = F.expr(f"{second} + pmod(xxhash64(`{row_id}`), 65536) / 65536D")
     shares = [number / batches for number in range(batches)]
-    starts = df.select(F.percentile_approx(day, shares, 100)).first()[0] or [0] * batches
-    batch = sum(((day >= start).cast("int") for start in starts[1:]), F.lit(0))
-    return [df.where(batch == number) for number in range(batches)]
+    starts = df.select(F.percentile_approx(position, shares, 100)).first()[0] or []
+    return sum(((position > start).cast("int") for start in starts[1:]), F.lit(0))

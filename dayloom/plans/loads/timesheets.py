@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.functions.periods import period_start
-from dayloom.operators.batches import in_arrival_order
-from dayloom.operators.revisions import latest_versions, newer_versions
-from dayloom.operators.upserts import cached, laid_out
+from dayloom.operators.batches import arrival_batch
+from dayloom.operators.journal import Journal, id_range
+from dayloom.operators.upserts import laid_out
 from dayloom.sources import StoredTable, job_folder, read_table
 
 
@@ -25,27 +27,32 @@ def timesheet_merge(
     """Merge all timesheet revisions, in batches by submission, and return the entries in force."""
     table = entries_table(spark, warehouse or job_folder(spark, "timesheets"))
     revisions = read_table(spark, data_dir, "timesheets")
-    for batch in in_arrival_order(revisions, "submitted_at", batches):
-        merge_revisions(table, batch)
+    split = StoredTable(spark, job_folder(spark, "timesheet-batches"), partition_by="batch")
+    batch = arrival_batch(revisions, "submitted_at", "entry_id", batches)
+    split.replace(revisions.withColumn("batch", batch))
+    for number in range(batches):
+        merge_revisions(table, split.read([number]).drop("batch"))
     return table.read().where("NOT is_void").drop("is_void")
 
 
 def merge_revisions(table: StoredTable, batch: DataFrame) -> None:
     """Insert, update and void entries, rewriting only the pay periods that they enter or leave.
 
-    Only a higher revision replaces a stored one, and a batch is committed whole or not at all. So
-    batches can come in any order, and recovering from a stop is merging the batch again.
+    Only a higher revision replaces a stored one, so batches can come in any order, and recovering
+    from a stop is merging the batch again. An entry's stored revision and period are looked up in a
+    journal, of which only the batch's ranges of ids are read.
     """
     incoming = batch.drop("submitted_at").withColumn("pay_period_start", period_start("work_date"))
+    store = partial(_store_changes, table)
+    Journal(table, store, id_range("entry_id"), "entry_id", "revision").post(incoming)
+
+
+def _store_changes(table: StoredTable, changes: DataFrame, number: int) -> None:
+    entries = changes.drop("replaced")
     if not table.exists():
-        table.replace(laid_out(latest_versions(incoming, ["entry_id"], ["revision"]), table))
+        table.replace(laid_out(entries, table), number)
         return
-
-    positions = table.read().select("entry_id", "revision", "pay_period_start")
-    with cached(newer_versions(incoming, positions, "entry_id", "revision")) as changes:
-        replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
-        touched = table.partitions_of(changes.select(*positions.columns).union(replaced))
-        if touched:
-            kept = table.read(touched).join(replaced, "entry_id", "left_anti")
-            merged = kept.unionByName(changes.drop("replaced"))
-            table.replace_partitions(touched, laid_out(merged, table))
+    replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
+    touched = table.partitions_of(entries.unionByName(replaced))
+    kept = table.read(touched).join(replaced, "entry_id", "left_anti")
+    table.replace_partitions(touched, laid_out(kept.unionByName(entries), table), number)

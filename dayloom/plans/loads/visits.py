@@ -1,25 +1,27 @@
 """The visit fact table, keyed to the date dimension, and its summary by fiscal month.
 
-Both are incremental. A table commits, together with its rows, the time before which it holds all
-loads, and the next run takes only visits with a later `loaded_at`. The copies of a visit share
-their `loaded_at`, so they fall to one run and no visit is taken twice. A run goes up to the latest
-load unless it is given `loaded_before`. Pass that if earlier loads may still be on their way, or if
-`loaded_at` can lie in the future, since visits that turn up behind a table's mark are not taken.
+Both are incremental. A run reads the delivered files that are new, and looks up their visits by id
+in only those stored partitions that they fall in. No time stamp decides what is new, so a visit is
+taken exactly once however late, early or often it is delivered.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import date_key
 from dayloom.functions.fiscal import fiscal_month, fiscal_quarter, fiscal_year
+from dayloom.operators.journal import Journal, calendar_month
+from dayloom.operators.revisions import unseen_rows
 from dayloom.operators.upserts import add_to_totals
 from dayloom.plans.facts import count_visits
 from dayloom.policy import CALENDAR_SPAN, Span
 from dayloom.sources import StoredTable, job_folder, read_table
+from dayloom.sources.deliveries import load_new_files
 
 _SUMMARY_KEY = ["office_id", "fiscal_year", "fiscal_month"]
 # The start of the last reported fiscal year.
@@ -32,19 +34,23 @@ def visit_facts_table(spark: SparkSession, warehouse: str) -> StoredTable:
 
 
 def visit_quarantine_table(spark: SparkSession, warehouse: str) -> StoredTable:
-    """Visits that the calendar does not cover, with all their columns and their `status`."""
-    return StoredTable(spark, f"{warehouse}/visit_quarantine")
+    """Visits that the calendar does not cover, with their `status`, in folders by `loaded_year`."""
+    return StoredTable(spark, f"{warehouse}/visit_quarantine", partition_by="loaded_year")
 
 
 def fiscal_summary_table(spark: SparkSession, warehouse: str) -> StoredTable:
-    """Visits and fees by office and fiscal month, in folders by `fiscal_year`."""
+    """Visits and fees by office and fiscal month, in folders by `fiscal_year`.
+
+    `visits_before` is a month's count as the first build left it.
+    """
     return StoredTable(spark, f"{warehouse}/fiscal_summary", partition_by="fiscal_year")
 
 
 def visit_fact_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the visits, and list each one with where it went: 'loaded' or why it was not."""
     warehouse = warehouse or job_folder(spark, "visits")
-    load_visits(read_table(spark, data_dir, "visits"), warehouse)
+    taken = StoredTable(spark, f"{warehouse}/visit_facts_files")
+    load_new_files(data_dir, "visits", taken, partial(load_visits, warehouse=warehouse))
     return (
         visit_facts_table(spark, warehouse)
         .read()
@@ -56,19 +62,13 @@ def visit_fact_load(spark: SparkSession, data_dir: str, warehouse: str | None =
     )
 
 
-def load_visits(
-    visits: DataFrame,
-    warehouse: str,
-    span: Span = CALENDAR_SPAN,
-    loaded_before: datetime | None = None,
-) -> None:
+def load_visits(visits: DataFrame, warehouse: str, span: Span = CALENDAR_SPAN) -> None:
     """Append each new visit, once, to the fact table or else to its quarantine.
 
     The rows are written from the shuffle that removes copies. That spreads them evenly, so a busy
     fiscal year is written by all tasks and nothing is shuffled twice.
     """
     spark = visits.sparkSession
-    loaded_before = loaded_before or _after_last_load(visits)
     day = F.to_date("arrived_at")
     keys = {
         "date_key": date_key(day),
@@ -80,14 +80,17 @@ def load_visits(
         .when(day < span.first, "before_calendar")
         .when(day > span.last, "after_calendar")
     )
+    reasons = {"status": status, "loaded_year": F.year("loaded_at")}
     for table, belongs, columns in (
         (visit_facts_table(spark, warehouse), status.isNull(), keys),
-        (visit_quarantine_table(spark, warehouse), status.isNotNull(), {"status": status}),
+        (visit_quarantine_table(spark, warehouse), status.isNotNull(), reasons),
     ):
-        new_visits = _not_yet_in(table, visits, loaded_before)
-        if new_visits is not None:
-            rows = new_visits.where(belongs).distinct().withColumns(columns)
-            table.append(rows, loaded_before.isoformat())
+        rows = visits.where(belongs)
+        if table.exists():
+            stored = table.read(table.partitions_of(rows.withColumns(columns)))
+            table.append(unseen_rows(rows, stored, "visit_id").withColumns(columns))
+        else:
+            table.append(rows.distinct().withColumns(columns))
 
 
 def fiscal_summary_refresh(
@@ -101,61 +104,37 @@ def fiscal_summary_refresh(
     If there is no summary yet, it is first built as it stood at `first_built_at`.
     """
     table = fiscal_summary_table(spark, warehouse or job_folder(spark, "visits"))
-    visits = read_table(spark, data_dir, "visits")
     if not table.exists():
-        refresh_summary(table, visits, loaded_before=first_built_at)
-    before = table.read().selectExpr(*_SUMMARY_KEY, "visit_count AS visits_before")
-    # Refresh until nothing new is left; the last pass adds nothing.
-    while refresh_summary(table, visits):
-        continue
+        refresh_summary(table, read_table(spark, data_dir, "visits"), first_built_at)
+    taken = StoredTable(spark, f"{table.path}_files")
+    load_new_files(data_dir, "visits", taken, partial(refresh_summary, table))
     state = """
         CASE visits_before
             WHEN 0 THEN 'new'
             WHEN visit_count THEN 'unchanged'
             ELSE 'restated'
-        END"""
-    return (
-        before.unionByName(table.read(), allowMissingColumns=True)
-        .groupBy(*_SUMMARY_KEY)
-        .agg(
-            F.expr("coalesce(max(visits_before), 0) AS visits_before"),
-            F.max("visit_count").alias("visit_count"),
-            F.max("total_fee").alias("total_fee"),
-        )
-        .withColumn("refresh_state", F.expr(state))
-    )
+        END AS refresh_state"""
+    totals = "visits_before", "visit_count", "total_fee"
+    return table.read().selectExpr(*_SUMMARY_KEY, *totals, state)
 
 
 def refresh_summary(
     table: StoredTable, visits: DataFrame, loaded_before: datetime | None = None
 ) -> bool:
-    """Add the visits loaded since the last refresh to their months; False if it is up to date."""
-    loaded_before = loaded_before or _after_last_load(visits)
-    new_visits = _not_yet_in(table, visits, loaded_before)
-    if new_visits is None:
-        return False
-    dated = new_visits.where("arrived_at IS NOT NULL").select(
-        "visit_id",
-        "office_id",
-        "fee",
-        fiscal_year("arrived_at").alias("fiscal_year"),
-        fiscal_month("arrived_at").alias("fiscal_month"),
-    )
-    months = count_visits(dated.distinct(), *_SUMMARY_KEY)
-    add_to_totals(table, months, _SUMMARY_KEY, "visit_count", loaded_before.isoformat())
-    return True
-
+    """Add the visits that it has not counted yet to their months; False if there are none.
 
-def _after_last_load(visits: DataFrame) -> datetime:
-    latest = visits.agg(F.max("loaded_at")).first()[0]
-    return (latest or datetime.min) + timedelta(microseconds=1)
+    `loaded_before` leaves later loads to a later call.
+    """
+    if loaded_before is not None:
+        visits = visits.where(f"loaded_at < TIMESTAMP_NTZ '{loaded_before.isoformat()}'")
+    dated = visits.where("arrived_at IS NOT NULL").selectExpr(
+        "visit_id", "office_id", "fee", "date(arrived_at) AS dt"
+    )
+    return Journal(table, partial(_add_visits, table), calendar_month("dt"), "visit_id").post(dated)
 
 
-def _not_yet_in(table: StoredTable, visits: DataFrame, loaded_before: datetime) -> DataFrame | None:
-    """The visits loaded before a time that a table lacks, or None if it has reached that time."""
-    reached = table.progress()
-    if reached is not None:
-        if datetime.fromisoformat(reached) >= loaded_before:
-            return None
-        visits = visits.where(f"loaded_at >= TIMESTAMP_NTZ '{reached}'")
-    return visits.where(f"loaded_at < TIMESTAMP_NTZ '{loaded_before.isoformat()}'")
+def _add_visits(table: StoredTable, visits: DataFrame, number: int) -> None:
+    month = fiscal_year("dt").alias("fiscal_year"), fiscal_month("dt").alias("fiscal_month")
+    before = F.expr("0L" if table.exists() else "visit_count")
+    totals = count_visits(visits, "office_id", *month).withColumn("visits_before", before)
+    add_to_totals(table, totals, _SUMMARY_KEY, "visit_count", number)

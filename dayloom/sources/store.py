@@ -4,16 +4,19 @@ Overwriting Parquet in place deletes the old files before the new ones are compl
 read the table that it replaces. Here every change is an ordinary Spark write to a new folder,
 followed by one small commit file that lists the folders now making up the table:
 
-    <path>/write=3f9c.../fiscal_year=2024/part-....parquet
+    <path>/_versions/write=3f9c.../fiscal_year=2024/part-....parquet
     <path>/_commits/00000002.json
 
-A write without a commit is never read. Nothing is ever deleted. A table has one writer at a time.
+A write without a commit is never read. Parquet readers skip folders that start with an underscore,
+so one that is pointed at the path finds nothing, and never old versions beside the new. Nothing is
+ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -39,6 +42,7 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     progress: Any = None
+    written: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -55,6 +59,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._folder = Folder(spark, self.path)
+        self._versions = f"{self.path}/_versions"
         self._known = _Commit()
 
     def exists(self) -> bool:
@@ -74,6 +79,18 @@ class StoredTable:
             return self._scan(commit.schema, commit.folders)
         return self._scan(commit.schema, self._folders_of(commit, partitions))
 
+    def last_written(self) -> DataFrame:
+        """The rows that the last change wrote."""
+        return self._scan(self._latest().schema, self._latest().written)
+
+    def create_view(self, name: str) -> None:
+        """Let SQL in this session read the table, as of now, under `name`."""
+        self.read().createOrReplaceTempView(name)
+
+    def live_folders(self) -> list[str]:
+        """The folders of Parquet files that now make up the table, for other tools to read."""
+        return [f"{self._versions}/{folder}" for folder in self._latest().folders]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to: one value for each folder, however many rows."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -99,14 +116,23 @@ class StoredTable:
         base = _Commit(latest.version, latest.schema, kept, latest.progress)
         self._commit(base, rows, progress, audit)
 
+    def compact(self, writes: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that at least `writes` writes have added to by `merge` of them."""
+        latest = self._latest()
+        counts = Counter(map(_partition_name, latest.folders))
+        kept = [folder for folder in latest.folders if counts[_partition_name(folder)] < writes]
+        if scattered := sorted(set(latest.folders) - set(kept)):
+            base = _Commit(latest.version, latest.schema, kept, latest.progress)
+            self._commit(base, merge(self._scan(latest.schema, scattered)), None, None)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which can be removed once no job is using the table."""
         in_use = set(self._latest().folders)
         writes_in_use = {folder.split("/")[0] for folder in in_use}
-        writes = {name for name in self._folder.names() if name.startswith("write=")}
+        writes = set(self._folder.names("_versions"))
         partitions = {folder for write in writes_in_use for folder in self._partitions_in(write)}
         unused = (writes - writes_in_use) | (partitions - in_use)
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+        return [f"{self._versions}/{folder}" for folder in sorted(unused)]
 
     def _commit(self, base: _Commit, rows: DataFrame, progress: Any, audit: Audit | None) -> None:
         if base.schema is not None:
@@ -117,18 +143,18 @@ class StoredTable:
         if audit is not None:
             changed = {_partition_name(folder) for folder in written}
             audit(self._scan(schema, [f for f in folders if _partition_name(f) in changed]))
-        commit = _Commit(
-            base.version + 1, schema, folders, base.progress if progress is None else progress
-        )
+        progress = base.progress if progress is None else progress
+        commit = _Commit(base.version + 1, schema, folders, progress, written)
         self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        rows.write.parquet(f"{self._versions}/{write}", partitionBy=self.partition_by)
         return [write] if self.partition_by is None else self._partitions_in(write)
 
     def _partitions_in(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
+        names = self._folder.names(f"_versions/{write}")
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _latest(self) -> _Commit:
         """Versions have no gaps, so a few probes find the last however long the history is."""
@@ -157,11 +183,11 @@ class StoredTable:
             columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*columns).limit(0)
         reader = self.spark.read.schema(StructType.fromJson(schema_json).add("write", "string"))
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self._versions}/{folder}" for folder in folders]
         # Left alone, Spark starts a task for each folder just to list it.
         cores = self.spark.sparkContext.defaultParallelism
         with unless_configured(self.spark, {_LISTING_TASKS: str(cores)}):
-            return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+            return reader.option("basePath", self._versions).parquet(*paths).select(*schema.names)
 
 
 def _commit_name(version: int) -> str:

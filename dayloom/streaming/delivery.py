@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from dayloom.operators.batches import in_arrival_order
+from dayloom.operators.batches import arrival_batch
 from dayloom.sources import StoredTable, job_folder, read_stream, read_table
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
@@ -46,7 +46,9 @@ def replay(
     """
     folder = job_folder(spark, f"{table}-stream")
     inbox = f"{folder}/inbox"
-    for batch in in_arrival_order(read_table(spark, data_dir, table), arrived, batches):
-        batch.write.mode("append").parquet(inbox)
+    rows = read_table(spark, data_dir, table)
+    batch = arrival_batch(rows, arrived, rows.columns[0], batches)
+    for number in range(batches):
+        rows.where(batch == number).write.mode("append").parquet(inbox)
         catch_up(job(read_stream(spark, inbox, table), folder))
     return folder

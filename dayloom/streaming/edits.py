@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dayloom.operators.journal import id_range
 from dayloom.operators.requests import valid_requests
 from dayloom.operators.upserts import cached, upsert
-from dayloom.plans.calendars.build import DEFAULT_SHARDS, calendar_shard
 from dayloom.plans.calendars.corrections import (
     DAY_KEY,
     EDIT_ORDER,
@@ -36,11 +36,12 @@ def edits_in_force_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def edits_in_force_writer(
-    edits: DataFrame, folder: str, specs: DataFrame, shards: int = DEFAULT_SHARDS
+    edits: DataFrame, folder: str, specs: DataFrame, calendars_per_shard: int = 32
 ) -> DataStreamWriter:
     """Upsert edits that fit a day of a requested calendar, and quarantine the others once each.
 
-    A batch rewrites the shards of the calendars that it edits. Keep `shards` the same for a folder.
+    A shard is a range of calendar ids, so more calendars make more shards, and a batch rewrites
+    only those that it edits. Keep `calendars_per_shard` the same for a folder.
     """
     spark = edits.sparkSession
     calendars = valid_requests(specs).select("calendar_id", "start_date", "end_date")
@@ -54,7 +55,7 @@ def edits_in_force_writer(
                 accepted = screened.where("reason IS NULL").select(
                     *batch.columns,
                     F.expr("1L AS edit_count"),
-                    calendar_shard(shards).alias("shard"),
+                    id_range("calendar_id", calendars_per_shard).alias("shard"),
                 )
                 upsert(in_force, accepted, _last_edit_of_each_day, batch_id)
 

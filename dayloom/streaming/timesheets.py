@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.functions.money import HOURS, total
 from dayloom.functions.periods import period_start
+from dayloom.operators.journal import id_range
 from dayloom.sources import StoredTable
 from dayloom.streaming.delivery import checkpointed, replay
 from dayloom.streaming.totals import RunningTotals
@@ -29,9 +30,8 @@ def period_hours_table(spark: SparkSession, folder: str) -> StoredTable:
 def period_hours_writer(revisions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the totals equal to those of each entry's highest revision so far."""
     table = period_hours_table(revisions.sparkSession, folder)
-    totals = RunningTotals(
-        table, _period_totals, _PERIOD_KEY, "entry_count", record_id="entry_id", revision="revision"
-    )
+    identity = id_range("entry_id"), "entry_id", "revision"
+    totals = RunningTotals(table, _period_totals, _PERIOD_KEY, "entry_count", *identity)
     records = revisions.drop("pay_code", "submitted_at")
     return checkpointed(records, folder).foreachBatch(totals.apply_batch)
 

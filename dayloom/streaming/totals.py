@@ -1,6 +1,6 @@
 """Stored totals of a stream whose records are repeated, and perhaps revised, however much later.
 
-Exact totals need a memory of every record. It is kept in a journal table and not in Spark's state
+Exact totals need a memory of every record. It is kept in a `Journal` and not in Spark's state
 store, which could never expire it, fixes its number of partitions for good, and receives all the
 copies of a record in one task.
 """
@@ -10,63 +10,42 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.operators.revisions import latest_versions, newer_versions, unseen_rows
+from dayloom.operators.journal import Journal
 from dayloom.operators.upserts import add_to_totals
 from dayloom.sources import StoredTable
-from dayloom.streaming.delivery import is_pending
 
 
 @dataclass(frozen=True)
 class RunningTotals:
     """Keeps `table` equal to the totals of the records seen so far.
 
-    Each record, named by `record_id`, counts once: with its highest `revision` if that column is
-    given. `totals_of` sums any records into rows of the table, by `key` and the partition column. A
-    total whose `count` column falls to 0 is deleted.
-
-    After every `compact_every` batches the journal is rewritten with one row for each record.
+    `totals_of` sums any records into rows of the table, by `key` and the partition column. A total
+    whose `count` column falls to 0 is deleted. The other fields are those of the `Journal`, which
+    makes each record count once, with its highest revision.
     """
 
     table: StoredTable
     totals_of: Callable[[DataFrame], DataFrame]
     key: Sequence[str]
     count: str
+    partition: Column
     record_id: str
     revision: str | None = None
-    compact_every: int = 100
-
-    def apply_batch(self, records: DataFrame, batch_id: int) -> None:
-        """Journal the batch's news, then add it to the totals; neither is ever done twice."""
-        journal = StoredTable(self.table.spark, f"{self.table.path}_journal", partition_by="batch")
-        batch = {"batch": F.lit(batch_id)}
-        if is_pending(journal, batch_id):
-            known = journal.read() if journal.exists() else records.limit(0)
-            news = self._news(records, known.select(*records.columns))
-            journal.append(news.withColumns(batch), batch_id)
-        if is_pending(self.table, batch_id):
-            postings = self._postings(journal.read([batch_id]))
-            add_to_totals(self.table, postings, self.key, self.count, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            journal.replace(self._current(journal.read()).withColumns(batch), batch_id)
-
-    def _news(self, records: DataFrame, known: DataFrame) -> DataFrame:
-        if self.revision is None:
-            return unseen_rows(records, known, self.record_id)
-        return newer_versions(records, known, self.record_id, self.revision)
-
-    def _current(self, journal: DataFrame) -> DataFrame:
-        if self.revision is None:
-            return journal
-        return latest_versions(journal, [self.record_id], [self.revision])
-
-    def _postings(self, news: DataFrame) -> DataFrame:
-        """The totals of the new records, and the reversal of those of the ones they replace."""
-        added = self.totals_of(news)
-        if self.revision is None:
-            return added
-        replaced = self.totals_of(news.where("replaced IS NOT NULL").select("replaced.*"))
-        amounts = set(added.columns) - {self.table.partition_by, *self.key}
-        return added.union(replaced.withColumns({name: -F.col(name) for name in amounts}))
+    compact_every: int = Journal.compact_every
+
+    def apply_batch(self, records: DataFrame, _batch_id: int) -> None:
+        """Add a batch's news to the totals. A batch that is handed over again holds none."""
+        identity = self.partition, self.record_id, self.revision
+        Journal(self.table, self._add, *identity, self.compact_every).post(records)
+
+    def _add(self, news: DataFrame, number: int) -> None:
+        """Add the totals of the new records, and take back those of the ones that they replace."""
+        postings = self.totals_of(news)
+        if self.revision is not None:
+            replaced = self.totals_of(news.where("replaced IS NOT NULL").select("replaced.*"))
+            amounts = set(postings.columns) - {self.table.partition_by, *self.key}
+            postings = postings.union(replaced.withColumns({n: -F.col(n) for n in amounts}))
+        add_to_totals(self.table, postings, self.key, self.count, number)

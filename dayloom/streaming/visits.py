@@ -10,6 +10,7 @@ from dayloom.functions.dates import week_start
 from dayloom.functions.money import total
 from dayloom.operators.holidays import with_holidays
 from dayloom.operators.joins import join_days
+from dayloom.operators.journal import calendar_month
 from dayloom.plans.calendars.coverage import stored_dimension
 from dayloom.policy import SUPPORTED_SPAN
 from dayloom.sources import StoredTable
@@ -73,7 +74,9 @@ def weekly_visits_writer(visits: DataFrame, folder: str) -> DataStreamWriter:
     There is no watermark: one visit dated in the future would make it drop all the others.
     """
     table = weekly_visits_table(visits.sparkSession, folder)
-    totals = RunningTotals(table, _weekly_totals, _WEEK_KEY, "visit_count", record_id="visit_id")
+    totals = RunningTotals(
+        table, _weekly_totals, _WEEK_KEY, "visit_count", calendar_month("dt"), "visit_id"
+    )
     records = visits.where("arrived_at IS NOT NULL").selectExpr(
         "visit_id", "office_id", "fee", "date(arrived_at) AS dt", "date(loaded_at) AS loaded_on"
     )

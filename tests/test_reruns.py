@@ -25,6 +25,8 @@ def expected(name, data_dir):
         ("widen_and_backfill", 3),
         ("visit_fact_load", 2),
         ("receipt_feed_load", 2),
+        ("fiscal_summary_refresh", 2),
+        ("fiscal_summary_refresh", 5),
     ],
 )
 def test_a_crash_and_two_more_runs(
@@ -158,6 +160,6 @@ def test_refreshes_add_up_to_one_full_build(spark, awkward_data, warehouse, cras
     assert visits.refresh_summary(table, raw)
     assert not visits.refresh_summary(table, raw)
     assert not visits.refresh_summary(table, raw, datetime(2022, 1, 1))
-    summary = table.read()
+    summary = table.read().drop("visits_before")
     full_build = expected("fiscal_summary_refresh", awkward_data).select(summary.columns)
     assert_same_table(summary, full_build)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from dayloom import Constraints, ConstraintViolation, StoredTable, build_calendar
 from dayloom.operators.upserts import add_to_totals
@@ -31,6 +32,16 @@ def test_a_dimension_stored_twice_reads_back_once_and_unchanged(spark, warehouse
     assert_same_table(table.read(), calendar.toArrow())
 
 
+def test_other_readers_cannot_see_old_versions_beside_the_new(spark, table, rows):
+    table.replace(rows((JANUARY, 1)))
+    table.replace(rows((JANUARY, 2)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+    table.create_view("months")
+    assert rows_of(spark.sql("SELECT * FROM months")) == [(JANUARY, 2)]
+    assert rows_of(spark.read.parquet(*table.live_folders())) == [(2,)]
+
+
 def test_a_table_that_was_never_stored(table):
     assert not table.exists() and table.progress() is None
     with pytest.raises(FileNotFoundError):
