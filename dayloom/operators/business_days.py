@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.dates import weekend_days_through
 from dayloom.functions.holidays import STANDARD_HOLIDAYS, HolidayRule
-from dayloom.operators.holidays import HOLIDAY_SPAN, with_business_day
+from dayloom.operators.holidays import holidays_in, with_business_day
 from dayloom.operators.joins import broadcast_days, join_days
 from dayloom.operators.spine import days_of, each_day
-from dayloom.policy import CALENDAR_SPAN, CLOSING_TIME, OPENING_TIME, Span
+from dayloom.policy import ALL_DAYS, CALENDAR_SPAN, CLOSING_TIME, OPENING_TIME, SUPPORTED_SPAN, Span
 
-# How far beyond its span a calendar looks for the nearest business day or holiday.
-_MARGIN_DAYS = 400
+# Weeks, and comparisons with the year before, reach beyond the days that facts can have.
+PERIOD_SPAN = SUPPORTED_SPAN.widened(366)
 
 
 def number_business_days(days: DataFrame, calendar_key: str) -> DataFrame:
@@ -39,7 +39,7 @@ def number_business_days(days: DataFrame, calendar_key: str) -> DataFrame:
 def business_days_per(
     spark: SparkSession,
     period_start: Column,
-    span: Span = HOLIDAY_SPAN,
+    span: Span = PERIOD_SPAN,
     rules: Sequence[HolidayRule] = STANDARD_HOLIDAYS,
 ) -> DataFrame:
     """Each period's first day `dt`, with its number of `business_days` in `span`.
@@ -55,9 +55,8 @@ class BusinessCalendar:
     """The business days of a span. Its operators give null for a date outside that span.
 
     `days` has one row per day `dt` of the span, with `is_business_day`, `holiday_name`, the counts
-    of `number_business_days`, the nearest business days `preceding_day` and `following_day` (`dt`
-    itself if it is one), and the holidays `previous_holiday` (before `dt`) and `next_holiday` (on
-    or after it), each a struct of `dt` and `holiday_name`.
+    of `number_business_days`, and the nearest business days `preceding_day` and `following_day`
+    (`dt` itself if it is one). Rules that leave a whole year without a business day have none.
     """
 
     def __init__(
@@ -66,21 +65,17 @@ class BusinessCalendar:
         span: Span = CALENDAR_SPAN,
         rules: Sequence[HolidayRule] = STANDARD_HOLIDAYS,
     ) -> None:
-        self.span = span
-        reach = span.widened(_MARGIN_DAYS)
+        self.span, self.rules = span, rules
+        reach = span.widened(366)
         calendar = spark.range(1, numPartitions=1).toDF("calendar_id")
         days = each_day(calendar, *reach.ends())
         days = number_business_days(with_business_day(days, "dt", rules, reach), "calendar_id")
 
         forwards, backwards = _so_far("calendar_id", "dt"), _so_far("calendar_id", F.desc("dt"))
-        earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
         business_day = F.last(F.expr("if(is_business_day, dt, NULL)"), ignorenulls=True)
-        holiday = F.last(F.expr("if(is_holiday, struct(dt, holiday_name), NULL)"), ignorenulls=True)
         neighbours = {
             "preceding_day": business_day.over(forwards),
             "following_day": business_day.over(backwards),
-            "previous_holiday": holiday.over(earlier),
-            "next_holiday": holiday.over(backwards),
         }
         self.days = days.withColumns(neighbours).where(span.holds("dt")).drop("calendar_id")
 
@@ -151,16 +146,27 @@ class BusinessCalendar:
     def with_nearest_holidays(self, df: DataFrame, day: Column | str) -> DataFrame:
         """Add `previous_holiday` with `days_since`, and `next_holiday` with `days_until`.
 
-        On a holiday, the next one is that holiday, 0 days away.
+        On a holiday, the next one is that holiday, 0 days away. Both may lie any distance outside
+        the span, and are null only if the rules give no such holiday in any year.
         """
-        return self.attach(
-            df,
-            day,
-            previous_holiday="previous_holiday.holiday_name",
-            days_since="datediff(dt, previous_holiday.dt)",
-            next_holiday="next_holiday.holiday_name",
-            days_until="datediff(next_holiday.dt, dt)",
+        holidays = holidays_in(df.sparkSession, ALL_DAYS, self.rules)
+        never = df.sparkSession.range(1, numPartitions=1).select(F.lit(None))
+        gaps = (
+            holidays.selectExpr("struct(dt, holiday_name) AS next")
+            .union(never)
+            .coalesce(1)
+            .withColumn("previous", F.lag("next").over(Window.orderBy(F.asc_nulls_last("next.dt"))))
+        )
+        first, last = self.span.ends()
+        gap_days = F.greatest(F.date_add("previous.dt", 1), first), F.least("next.dt", last)
+        neighbours = each_day(gaps, *gap_days).selectExpr(
+            "dt AS _key",
+            "previous.holiday_name AS previous_holiday",
+            "datediff(dt, previous.dt) AS days_since",
+            "next.holiday_name AS next_holiday",
+            "datediff(next.dt, dt) AS days_until",
         )
+        return join_days(df, day, neighbours, self.span, key="_key")
 
     def with_business_seconds(
         self,

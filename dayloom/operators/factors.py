@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ def fit_two_factors(
     exposure: str,
     observed: str,
     tolerance: float = 1e-13,
-    max_sweeps: int = 1000,
+    max_sweeps: int = 40_000,
 ) -> DataFrame:
     """Add `fitted_rate`: the product of one multiplier for the level of each of the two `factors`.
 
@@ -27,7 +28,9 @@ def fit_two_factors(
 
     `cells` has one row per group and pair of non-null levels, so a group is as small as its table
     of levels whatever was counted. Each group becomes one row and iterates inside its task, until
-    no multiplier moves by more than `tolerance` of itself; there is no job for each sweep.
+    no multiplier moves by more than `tolerance` of itself; there is no job for each sweep. A group
+    that has not settled after about `max_sweeps` fails the query. That happens where cells without
+    exposure leave no product that keeps all the totals.
     """
     first, second = factors
 
@@ -55,17 +58,24 @@ def fit_two_factors(
             map_values(state.now), map_values(state.before),
             (now, before) -> abs(now - before) <= {tolerance} * now
         ))"""
+    # With two nested loops, a group that has settled skips the remaining sweeps in few steps.
+    turns = f"sequence(1, {math.isqrt(max_sweeps) + 1})"
+    some_sweeps = f"""
+        aggregate({turns}, state, (state, number) -> if(
+            {settled}, state, named_struct('now', {sweep}, 'before', state.now)
+        ))"""
     second_multipliers = f"""
         aggregate(
-            sequence(1, {max_sweeps}),
+            {turns},
             named_struct(
                 'now', transform_values(_by_second, (level, line) -> 1D),
                 'before', transform_values(_by_second, (level, line) -> 0D)
             ),
-            (state, number) -> if(
-                {settled}, state, named_struct('now', {sweep}, 'before', state.now)
+            (state, number) -> if({settled}, state, {some_sweeps}),
+            state -> if(
+                {settled}, state.now, raise_error('the fit did not settle in {max_sweeps} sweeps')
             )
-        ).now"""
+        )"""
 
     groups = cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_cells"))
     fitted = (

@@ -19,13 +19,13 @@ from dayloom.functions.holidays import (
 )
 from dayloom.functions.labels import DAY_NAMES, day_name
 from dayloom.operators.joins import join_days
-from dayloom.operators.rule_sets import rule_dates, rule_table, settle_clashes
-from dayloom.policy import SUPPORTED_SPAN, Span
+from dayloom.operators.rule_sets import most_dates_per_rule, rule_dates, rule_table, settle_clashes
+from dayloom.policy import ALL_DAYS, Span
 
 DAY_CLASSES = [*DAY_NAMES, "Holiday"]
 
-# Weeks, and comparisons with the year before, reach beyond the days that facts can have.
-HOLIDAY_SPAN = SUPPORTED_SPAN.widened(366)
+# About 30 MB. The standard rules give some 145,000 holidays in all the years to 9999.
+_MAX_BROADCAST_HOLIDAYS = 500_000
 
 
 def holidays_in(
@@ -40,15 +40,18 @@ def with_holidays(
     df: DataFrame,
     column: Column | str,
     rules: Sequence[HolidayRule] = STANDARD_HOLIDAYS,
-    span: Span = HOLIDAY_SPAN,
+    span: Span = ALL_DAYS,
 ) -> DataFrame:
     """Add `is_holiday` and `holiday_name` to a table or stream, without moving its rows.
 
-    A date that is null or outside `span` is no holiday.
+    A null date is no holiday. A shorter `span` saves time where the dates are known to lie in it;
+    for one that does not, `is_holiday` is null.
     """
     holidays = holidays_in(df.sparkSession, span, rules).select("dt", "holiday_name")
-    return join_days(df, column, holidays, span).withColumn(
-        "is_holiday", F.isnotnull("holiday_name")
+    is_small = len(rules) * most_dates_per_rule(span) <= _MAX_BROADCAST_HOLIDAYS
+    is_known = F.coalesce(span.holds(column), F.lit(True))
+    return join_days(df, column, holidays, span, is_small=is_small).withColumn(
+        "is_holiday", F.when(is_known, F.isnotnull("holiday_name"))
     )
 
 
@@ -56,7 +59,7 @@ def with_business_day(
     df: DataFrame,
     column: Column | str,
     rules: Sequence[HolidayRule] = STANDARD_HOLIDAYS,
-    span: Span = HOLIDAY_SPAN,
+    span: Span = ALL_DAYS,
 ) -> DataFrame:
     """Add the holiday columns and `is_business_day`: Monday to Friday, and not a holiday."""
     is_off = is_weekend(column) | F.col("is_holiday")
@@ -67,10 +70,10 @@ def with_day_class(
     df: DataFrame,
     column: Column | str,
     rules: Sequence[HolidayRule] = STANDARD_HOLIDAYS,
-    span: Span = HOLIDAY_SPAN,
+    span: Span = ALL_DAYS,
 ) -> DataFrame:
     """Add the holiday columns and `day_class`: 'Holiday', or else the name of the weekday."""
-    day_class = F.when(F.col("is_holiday"), "Holiday").otherwise(day_name(column))
+    day_class = F.when(F.col("is_holiday"), "Holiday").when(~F.col("is_holiday"), day_name(column))
     return with_holidays(df, column, rules, span).withColumn("day_class", day_class)
 
 

@@ -21,17 +21,25 @@ def broadcast_days(days: DataFrame, span: Span) -> DataFrame:
 
 
 def join_days(
-    facts: DataFrame, column: Column | str, days: DataFrame, span: Span, key: str = "dt"
+    facts: DataFrame,
+    column: Column | str,
+    days: DataFrame,
+    span: Span,
+    key: str = "dt",
+    *,
+    is_small: bool = False,
 ) -> DataFrame:
     """Add the other columns of `days` for each fact's date; nulls where `days` lacks that date.
 
     `days` has at most one row for each date `key` of `span`. Columns of the same name are replaced.
+    `is_small` says that it can be broadcast however long the span is.
     """
     added = [name for name in days.columns if name != key]
     # For an integer key Spark builds a plain array, and for a date a slower hash table.
     lookup = days.select(F.unix_date(key).alias("_day_number"), *added)
     keyed = facts.withColumn("_day_number", F.unix_date(F.to_date(column))).drop(*added)
-    return keyed.join(broadcast_days(lookup, span), "_day_number", "left").drop("_day_number")
+    lookup = F.broadcast(lookup) if is_small else broadcast_days(lookup, span)
+    return keyed.join(lookup, "_day_number", "left").drop("_day_number")
 
 
 def lookup_join(

@@ -52,11 +52,16 @@ def with_rule_set_holidays(
 ) -> DataFrame:
     """Add the column `name`: the holiday that each row's `rule_set_id` puts on its `dt`.
 
-    Rows with a null `rule_set_id` get the rules that have none, such as those of `rule_table`.
+    Rows with a null `rule_set_id` get the rules that have none, such as those of `rule_table`. A
+    date outside `span` fails the query, since a null name would pass it off as no holiday.
     """
     keys = ["rule_set_id", "dt"]
     holidays = expand_rules(rules, span).select(*keys, F.col("holiday_name").alias(name))
-    return lookup_join(df, holidays, keys, null_safe=True, fan_out=most_dates_per_rule(span))
+    named = lookup_join(df, holidays, keys, null_safe=True, fan_out=most_dates_per_rule(span))
+    refusal = F.expr(f"dt || ' lies outside the holidays of {span.first}..{span.last}'")
+    return named.withColumn(
+        name, F.when(~span.holds("dt"), F.raise_error(refusal)).otherwise(F.col(name))
+    )
 
 
 def most_dates_per_rule(span: Span = SUPPORTED_SPAN) -> int:

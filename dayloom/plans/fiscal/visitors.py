@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dayloom.functions import fiscal
 from dayloom.functions.dates import boundaries_between, month_number
 from dayloom.functions.money import total
-from dayloom.operators.business_days import business_days_per
-from dayloom.operators.holidays import HOLIDAY_SPAN
+from dayloom.operators.business_days import PERIOD_SPAN, business_days_per
 from dayloom.operators.joins import join_days, lookup_join
 from dayloom.plans.facts import count_visits, dated_visits, unique_visits
 from dayloom.policy import CALENDAR_SPAN, Span
@@ -116,8 +115,8 @@ def fiscal_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     prior_lengths = lengths.withColumnRenamed("business_days", "prior_business_days")
     growth = F.try_divide("visit_count", "prior_visits")
     return (
-        join_days(months, "month", lengths, HOLIDAY_SPAN)
-        .transform(join_days, F.add_months("month", -12), prior_lengths, HOLIDAY_SPAN)
+        join_days(months, "month", lengths, PERIOD_SPAN)
+        .transform(join_days, F.add_months("month", -12), prior_lengths, PERIOD_SPAN)
         .select(
             "office_id",
             fiscal.fiscal_year("month").alias("fiscal_year"),

@@ -21,7 +21,10 @@ _FORECAST_FROM = date(2024, 4, 1)
 _HALF_LIFE_DAYS = 270
 # Traffic rises over the last days of a month.
 _MONTH_END_DAYS = 3
-_OUTLIER_FACTOR = 4
+# Added to every day, so that even a very sparse history has a fit.
+_PRIOR_VISITS = 0.01
+# Sums of decimals do not depend on the order of the rows.
+_EXACT_WEIGHT = "decimal(13, 12)"
 
 
 def seasonal_profile_fit(
@@ -88,7 +91,7 @@ def forecast_visits(
     office = Window.partitionBy("office_id").orderBy("dt")
     office = office.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     age = F.datediff(F.lit(forecast_from), "dt")
-    weight = F.when(F.col("is_example"), F.pow(0.5, age / _HALF_LIFE_DAYS))
+    weight = F.col("weight") * F.pow(0.5, age / _HALF_LIFE_DAYS)
     count, expected = F.col("visit_count"), F.col("network_visits")
     level = F.try_divide(F.sum(weight * count).over(office), F.sum(weight * expected).over(office))
     return (
@@ -105,23 +108,24 @@ def forecast_visits(
 
 
 def _network_shape(grid: DataFrame, span: Span, forecast_from: date) -> DataFrame:
-    """The `network_visits` to expect on each day `dt`, and whether it `is_example` to learn from.
+    """The `network_visits` to expect on each day `dt`, and the `weight` of each training day.
 
-    The examples are the days before the forecast, except those with several times the visits of a
-    busy day of their kind. Such a day is a bulk upload under one date, and will not come again.
+    Every day before the forecast is learned from, under a pseudo-Huber loss: its weight falls
+    smoothly with its distance from the median of its month and kind of day. A peak that comes every
+    year is that median, while a bulk upload under one date cannot outweigh the days around it.
     """
     days = grid.groupBy("dt").agg(F.sum("visit_count").alias("visit_count"))
     known = F.when(F.col("dt") < forecast_from, F.col("visit_count"))
-    busy_day = F.percentile(known, 0.9).over(Window.partitionBy("day_class"))
+    usual = F.median(known).over(Window.partitionBy(F.month("dt"), "day_class"))
     season = F.expr(f"month(dt) * 2 + int(datediff(last_day(dt), dt) < {_MONTH_END_DAYS})")
     cells = (
         with_day_class(days, "dt", span=span)
-        .withColumn("is_example", known <= _OUTLIER_FACTOR * (busy_day + 1))
+        .withColumn("weight", (1 / F.hypot(1.0, (known - usual) / (usual + 1))).cast(_EXACT_WEIGHT))
         .groupBy(season.alias("season"), "day_class")
         .agg(
-            F.count_if("is_example").alias("day_count"),
-            F.expr("sum(if(is_example, visit_count, 0)) AS visit_count"),
-            F.collect_list(F.struct("dt", "is_example")).alias("days"),
+            F.expr("double(nvl(sum(weight), 0)) AS day_count"),
+            F.expr(f"double(nvl(sum(weight * (visit_count + {_PRIOR_VISITS})), 0)) AS visit_count"),
+            F.collect_list(F.struct("dt", "weight")).alias("days"),
         )
     )
     fitted = fit_two_factors(cells, [], ("season", "day_class"), "day_count", "visit_count", 1e-6)

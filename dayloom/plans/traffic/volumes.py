@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.dates import week_start
 from dayloom.functions.labels import week_label
-from dayloom.operators.business_days import business_days_per
-from dayloom.operators.holidays import HOLIDAY_SPAN, with_business_day, with_day_class
+from dayloom.operators.business_days import PERIOD_SPAN, business_days_per
+from dayloom.operators.holidays import with_business_day, with_day_class
 from dayloom.operators.joins import join_days
 from dayloom.operators.spine import days_of, fill_missing_days
 from dayloom.plans.facts import count_visits, office_ids, unique_visits
@@ -47,7 +47,7 @@ def weekly_office_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lengths = business_days_per(spark, week_start("dt"))
     busiest_first = Window.partitionBy("week_start").orderBy(F.desc("visit_count"))
-    return join_days(weeks, "week_start", lengths, HOLIDAY_SPAN).select(
+    return join_days(weeks, "week_start", lengths, PERIOD_SPAN).select(
         "office_id",
         "week_start",
         week_label("week_start", F.date_add("week_start", 6)).alias("week_label"),

@@ -71,6 +71,8 @@ DEFAULT_YEARS = 30
 CALENDAR_SPAN = Span.of_years(DEFAULT_START, DEFAULT_YEARS)
 # The days for which a calendar can be requested, and on which facts can be dated.
 SUPPORTED_SPAN = Span(date(1900, 1, 1), date(2099, 12, 31))
+# Every day of the years 1 to 9999.
+ALL_DAYS = Span(date.min, date.max)
 # The fiscal years that reports cover. Its last day is the report date.
 REPORTING_SPAN = Span(date(2017, 4, 1), date(2025, 3, 31))
 

@@ -84,3 +84,14 @@ def test_ranges_split_at_the_quarters_of_any_fiscal_year(spark):
         (day("2024-02-01"), day("2024-04-30"), day("2024-02-01")),
         (day("2024-05-01"), day("2024-05-01"), day("2024-05-01")),
     ]
+
+
+def test_the_nearest_holidays_may_lie_years_outside_the_span(spark):
+    def nearest(**years):
+        leap_day = HolidayRule("Leap Day", "fixed", 2, 29, **years)
+        sparse = BusinessCalendar(spark, Span(day("2021-06-01"), day("2022-06-01")), [leap_day])
+        new_year = frame(spark, "dt date", [(day("2022-01-01"),)])
+        return rows_of(sparse.with_nearest_holidays(new_year, "dt").drop("dt"))
+
+    assert nearest() == [("Leap Day", 672, "Leap Day", 789)]
+    assert nearest(last_year=2020) == [("Leap Day", 672, None, None)]

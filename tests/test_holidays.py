@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 import pytest
 from dateutil.easter import easter
+from pyspark.errors import SparkRuntimeException
 
 from dayloom import HolidayRule, Span, easter_holidays, holidays_in, with_holidays
+from dayloom.operators.rule_sets import with_rule_set_holidays
 from dayloom.policy import CALENDAR_SPAN
 from tests.support import day, frame, rows_of
 
@@ -112,3 +114,23 @@ def test_a_rule_reaches_across_new_year_from_the_year_it_is_in_force(spark):
 def test_an_incomplete_rule_in_code_is_an_error(kind):
     with pytest.raises(ValueError):
         HolidayRule("incomplete", kind, 8, 15)
+
+
+def test_holidays_come_in_every_year(spark):
+    dates = ["0001-01-01", "1898-07-01", "2102-12-25", "2102-12-28", "9999-12-25"]
+    days = frame(spark, "text string", [(text,) for text in dates]).selectExpr("date(text) AS dt")
+    assert rows_of(with_holidays(days, "dt").selectExpr("year(dt)", "holiday_name")) == [
+        (1, "New Year's Day"),
+        (1898, "Canada Day"),
+        (2102, None),
+        (2102, "Christmas Day"),
+        (9999, "Christmas Day"),
+    ]
+
+
+def test_a_date_that_was_not_looked_up_is_never_called_no_holiday(spark):
+    days = frame(spark, "dt date, rule_set_id bigint", [(day("2102-12-25"), 1), (None, 1)])
+    tagged = with_holidays(days, "dt", span=CALENDAR_SPAN)
+    assert rows_of(tagged, "dt", "is_holiday") == [(None, False), (day("2102-12-25"), None)]
+    with pytest.raises(SparkRuntimeException, match="2102-12-25 lies outside"):
+        with_rule_set_holidays(days, frame(spark, "holiday_rules", []), "name").collect()

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from dayloom import Span
 from dayloom.jobs import JOBS
@@ -41,6 +42,17 @@ def test_two_factors_are_recovered_from_uneven_exposure(spark):
     assert {row[:2]: row[2] for row in fitted} == pytest.approx(rates, rel=1e-10, abs=0)
 
 
+def test_a_slow_fit_goes_on_and_one_that_cannot_settle_fails(spark):
+    def rates(corner):
+        rows = [(1, 1, 1, corner), (1, 2, 1, 1000), (2, 1, 1, 1000), (2, 2, 0, 0)]
+        cells = frame(spark, "a int, b int, days int, n int", rows)
+        return [row[-1] for row in rows_of(fit_two_factors(cells, [], ("a", "b"), "days", "n"))]
+
+    assert rates(corner=1) == pytest.approx([1, 1000, 1000, 1e6], rel=1e-9)
+    with pytest.raises(SparkRuntimeException, match="did not settle"):
+        rates(corner=0)
+
+
 def test_the_seasonal_fit_is_a_product_that_keeps_every_margin(spark, awkward_data):
     key = ["office_id", "month", "day_class"]
     fit = JOBS["seasonal_profile_fit"](spark, awkward_data).toPandas().set_index(key).sort_index()
@@ -101,14 +113,20 @@ def test_the_forecast_beats_its_baselines_and_ignores_the_future(spark, sample_d
     assert blind.forecast_visits.equals(rows.forecast_visits)
 
 
-def test_a_bulk_upload_under_one_date_does_not_bend_the_forecast(spark):
+def test_every_day_is_learned_from_and_none_can_dominate(spark):
     span, forecast_from = Span(day("2021-01-01"), day("2023-12-31")), day("2023-01-01")
     usual = {dt: 10 if dt.isoweekday() <= 5 else 2 for dt in days_from(span.first, span.last)}
-    counts = [(1, dt, count) for dt, count in (usual | {day("2022-06-15"): 4000}).items()]
-    daily = frame(spark, "office_id int, dt date, visit_count bigint", counts)
-    forecast = forecast_visits(daily, daily.select("office_id").distinct(), span, forecast_from)
-    june = dict(rows_of(forecast.where("month(dt) = 6 AND day(dt) < 28"), "dt", "forecast_visits"))
-    assert june == pytest.approx({dt: usual[dt] for dt in june}, rel=0.05)
+
+    def june_forecast(unusual):
+        counts = [(1, dt, count) for dt, count in (usual | unusual).items()]
+        daily = frame(spark, "office_id int, dt date, visit_count bigint", counts)
+        days = forecast_visits(daily, daily.select("office_id").distinct(), span, forecast_from)
+        return dict(rows_of(days.where("month(dt) = 6 AND day(dt) < 28"), "dt", "forecast_visits"))
+
+    after_a_spike = june_forecast({day("2022-06-15"): 4000})
+    assert all(1.01 < visits / usual[dt] < 1.05 for dt, visits in after_a_spike.items())
+    yearly_peak = june_forecast({dt: 9 * count for dt, count in usual.items() if dt.month == 6})
+    assert yearly_peak == pytest.approx({dt: 9 * usual[dt] for dt in yearly_peak}, rel=0.01)
 
 
 def test_the_forecast_covers_every_office_on_odd_rows(spark, awkward_data):
