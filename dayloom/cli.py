@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     rebuild.add_argument("--data", required=True, help="the folder of the requests and rules")
     rebuild.add_argument("--warehouse", required=True, help="the folder of the stored calendars")
-    rebuild.add_argument("--shards", type=int, default=build.DEFAULT_SHARDS)
+    rebuild.add_argument("--shards", type=int, help="by default, more for more requests")
     rebuild.set_defaults(command=_rebuild)
 
     stream = commands.add_parser(

@@ -118,12 +118,15 @@ def build_calendar(
     return _cut_to_own_days(days, *span.ends()).select(*CALENDAR_COLUMNS)
 
 
-def build_calendars(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """What `build_calendar` gives, under its `calendar_id`, for every valid request in `specs`."""
+def build_calendars(specs: DataFrame, rules: DataFrame, group: Column | None = None) -> DataFrame:
+    """What `build_calendar` gives, under its `calendar_id`, for every valid request in `specs`.
+
+    Requests with the same value of `group` are built by as few tasks as an even load allows.
+    """
     settings = CalendarSettings(
         F.col("fiscal_start_month"), F.col("period_length"), F.col("period_anchor")
     )
-    days = _with_attributes(with_requested_holidays(requested_days(specs), rules), settings)
+    days = _with_attributes(with_requested_holidays(requested_days(specs, group), rules), settings)
     return _cut_to_own_days(days, "start_date", "end_date").select("calendar_id", *CALENDAR_COLUMNS)
 
 
@@ -155,12 +158,10 @@ def with_calendar(
     """Add all of `CALENDAR_COLUMNS` to a table or stream, for its date or timestamp `column`.
 
     A row whose date is null or outside `span` stays, with `is_holiday` false and nulls in the rest.
-    The columns are worked out once for each date and broadcast, so the facts do not move.
+    The columns are worked out once for each day of `span` and broadcast, so the facts are read once
+    and do not move.
     """
-    if facts.isStreaming:
-        days = days_of(facts.sparkSession, span)
-    else:
-        days = facts.select(F.to_date(column).alias("dt")).where(span.holds("dt")).distinct()
+    days = days_of(facts.sparkSession, span, days_per_task=10_000)
     calendar = describe_days(days, span, settings).selectExpr("dt AS _key", "*")
     return join_days(facts, column, calendar, span, key="_key").fillna({"is_holiday": False})
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dayloom import policy
 from dayloom.operators.spine import each_day, spread
 from dayloom.policy import SUPPORTED_SPAN
+from dayloom.sizing import tasks_for
 
 _DEFAULTS = {
     "start_date": policy.DEFAULT_START,
@@ -56,11 +57,16 @@ def rejected_requests(specs: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("_as_made.*", "reason")
 
 
-def requested_days(specs: DataFrame) -> DataFrame:
+def requested_days(specs: DataFrame, group: Column | None = None) -> DataFrame:
     """One row for each valid request and day `dt`, partitioned by `calendar_id`.
 
     A calendar has at most 73,049 days, so no request can overload its task, and windows and
-    aggregates by calendar need no further shuffle.
+    aggregates by calendar need no further shuffle. With `group`, tasks get even ranges of the
+    requests in the order of that expression instead.
     """
-    requests = spread(valid_requests(specs), "calendar_id", fan_out=policy.CALENDAR_SPAN.days)
+    requests, days = valid_requests(specs), policy.CALENDAR_SPAN.days
+    if group is None:
+        requests = spread(requests, "calendar_id", fan_out=days)
+    else:
+        requests = requests.repartitionByRange(tasks_for(requests, days), group, "calendar_id")
     return each_day(requests, "start_date", "end_date")

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from dayloom.policy import DEFAULT_START, DEFAULT_YEARS, Span
 from dayloom.sizing import tasks_for
 
-_DAYS_PER_TASK = 100_000
-
 
 def date_spine(
     spark: SparkSession, start: date = DEFAULT_START, years: int = DEFAULT_YEARS
@@ -21,9 +19,9 @@ def date_spine(
     return days_of(spark, Span.of_years(start, years))
 
 
-def days_of(spark: SparkSession, span: Span) -> DataFrame:
+def days_of(spark: SparkSession, span: Span, days_per_task: int = 100_000) -> DataFrame:
     """One row `dt` for each day of `span`."""
-    offsets = spark.range(span.days, numPartitions=math.ceil(span.days / _DAYS_PER_TASK))
+    offsets = spark.range(span.days, numPartitions=math.ceil(span.days / days_per_task))
     return offsets.selectExpr(f"date_add(DATE '{span.first}', int(id)) AS dt")
 
 

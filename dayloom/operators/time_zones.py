@@ -5,45 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.functions.dates import date_key
+from dayloom.functions.dates import date_key, week_start
 from dayloom.operators.columns import with_columns_once
 from dayloom.operators.joins import lookup_join
-from dayloom.policy import WAREHOUSE_CLOCK
+from dayloom.operators.spine import spread
+from dayloom.policy import SUPPORTED_SPAN, WAREHOUSE_CLOCK
+from dayloom.sources import materialize
 
 # The JVM also knows offsets, abbreviations and SystemV/ zones, which are not IANA place names.
 _AREA_AND_LOCATION = r"\A(?!SystemV/)[A-Za-z]+(/[A-Za-z0-9_+-]+)+\z"
+_WEEKS = SUPPORTED_SPAN.days // 7 + 1
 
 
 def with_local_time(
-    df: DataFrame, column: str, zone: str, clock: str = WAREHOUSE_CLOCK
+    df: DataFrame,
+    column: str,
+    zone: str,
+    zones: DataFrame | None = None,
+    clock: str = WAREHOUSE_CLOCK,
 ) -> DataFrame:
     """Add `local_time`, `local_date_key` and `day_shift` for a zoneless timestamp on `clock`.
 
     They are null unless the column `zone` is exactly an IANA name of the form Area/Location.
 
     Spark parses both zone names again for each row that it converts, which takes ten times as long
-    as adding an offset. So the offset is found once for each zone and day, and only the rows of
-    days on which the clocks change are converted one by one.
+    as adding an offset. So pass in `zones` a table with the likely values of `zone`. Their offsets
+    are found once for each week, and only rows in other zones, or in weeks in which the clocks
+    change, are converted one by one. The result is the same either way.
     """
-    dated = df.withColumn("_day", F.to_date(column))
-    midnight = F.col("_day").cast("timestamp_ntz")
-    at_start, at_end = (
-        F.convert_timezone(F.lit(clock), F.col("_zone"), moment) - moment
-        for moment in (midnight, midnight + F.expr("INTERVAL 1 DAY"))
+    local, timed = F.convert_timezone(F.lit(clock), _known_zone(F.col(zone)), column), df
+    if zones is not None:
+        weeks = df.withColumn("_week", week_start(F.to_date(column)))
+        offsets = materialize(_weekly_offsets(zones, zone, clock), "zone-offsets")
+        timed = lookup_join(weeks, offsets, [zone, "_week"])
+        local = F.coalesce(F.col(column) + F.col("_offset"), local)
+    return (
+        timed.withColumn("local_time", local)
+        .withColumn("local_date_key", date_key("local_time"))
+        .withColumn("day_shift", F.datediff("local_time", column))
+        .drop("_week", "_offset")
     )
-    offsets = (
-        dated.select(zone, "_day")
+
+
+def _weekly_offsets(zones: DataFrame, zone: str, clock: str) -> DataFrame:
+    """Each zone's `_offset` from `clock` in the supported weeks; null where it changes in one."""
+
+    def offset_at(days: Column) -> Column:
+        midnight = F.date_add("_week", days).cast("timestamp_ntz")
+        return F.convert_timezone(F.lit(clock), F.col("_zone"), midnight) - midnight
+
+    first, last = SUPPORTED_SPAN.ends()
+    weeks = F.sequence(week_start(first), last, F.expr("INTERVAL 7 DAYS"))
+    offsets = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(7)), offset_at))
+    return (
+        spread(zones.select(zone), zone, fan_out=_WEEKS)
         .distinct()
         .transform(with_columns_once, {"_zone": _known_zone(F.col(zone))})
-        .withColumn("_offset", F.when(at_start == at_end, at_start))
-    )
-    converted = F.convert_timezone(F.lit(clock), F.col("_zone"), column)
-    return (
-        lookup_join(dated, offsets, [zone, "_day"])
-        .withColumn("local_time", F.coalesce(F.col(column) + F.col("_offset"), converted))
-        .withColumn("local_date_key", date_key("local_time"))
-        .withColumn("day_shift", F.datediff("local_time", "_day"))
-        .drop("_day", "_zone", "_offset")
+        .withColumn("_week", F.explode(weeks))
+        .transform(with_columns_once, {"_offsets": offsets})
+        .select(zone, "_week", F.expr("if(size(_offsets) = 1, _offsets[0], NULL) AS _offset"))
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dayloom.operators.dimension import CALENDAR_COLUMNS, MANY_CALENDARS, build_calendars
 from dayloom.operators.requests import check_requests, rejected_requests
+from dayloom.operators.upserts import laid_out
 from dayloom.sources import StoredTable, job_folder, read_table
 
-# A shard is the unit in which calendars are replaced. It is written by as many tasks as it needs.
-DEFAULT_SHARDS = 8
+_MIN_SHARDS = 8
 
 
 def calendars_table(spark: SparkSession, warehouse: str) -> StoredTable:
@@ -23,9 +23,18 @@ def rejected_requests_table(spark: SparkSession, warehouse: str) -> StoredTable:
     return StoredTable(spark, f"{warehouse}/rejected_requests")
 
 
-def calendar_shard(shards: int = DEFAULT_SHARDS) -> Column:
-    """The shard of a `calendar_id`. Shuffles use the same hash, so a task writes few shards."""
-    return F.pmod(F.hash("calendar_id"), shards)
+def shard_count(specs: DataFrame) -> int:
+    """The shards for these requests: a power of two near the square root of their number.
+
+    A shard is the unit in which calendars are replaced. This way the share of the table that one
+    edit rewrites keeps falling as the table grows, and the list of its folders stays short.
+    """
+    return max(_MIN_SHARDS, 2 ** (specs.count().bit_length() // 2))
+
+
+def calendar_shard(shards: int) -> Column:
+    """The shard of a `calendar_id`."""
+    return F.pmod(F.xxhash64("calendar_id"), shards).cast("int")
 
 
 def calendar_dimensions_by_spec(
@@ -42,10 +51,10 @@ def calendar_dimensions_by_spec(
 
 
 def store_calendars(
-    specs: DataFrame, rules: DataFrame, warehouse: str, shards: int = DEFAULT_SHARDS
+    specs: DataFrame, rules: DataFrame, warehouse: str, shards: int | None = None
 ) -> StoredTable:
     """Replace the stored calendars in one step, provided the new ones keep their constraints."""
-    spark = specs.sparkSession
+    spark, shards = specs.sparkSession, shards or shard_count(specs)
     rejected_requests_table(spark, warehouse).replace(rejected_requests(specs))
     table = calendars_table(spark, warehouse)
     table.replace(_stored_rows(specs, rules, shards), {"shards": shards}, MANY_CALENDARS.enforce)
@@ -56,17 +65,18 @@ def rebuild_calendars(
     specs: DataFrame,
     rules: DataFrame,
     warehouse: str,
-    shards: int = DEFAULT_SHARDS,
-    shards_per_step: int = DEFAULT_SHARDS // 2,
+    shards: int | None = None,
+    shards_per_step: int | None = None,
     max_steps: int | None = None,
 ) -> bool:
     """Replace the stored calendars some shards at a time, and say whether that is finished.
 
     Each step commits its shards together with a fingerprint of the inputs. So after a failure at
     any point, or after `max_steps`, another call goes on from the last committed step. It starts
-    over if the inputs have changed or the last rebuild finished. Readers never see half a calendar.
+    over if the inputs have changed or the last rebuild finished. Readers always see every calendar
+    whole, in its older or its newer build. A step is half the shards unless that is over 64.
     """
-    spark = specs.sparkSession
+    spark, shards = specs.sparkSession, shards or shard_count(specs)
     table = calendars_table(spark, warehouse)
     build = {"shards": shards, "inputs": _fingerprint(specs, rules)}
     stored = table.progress() or {}
@@ -74,16 +84,17 @@ def rebuild_calendars(
     if done == 0:
         rejected_requests_table(spark, warehouse).replace(rejected_requests(specs))
 
-    rows = _stored_rows(specs, rules, shards)
+    if stored.get("shards", shards) != shards:
+        # A step replaces whole shards, so the older calendars first move to their new ones.
+        moved = table.read().withColumn("shard", calendar_shard(shards))
+        table.replace(laid_out(moved, table), {"shards": shards})
+
+    shards_per_step = shards_per_step or min((shards + 1) // 2, 64)
     for first in range(done, shards, shards_per_step)[:max_steps]:
         done = min(first + shards_per_step, shards)
-        step = rows.where(F.col("shard").between(first, done - 1))
-        progress = {**build, "shards_done": done}
-        if first == 0 and stored.get("shards") != shards:
-            # Calendars change shards, so none of the older shards can stay beside the new ones.
-            table.replace(step, progress, MANY_CALENDARS.enforce)
-        else:
-            table.replace_partitions(range(first, done), step, progress, MANY_CALENDARS.enforce)
+        requests = specs.where(calendar_shard(shards).between(first, done - 1))
+        step, progress = _stored_rows(requests, rules, shards), {**build, "shards_done": done}
+        table.replace_partitions(range(first, done), step, progress, MANY_CALENDARS.enforce)
     return done == shards
 
 
@@ -117,7 +128,7 @@ def audit_calendars(calendars: DataFrame, specs: DataFrame) -> DataFrame:
 
 def _stored_rows(specs: DataFrame, rules: DataFrame, shards: int) -> DataFrame:
     bookkeeping = {"edit_id": F.lit(None).cast("bigint"), "shard": calendar_shard(shards)}
-    return build_calendars(specs, rules).withColumns(bookkeeping)
+    return build_calendars(specs, rules, calendar_shard(shards)).withColumns(bookkeeping)
 
 
 def _fingerprint(specs: DataFrame, rules: DataFrame) -> str:

@@ -12,7 +12,7 @@ from dayloom.operators.dimension import CALENDAR_WIDTHS
 from dayloom.operators.joins import lookup_join
 from dayloom.operators.revisions import latest_versions
 from dayloom.operators.updates import update_from
-from dayloom.plans.calendars.build import calendars_table, store_calendars
+from dayloom.plans.calendars.build import calendar_shard, calendars_table, store_calendars
 from dayloom.sources import StoredTable, job_folder, materialize, read_table
 
 DAY_KEY = ["calendar_id", "date_key"]
@@ -54,26 +54,27 @@ def update_from_lookup(
 def apply_edits(edits: DataFrame, warehouse: str) -> None:
     """Overwrite each stored day with its last acceptable edit, nulls included; quarantine the rest.
 
-    `edits` is the whole log, so applying it again changes nothing. Shards without an acceptable
-    edit are not rewritten.
+    `edits` is the whole log. Only the shards of calendars that it names are read, and only those
+    that lack a winning edit are rewritten, so applying it again writes no calendar row.
     """
     spark = edits.sparkSession
     table = calendars_table(spark, warehouse)
-    spans = (
-        table.read()
-        .groupBy("calendar_id", "shard")
-        .agg(F.min("dt").alias("start_date"), F.max("dt").alias("end_date"))
+    shard = calendar_shard(table.progress()["shards"])
+    named = table.read(table.partitions_of(edits.withColumn("shard", shard)))
+    spans = named.groupBy("calendar_id", "shard").agg(
+        F.min("dt").alias("start_date"), F.max("dt").alias("end_date")
     )
     screened = materialize(screen_edits(edits, spans), "edits")
     rejected = screened.where("reason IS NOT NULL").select(*edits.columns, "reason")
     rejected_edits_table(spark, warehouse).replace(rejected)
 
-    accepted = screened.where("reason IS NULL")
-    winners = latest_versions(accepted, DAY_KEY, EDIT_ORDER)
-    touched = table.partitions_of(accepted)
-    new_values = winners.select(*DAY_KEY, *EDITED_VALUES, "edit_id")
-    updated = update_from(table.read(touched), new_values, DAY_KEY, check_keys=False)
-    table.replace_partitions(touched, updated)
+    winners = latest_versions(screened.where("reason IS NULL"), DAY_KEY, EDIT_ORDER)
+    applied = named.where("edit_id IS NOT NULL")
+    pending = materialize(winners.join(applied, [*DAY_KEY, "edit_id"], "left_anti"), "new-edits")
+    if touched := table.partitions_of(pending):
+        new_values = pending.select(*DAY_KEY, *EDITED_VALUES, "edit_id")
+        updated = update_from(table.read(touched), new_values, DAY_KEY, check_keys=False)
+        table.replace_partitions(touched, updated)
 
 
 def screen_edits(edits: DataFrame, calendars: DataFrame) -> DataFrame:

@@ -100,8 +100,8 @@ def local_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits with the time and day on their office's own clock; null where its zone is unusable."""
     visits = read_table(spark, data_dir, "visits").select("visit_id", "office_id", "arrived_at")
     zones = read_table(spark, data_dir, "offices").select("office_id", "time_zone")
-    local = with_local_time(lookup_join(visits, zones, ["office_id"]), "arrived_at", "time_zone")
-    return local.drop("arrived_at", "time_zone")
+    zoned = lookup_join(visits, zones, ["office_id"])
+    return with_local_time(zoned, "arrived_at", "time_zone", zones).drop("arrived_at", "time_zone")
 
 
 def fact_calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

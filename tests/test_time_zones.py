@@ -3,6 +3,8 @@
 from datetime import timedelta, timezone
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from dayloom.operators.time_zones import with_local_time
 
 # Whole and half-hour changes in both directions, and a day that Samoa skipped.
@@ -15,13 +17,14 @@ CHANGES = [
 ]
 
 
-def test_every_quarter_hour_around_a_change(spark):
+@pytest.mark.parametrize("zones_are_given", [False, True])
+def test_every_quarter_hour_around_a_change(spark, zones_are_given):
     starts = ", ".join(f"('{zone}', timestamp_ntz '{first}')" for zone, first in CHANGES)
     moments = spark.sql(f"""
         SELECT zone, explode(sequence(start, start + INTERVAL 4 DAYS, INTERVAL 15 MINUTES)) AS at
         FROM VALUES {starts} AS changes(zone, start)
     """)
-    rows = with_local_time(moments, "at", "zone").collect()
+    rows = with_local_time(moments, "at", "zone", moments if zones_are_given else None).collect()
     assert len(rows) == len(CHANGES) * (4 * 96 + 1)
     for row in rows:
         instant = row.at.replace(tzinfo=timezone(timedelta(hours=-8)))
