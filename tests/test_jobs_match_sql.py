@@ -1,6 +1,9 @@
 """Every job with an exact result returns what its DuckDB SQL returns."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dayloom.crosscheck import crosscheck_sql, sql_files
 from dayloom.jobs import JOBS
@@ -17,10 +20,18 @@ def pytest_generate_tests(metafunc):
 
 
 def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
+    """The plans of a job are that of its result and those of all that it writes on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        result = JOBS[name](spark, data_dir)
     assert_same_table(result, run_sql(crosscheck_sql(name), data_dir))
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    plans.append(plan_of(result))
+    assert [step for step in UNSCALABLE_STEPS if any(step in plan for plan in plans)] == []
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
