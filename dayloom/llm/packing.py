@@ -10,22 +10,27 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dayloom.llm.arrays import slices_by_size
 from dayloom.llm.tables import texts_of
+from dayloom.llm.words import split_words
 from dayloom.operators.joins import lookup_join
 from dayloom.sources import materialize
 
 _ID_BYTES = 4
-_MAX_CACHED_WORDS = 500_000
+_MAX_KNOWN_WORDS = 500_000
+# A word that most texts lack and most tokenizers have one id for.
+_MARK = "~"
 # The pieces of one length are numbered in this many independent lanes.
 _LANES = 256
 
@@ -38,6 +43,7 @@ _PIECE = pa.schema(
         "ids": pa.binary(),
     }
 )
+_KNOWN_WORD = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
@@ -60,9 +66,9 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = None, pack("<I", end_id)
-        for batch in slices_by_size(batches, max_bytes=2**19):
+        for batch in slices_by_size(batches, max_bytes=2**22):
             encoder = encoder or _Encoder(shared.value)
-            encoded = (encoder.by_word if by_word else encoder.whole)(batch["text"].to_pylist())
+            encoded = (encoder.by_word if by_word else encoder.whole)(batch["text"])
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 ids += end
@@ -95,8 +101,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         pa.schema(dict.fromkeys(_SLOT_COLUMNS, pa.int64())),
     )
 
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lanes = laned.groupBy("length", "lane").count().withColumn("before", earlier_lanes)
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    lanes = laned.groupBy("length", "lane").count().withColumn("before", so_far - F.col("count"))
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
     ranked = laned.join(lanes, ["length", "lane"]).select(
         "length", "row", (F.col("before") + F.row_number().over(in_lane) - 1).alias("rank")
@@ -196,16 +202,35 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def by_word(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        words = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        self._known.update(zip(new, self.whole([word.decode() for word in new]), strict=True))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+        self._mark = self._ids(_MARK)
+        self._known = pa.record_batch([[], []], _KNOWN_WORD)
+
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        words = split_words(texts)
+        known = self._known if self._known.num_rows < _MAX_KNOWN_WORDS else self._known[:0]
+        rows = np.array(pc.index_in(words.vocabulary, known["word"]).fill_null(-1))
+        new = words.vocabulary.filter(rows < 0)
+        rows[rows < 0] = known.num_rows + np.arange(len(new))
+        learned = (self._word_ids(new[at : at + 256]) for at in range(0, len(new), 256))
+        self._known = pa.concat_batches([known, *learned])
+        encoded = self._known["ids"].take(rows[words.ids])
+        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
+        return [ids[start:stop].tobytes() for start, stop in pairwise(offsets)]
+
+    def _word_ids(self, words: pa.Array) -> pa.RecordBatch:
+        """One call for all words, with a mark after each, unless the marks cannot be told apart."""
+        ids = self._ids(f" {_MARK} ".join([*words.to_pylist(), ""]))
+        marks = np.flatnonzero(np.isin(ids, self._mark))
+        if len(self._mark) == 1 and len(marks) == len(words):
+            offsets = np.append(0, marks - np.arange(len(marks)))
+            lists = pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
+        else:
+            lists = [self._ids(word) for word in words.to_pylist()]
+        return pa.record_batch([words, lists], _KNOWN_WORD)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
