@@ -7,6 +7,7 @@ the pieces of each length, and a piece's number gives its sequence and its place
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -136,15 +137,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def minimum_slack_bins(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Use up a stock of lengths: yields each combination that fills a bin, and how many it fills.
 
-    A bin starts with the longest piece left, so that long pieces are placed while there are still
-    short ones to go with them. The fullest combination stays so for as long as the stock holds it.
+    Each is the fullest that the stock allows, and stays so for as long as the stock holds it. Among
+    equals it is one with the longest piece, since long pieces need short ones to go with them. The
+    least slack around a length can only grow as the stock shrinks, so a heap of the last known
+    slacks finds the next combination with few trials.
     """
     left = dict(sorted(stock.items(), reverse=True))
-    while left:
-        longest = next(iter(left))
-        left[longest] -= 1
-        combination = _fullest(left, capacity - longest) + Counter([longest])
-        left[longest] += 1
+    heap = [(0, capacity - length) for length in left]
+    while heap:
+        least_slack, room = heap[0]
+        if (first := capacity - room) not in left:
+            heapq.heappop(heap)
+            continue
+        left[first] -= 1
+        combination = _fullest(left, room) + Counter([first])
+        left[first] += 1
+        if (slack := capacity - sum(combination.elements())) > least_slack:
+            heapq.heapreplace(heap, (slack, room))
+            continue
         bins = min(left[length] // copies for length, copies in combination.items())
         for length, copies in combination.items():
             left[length] -= bins * copies

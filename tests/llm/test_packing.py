@@ -18,13 +18,13 @@ from tests.support import frame, rows_of
 
 @given(st.lists(st.integers(1, 30), max_size=11))
 @settings(deadline=None, database=None)
-def test_each_bin_is_the_fullest_that_holds_the_longest_piece(lengths):
+def test_each_bin_is_the_fullest_that_the_remaining_pieces_allow(lengths):
     left = Counter(lengths)
     for combination, bins in minimum_slack_bins(Counter(lengths), 30):
         for _ in range(bins):
-            *others, longest = sorted(left.elements())
-            sums = {longest + sum(c) for n in range(left.total()) for c in combinations(others, n)}
-            assert combination <= left and longest in combination
+            pieces = list(left.elements())
+            sums = {sum(some) for n in range(len(pieces) + 1) for some in combinations(pieces, n)}
+            assert combination <= left
             assert sum(combination.elements()) == max(total for total in sums if total <= 30)
             left -= combination
     assert not left
