@@ -3,10 +3,17 @@
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables.
 All but the last return the columns of `documents`. Each result is written as Parquet under
 `spark.checkpoint.dir` and read back for the next stage, so a lost executor repeats no earlier one.
+
+Every stage reads whole texts, passes other columns and their nulls through whatever their names,
+and turns an empty table into an empty one.
+
+    spark-submit corpus_pipeline.py <folder of the tables> <new folder for the result>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +23,24 @@ from dayloom.llm.lines import dedup_lines
 from dayloom.llm.queries import TOXICITY_THRESHOLD, packing_layout, toxicity_model
 from dayloom.llm.tables import read_corpus_table
 from dayloom.llm.toxicity import drop_toxic
+from dayloom.session import build_session
 from dayloom.sources import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts match no clause."""
+    """Drop the documents that score as toxic.
+
+    Each row is judged by its text alone, so repeated rows fare alike. Null and empty texts score
+    like any other without abuse.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXICITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and drop documents that lose all of theirs.
 
-    `n_chars` follows a text that has changed. One that was null or empty from the start stays.
+    `n_chars` follows a text that has changed. One that was null or empty from the start stays, and
+    so does a row without an id. Repeated rows lose the same lines.
     """
     lost = "_".join(["lost", *docs.columns])
     changed = F.col(f"`{lost}`") > 0
@@ -40,17 +53,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the least id of each group of documents that share 80% of their 5-word shingles.
+
+    Of repeated rows one stays. Null and empty texts, and rows without an id, all stay.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Rows with one id, or all without one, stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
+    """Place every piece of every document in a sequence of at most 4096 tokens.
+
+    A null or empty text is a piece of one token. Repeated rows and those without an id are packed.
+    """
     return packing_layout(docs)
 
 
@@ -69,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the placed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
