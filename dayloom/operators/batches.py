@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def in_arrival_order(df: DataFrame, arrived: str, batches: int) -> list[DataFrame]:
+    """The rows of each `arrival_batch`, for a table whose first column is its id."""
+    batch = arrival_batch(df, arrived, df.columns[0], batches)
+    return [df.where(batch == number) for number in range(batches)]
+
+
 def arrival_batch(df: DataFrame, arrived: str, row_id: str, batches: int) -> Column:
     """Each row's batch, from 0. Batches are of about equal size, earliest `arrived` first.
 

@@ -9,6 +9,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from dayloom.functions.dates import date_from_key
 
@@ -48,7 +49,7 @@ class Constraints:
             for rules in (self._null_rules(), self._value_rules())
             if rules
         ]
-        if self.key:
+        if self.key and not self._is_key_proven_by_masks(df):
             keys = df.where(self._has_key()).groupBy(*self.key).agg(F.expr("count(*) AS _rows"))
             offenders.append(keys.where("_rows > 1").select(F.lit("primary_key"), *self.key))
         if not offenders:
@@ -113,6 +114,18 @@ class Constraints:
             F.min(F.when(F.expr("_place = 2"), F.col(row_id))).alias("first_repeat"),
         )
 
+    def _is_key_proven_by_masks(self, df: DataFrame) -> bool:
+        """Whether the key ends in an integer and is unique, by a bit mask for each 64 values.
+
+        For date keys this shuffles a row or two for each month, and not one for each day.
+        """
+        *others, last = self.key
+        if not isinstance(df.schema[last].dataType, IntegralType):
+            return False
+        repeats = f"count(*) > bit_count(bit_or(shiftleft(1L, int(`{last}` & 63)))) AS _repeats"
+        blocks = df.where(self._has_key()).groupBy(*others, F.shiftright(last, 6))
+        return blocks.agg(F.expr(repeats)).where("_repeats").isEmpty()
+
     def _has_key(self) -> Column:
         return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in self.key)]))
 
