@@ -30,6 +30,7 @@ WORD_CLASSES = {
     "quote": '" “ ” „ « »',
     "stop": ". ! ? ; but however",
 }
+CLASS_OF_WORD = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
 OTHER, BREAK = "other", "break"
 
 _ENDS = ("stop", BREAK)

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, shard_links: int = 500_000) -> DataFr
             joined = lookup_join(forest, above, ["root"])
             forest = joined.selectExpr("node", "nvl(higher, root) AS root")
         sharded = forest.distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)))
-        forest = materialize(sharded.groupBy("shard").applyInArrow(_contract, FOREST), "forest")
+        forest = materialize(sharded.groupBy("shard").applyInArrow(_flatten, FOREST), "forest")
         if shards == 1 or _is_flat(forest):
             return forest
 
@@ -63,7 +63,7 @@ class UnionFind:
         return pa.record_batch({"node": self._nodes[below], "root": roots[below]})
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def _flatten(links: pa.Table) -> pa.Table:
     sets = UnionFind(np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()]))
     sets.union(*np.arange(2 * links.num_rows).reshape(2, -1))
     return pa.Table.from_batches([sets.forest()])

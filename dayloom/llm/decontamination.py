@@ -25,7 +25,6 @@ from dayloom.llm.arrays import (
     offsets_of,
     owners,
     ranges,
-    runs_of,
     slices_by_size,
     spans_by_weight,
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import filterfalse
 
 # Elements by their part in a page's text.
 _BLOCKS = frozenset(
@@ -59,6 +60,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" or "comments-open" does not say what its element is.
+_STATE_CLASS = re.compile(r"^(category|has|no|tag|with)-|-(closed|enabled|open)$")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,12 +73,7 @@ class _Element:
         self.step, self.names, self.is_hidden, self.path = tag, frozenset(), False, ""
         if attributes:
             values = {name.lower(): "".join(v) for name, *v in _ATTRIBUTE.findall(attributes)}
-            # A class such as "category-social" or "has-sidebar" does not say what its element is.
-            classes = [
-                name
-                for name in values.get("class", "").split()
-                if not name.startswith(("category-", "has-", "no-", "tag-", "with-"))
-            ]
+            classes = list(filterfalse(_STATE_CLASS.search, values.get("class", "").split()))
             # A heading's id is made from its wording.
             own_id = "" if tag in _HEADINGS else values.get("id", "")
             named = " ".join([*classes, own_id, values.get("role", "")])

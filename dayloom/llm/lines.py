@@ -34,7 +34,8 @@ class LineSimilarity(NamedTuple):
     """When two lines count as copies, and how such pairs are looked for.
 
     A pair of similarity s is a candidate with probability 1 - (1 - s ** band_size) ** bands. With
-    the defaults that is 99.8% at the threshold and over 99.9999% at 0.9.
+    the defaults that is 99.8% at the threshold and over 99.9999% at 0.9. Beyond some hundred
+    million lines, wider and more bands, such as 32 of 8, keep chance candidates rare.
     """
 
     threshold: float = 0.8
