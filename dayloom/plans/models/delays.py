@@ -97,7 +97,10 @@ def score_cases(training: DataFrame, cases: DataFrame, model_path: str) -> DataF
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """`scored_cases`, their `late_share`, the `brier_score` and the area under the ROC, `auc`."""
+    """`scored_cases`, their `late_share`, the `brier_score` and the `estimated_auc`.
+
+    That area under the ROC curve is an estimate, because probabilities are first put into steps.
+    """
     steps = scores.groupBy(F.round(F.col("late_probability") * _ROC_STEPS).alias("step")).agg(
         F.expr("double(count_if(is_late)) AS late"),
         F.expr("double(count_if(NOT is_late)) AS punctual"),
@@ -108,5 +111,5 @@ def score_quality(scores: DataFrame) -> DataFrame:
         "bigint(coalesce(sum(late + punctual), 0)) AS scored_cases",
         "sum(late) / sum(late + punctual) AS late_share",
         "sum(squared_error) / sum(late + punctual) AS brier_score",
-        "try_divide(sum(late * outranked), sum(late) * sum(punctual)) AS auc",
+        "try_divide(sum(late * outranked), sum(late) * sum(punctual)) AS estimated_auc",
     )

@@ -145,7 +145,8 @@ def test_delays_are_predicted_without_seeing_them(spark, sample_data, tmp_path):
     auc = (np.sign(late[:, None] - punctual).mean() + 1) / 2
     assert auc >= 0.72
     reported = quality_table(spark, str(tmp_path), "case_delays").read().first()
-    assert (reported.scored_cases, reported.auc) == pytest.approx((len(rows), auc), abs=1e-3)
+    assert reported.scored_cases == len(rows)
+    assert reported.estimated_auc == pytest.approx(auc, abs=1e-3)
 
     at_once = "if(opened_at < DATE '2023-04-01', closed_at, opened_at) AS closed_at"
     blind = scores(altered(sample_data, tmp_path, "service_cases", at_once))
