@@ -29,7 +29,8 @@ from dayloom.operators.joins import lookup_join
 from dayloom.sources import materialize
 
 _ID_BYTES = 4
-_MAX_KNOWN_WORDS = 500_000
+# About 60 MB of words and their ids.
+_MAX_KNOWN_WORDS = 1_500_000
 # A word that most texts lack and most tokenizers have one id for.
 _MARK = "~"
 # The pieces of one length are numbered in this many independent lanes.
@@ -63,12 +64,14 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps its copy between tasks, and with it the encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = None, pack("<I", end_id)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder, end = shared.value["encoder"], pack("<I", end_id)
         for batch in slices_by_size(batches, max_bytes=2**22):
-            encoder = encoder or _Encoder(shared.value)
             encoded = (encoder.by_word if by_word else encoder.whole)(batch["text"])
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
@@ -221,7 +224,9 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
         known = self._known if self._known.num_rows < _MAX_KNOWN_WORDS else self._known[:0]
-        rows = np.array(pc.index_in(words.vocabulary, known["word"]).fill_null(-1))
+        places = np.array(pc.index_in(known["word"], words.vocabulary).fill_null(-1))
+        rows = np.full(len(words.vocabulary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.vocabulary.filter(rows < 0)
         rows[rows < 0] = known.num_rows + np.arange(len(new))
         learned = (self._word_ids(new[at : at + 256]) for at in range(0, len(new), 256))
@@ -232,9 +237,9 @@ class _Encoder:
 
     def _word_ids(self, words: pa.Array) -> pa.RecordBatch:
         """One call for all words, with a mark after each, unless the marks cannot be told apart."""
-        ids = self._ids(f" {_MARK} ".join([*words.to_pylist(), ""]))
-        marks = np.flatnonzero(np.isin(ids, self._mark))
-        if len(self._mark) == 1 and len(marks) == len(words):
+        ids = self._ids(f" {_MARK} ".join([*words.to_numpy(zero_copy_only=False), ""]))
+        marks = np.flatnonzero(ids == self._mark) if len(self._mark) == 1 else []
+        if len(marks) == len(words):
             offsets = np.append(0, marks - np.arange(len(marks)))
             lists = pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
         else:
