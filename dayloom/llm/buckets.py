@@ -29,7 +29,8 @@ def shared_buckets(
     cross the shuffle in packed blocks, at 12 bytes each, with their keys cut short. That merges
     about one bucket in 4,000 with another, and never splits one. Small buckets that have the same
     members become one. Of a crowded bucket, a task sends only a few entries to the key's shard, so
-    no key can overload one.
+    no key can overload one. A retried task must see its rows in the same order, as it does when
+    they are read from files.
     """
     shards = max(4 * task_count(texts.sparkSession), expected_entries // _ENTRIES_IN_MEMORY)
 

@@ -45,11 +45,12 @@ class MatchRule(NamedTuple):
 
     An item is cut into passages of `passage_chars` characters that start every `stride`, and one at
     its end. A shorter item is one passage, and one under `min_chars` is too short to be evidence. A
-    passage may differ from a document by `error_rate` edits for each character.
+    passage may differ from a document by `error_rate` edits for each character. The defaults find
+    any 72 characters of an item, which is about a dozen words.
     """
 
-    passage_chars: int = 100
-    stride: int = 25
+    passage_chars: int = 68
+    stride: int = 17
     error_rate: float = 0.1
     min_chars: int = 30
     q: int = 8

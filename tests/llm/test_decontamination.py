@@ -41,17 +41,18 @@ def test_the_filter_loses_no_match_within_the_budget(spark):
             text = text[:at] + letters(random.randint(0, 1)) + text[at + random.randint(0, 1) :]
         return text
 
-    items = [letters(length) for length in (30, 39, 55, 80, 100, 100)]
+    items = [letters(length) for length in (30, 39, 55, 68, 80, 100)]
     texts = [
         letters(n % 7 * 20) + damaged(items[n % 6], n // 6) + letters(n % 5) for n in range(130)
     ]
-    last = items[-1]
-    texts += [last[:40] + "x" * 10 + last[40:], last[:40] + last[50:], last[11:]]
+    whole = items[3]
+    texts += [whole[:30] + "x" * 6 + whole[30:], whole[:30] + whole[36:], whole[7:]]
+    passages = [{item[:68], item[-68:], item[:85][-68:]} for item in items]
     expected = [
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        if (edits := least_edits(item, text)) <= len(item) // 10
+        for item_id, parts in enumerate(passages)
+        if (edits := min(least_edits(part, text) for part in parts)) <= len(min(parts)) // 10
     ]
     found = benchmark_matches(documents(spark, texts), benchmark(spark, items), block_passages=4)
     assert 40 < len(expected) < 120
@@ -60,7 +61,7 @@ def test_the_filter_loses_no_match_within_the_budget(spark):
 
 def test_part_of_an_item_is_found_in_a_very_long_text(spark):
     item, before = prose(0, 200), f"{prose(1, 300_000)}... {'la ' * 9000}"
-    docs = documents(spark, [before + QUESTION.upper(), f"{before}{item[300:440]} {prose(2, 9)}"])
+    docs = documents(spark, [before + QUESTION.upper(), f"{before}{item[300:390]} {prose(2, 9)}"])
     items = benchmark(spark, [QUESTION, item, "la di " * 20 + "la " * 9])
     question, part = rows_of(benchmark_matches(docs, items, MatchRule(error_rate=0)))
     assert question == (0, 0, len(before), len(before) + len(QUESTION) - 1, 0)
