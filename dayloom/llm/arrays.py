@@ -19,6 +19,9 @@ def slices_by_size(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in spans_by_weight(sizes, max_bytes):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would each keep the most memory that any task has needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def spans_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -29,8 +29,8 @@ from dayloom.operators.joins import lookup_join
 from dayloom.sources import materialize
 
 _ID_BYTES = 4
-# About 60 MB of words and their ids.
-_MAX_KNOWN_WORDS = 1_500_000
+# About 40 MB. Beyond it the half that came first stays, since frequent words come early.
+_MAX_KNOWN_WORDS = 1_000_000
 # A word that most texts lack and most tokenizers have one id for.
 _MARK = "~"
 # The pieces of one length are numbered in this many independent lanes.
@@ -223,7 +223,8 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
-        known = self._known if self._known.num_rows < _MAX_KNOWN_WORDS else self._known[:0]
+        is_full = self._known.num_rows > _MAX_KNOWN_WORDS
+        known = self._known[: _MAX_KNOWN_WORDS // 2] if is_full else self._known
         places = np.array(pc.index_in(known["word"], words.vocabulary).fill_null(-1))
         rows = np.full(len(words.vocabulary), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dayloom.sizing import estimated_bytes
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIN_TASK_BYTES = 2**18
 _MIN_SPLIT_BYTES = 2**22
 
@@ -17,7 +18,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as an empty one."""
+    """Only `doc_id` and `text`, with a null text as an empty one.
+
+    Spark's batches for Python hold 64 MB of text, of which the JVM and the worker each keep several
+    copies. So the session gets smaller batches, unless it has a setting of its own.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4000000")
     return spread(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text"))
 
 
