@@ -3,6 +3,7 @@
 1. Documents with the same set of shingles become one node.
 2. Sets fall into size bands that double in width. Two sets can only be similar enough if they
    share one of their rarest shingles, so a tile is the sets of one band that have such a shingle.
+   Large sets would share single shingles by chance, so their tiles are those of pairs of shingles.
 3. In these tiles, hashed bitmaps bound the overlap of each pair from above. No text has moved yet.
 4. The sets that the bitmaps cannot tell apart meet again, band by band and now with their texts,
    where sorted arrays are intersected exactly.
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.llm.arrays import mix, offsets_of, ranges, slices_by_size
+from dayloom.llm.arrays import mix, offsets_of, owners, ranges, slices_by_size
 from dayloom.llm.buckets import Entries, shared_buckets
 from dayloom.llm.lookups import screen, with_texts, without_documents
 from dayloom.llm.shingles import (
@@ -48,6 +49,7 @@ SetsOf = Callable[[pa.Array], Sets]
 _SLOT_BITS = 20
 _SLOTS = 2**_SLOT_BITS
 _TABLE_PARTS = 1024
+_LARGE_SET = 256
 
 
 class _Candidates(NamedTuple):
@@ -154,7 +156,7 @@ def _candidates(docs: DataFrame, threshold: float, width: int, block_bytes: int)
     tiles = shared_buckets(
         texts,
         lambda batch: _rare_shingles(sets_of(batch), shared_rarity.value, ratio),
-        int(int(counts.sum()) * (1 - ratio)) + nodes.count(),
+        int(2 * int(counts.sum()) * (1 - ratio)) + nodes.count(),
     )
     suspects = connect_within_buckets(
         tiles, nodes.select("node", "payload"), partial(_bitmap_test, ratio), block_bytes
@@ -243,8 +245,9 @@ def _slots(sets: Sets) -> np.ndarray:
 def _rare_shingles(sets: Sets, rarity: np.ndarray, threshold: Fraction) -> Entries:
     """The keys of the tiles that each set enters.
 
-    A pair meets in the band of its larger set. If it must have m shingles in common, the rarest of
-    them is among the n - m + 1 rarest of a set of n.
+    A pair meets in the band of its larger set. If it must have m shingles in common, the c + 1
+    rarest of them are among the n - m + c + 1 rarest of a set of n. With the shingles in c classes,
+    two of those are in one class. Small sets use single shingles, which is c = 0.
     """
     ranks = rarity[_slots(sets)].astype(np.uint64) << (64 - _SLOT_BITS)
     rarest_first = Sets(ranks | sets.values >> _SLOT_BITS, sets.offsets).sorted().values
@@ -252,9 +255,29 @@ def _rare_shingles(sets: Sets, rarity: np.ndarray, threshold: Fraction) -> Entri
     bands, needed = bit_lengths(sizes), np.maximum(-(-sizes * top // bottom), 1)
     entries = [(rarest_first[:0], nodes[:0])]
     while (taken := np.maximum(sizes - needed + 1, 0)).any():
-        shingles = rarest_first[ranges(sets.offsets[:-1], taken)]
-        salts = np.repeat(mix(bands.view(np.uint64)), taken)
-        entries.append((mix(shingles ^ salts), np.repeat(nodes, taken)))
+        least_size = (1 << bands) // 2
+        share = float(min(1 - threshold, threshold / 2))
+        classes = (share * least_size * (least_size >= _LARGE_SET)).astype(np.int64)
+        taken += classes * (taken > 0)
+        shingles, holder = rarest_first[ranges(sets.offsets[:-1], taken)], owners(taken)
+        salted = mix(shingles ^ mix(bands.view(np.uint64))[holder])
+        entries += [(keys, nodes[rows]) for keys, rows in _class_pairs(salted, holder, classes)]
         bands, needed = bands + 1, -(-(sizes + (1 << bands)) * top // (top + bottom))
     keys, holders = zip(*entries, strict=True)
     return np.concatenate(keys), np.concatenate(holders)
+
+
+def _class_pairs(
+    shingles: np.ndarray, holder: np.ndarray, classes: np.ndarray
+) -> Iterator[Entries]:
+    """A key for every two shingles of a holder and class, or for each one if it has no classes."""
+    is_single = classes[holder] == 0
+    yield shingles[is_single], holder[is_single]
+    shingles, holder = shingles[~is_single], holder[~is_single]
+    groups = holder << 32 | shingles.view(np.int64) % classes[holder]
+    order = np.argsort(groups)
+    shingles, groups = shingles[order], np.append(groups[order], -1)
+    first, distance = np.arange(len(shingles)), 1
+    while len(first := first[groups[first] == groups[first + distance]]):
+        yield mix(shingles[first] + shingles[first + distance]), holder[first]
+        distance += 1
