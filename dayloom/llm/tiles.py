@@ -22,7 +22,7 @@ from dayloom.sources import materialize
 
 BLOCK_BYTES = 2**20
 # What a member weighs besides its payload, which also bounds the members of a block.
-_MEMBER_BYTES = 128
+_MEMBER_BYTES = 4096
 _TILE_OF_BLOCK_PAIR = "xxhash64(bucket, least(own, other), greatest(own, other))"
 
 

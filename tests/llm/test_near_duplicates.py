@@ -5,9 +5,12 @@ from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dayloom.llm import jaccard
 from dayloom.llm.arrays import offsets_of
 from dayloom.llm.components import connected_components
 from dayloom.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
@@ -30,6 +33,20 @@ def test_bitmaps_never_hide_a_link(sequences, percent):
     assert list(exact_test(sets, Fraction(percent, 100))(left, right)) == expected
 
 
+@pytest.mark.parametrize("percent", [30, 80, 90, 100])
+def test_similar_sets_share_a_tile_even_if_all_that_they_share_is_common(percent):
+    for size in [*range(1, 40), *range(250, 330, 3), 512, 569, 640, 1030]:
+        words = [f"{size}w{number}" for number in range(size)]
+        texts = pa.array([" ".join(words), " ".join(words[: -(-size * percent // 100)])])
+        sets, rarity = jaccard._word_sets(texts, 1), np.zeros(2**20, np.uint32)
+        rarity[jaccard._slots(sets)[size:]] = 1
+        larger, smaller = (
+            jaccard._rare_shingles(jaccard._word_sets(text, 1), rarity, Fraction(percent, 100))[0]
+            for text in (texts[:1], texts[1:])
+        )
+        assert np.isin(larger, smaller).any()
+
+
 def test_a_chain_and_a_hub_are_connected_across_shards(spark):
     chain = Random(0).sample(range(-100, 100), 200)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 700)), (7, 7), (2000, 2000)]
@@ -47,7 +64,7 @@ def test_components_are_exact_also_where_tiles_must_be_split(spark):
     texts += ["a b", "A\tB ", "a", "É", "é", " "]
     sets = [shingles(text.encode().lower().split(), 3) for text in texts]
     least = components(range(len(texts)), lambda i, j: are_similar(sets[i], sets[j], 90))
-    result = jaccard_components(documents(spark, texts), 0.9, 3, block_bytes=4000)
+    result = jaccard_components(documents(spark, texts), 0.9, 3, block_bytes=100_000)
     assert rows_of(result) == [(doc_id, len(sets[doc_id]), root) for doc_id, root in least.items()]
 
 
@@ -56,7 +73,7 @@ def test_every_link_between_different_texts_is_listed_at_a_low_threshold(spark):
     sets = [shingles(text.split(), 2) for text in texts]
     pairs = combinations(range(40), 2)
     expected = sorted((j, i, False) for i, j in pairs if are_similar(sets[i], sets[j], 30))
-    links = jaccard_links(documents(spark, [*texts, texts[7]]), 0.3, 2, block_bytes=9000)
+    links = jaccard_links(documents(spark, [*texts, texts[7]]), 0.3, 2, block_bytes=70_000)
     assert rows_of(links) == [*expected, (40, 7, True)]
 
 
@@ -79,7 +96,7 @@ def test_the_first_line_of_each_component_is_kept(spark):
         for number, line in enumerate(text.split("\n"))
     }
     first = components(sets, lambda one, other: are_similar(sets[one], sets[other], 80))
-    result = repeated_lines(documents(spark, texts), block_bytes=3000)
+    result = repeated_lines(documents(spark, texts), block_bytes=40_000)
     assert rows_of(result) == [(*place, *kept) for place, kept in first.items() if place != kept]
 
 
