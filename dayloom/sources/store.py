@@ -33,6 +33,7 @@ Partition = int | date | None
 Audit = Callable[[DataFrame], None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -149,7 +150,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._versions}/{write}", partitionBy=self.partition_by)
+        # Left alone, Spark gives a small write to one task however many folders it has to make.
+        spread = {} if self.partition_by is None else {_MIN_TASK_BYTES: "1k"}
+        with unless_configured(rows.sparkSession, spread):
+            rows.write.parquet(f"{self._versions}/{write}", partitionBy=self.partition_by)
         return [write] if self.partition_by is None else self._partitions_in(write)
 
     def _partitions_in(self, write: str) -> list[str]:
