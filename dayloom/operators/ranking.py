@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,25 +16,38 @@ def top_n(df: DataFrame, n: int, score: str, row_id: str) -> DataFrame:
     Ties go to the lowest `row_id`. Rows that share a `row_id` must be copies, and count once. Rows
     with a null score are left out.
     """
-    if n < 1:
-        raise ValueError(f"n must be at least 1, not {n}")
-    scored = df.where(F.isnotnull(score))
-    floor = _score_reached_by_n_rows(scored, n, score, row_id)
-    candidates = scored if floor is None else scored.where(F.col(score) >= floor)
     order = [F.desc(score), row_id]
-    best = candidates.distinct().orderBy(*order).limit(n)
+    best = contenders(df, n, score, row_id).distinct().orderBy(*order).limit(n)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def _score_reached_by_n_rows(scored: DataFrame, n: int, score: str, row_id: str):
-    """A score that at least `n` different rows reach, so no row below it can be in the top `n`.
+def contenders(df: DataFrame, n: int, score: str, row_id: str) -> DataFrame:
+    """All rows of the `top_n`, among a few times `n` different ones however many scores are tied.
 
     Ids are hashed into a few times `n` buckets, and each task keeps only each bucket's best score.
-    Copies share a bucket, so the best scores of `n` buckets belong to `n` different rows. Gives
-    None if fewer buckets are filled.
+    Copies share a bucket, so the best scores of `n` buckets belong to `n` different rows, and no
+    row below them can be in the top. Where many rows tie on that floor, a second pass limits their
+    ids in the same way.
     """
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
+    scored = df.where(F.isnotnull(score))
     bucket = F.pmod(F.xxhash64(row_id), _BUCKETS_PER_PLACE * n)
-    best = scored.groupBy(bucket).agg(F.max(score).alias("best")).select("best")
-    top = best.orderBy(F.desc("best")).limit(n)
-    filled, lowest = top.agg(F.count("*"), F.min("best")).first()
-    return lowest if filled == n else None
+    best_scores = scored.groupBy(bucket).agg(F.max(score).alias("value"))
+    floor, is_widely_tied = _nth_value(best_scores, n, ascending=False)
+    if floor is None:
+        return scored
+    reaching = scored.where(F.col(score) >= floor)
+    if not is_widely_tied:
+        return reaching
+    first_ids = reaching.groupBy(bucket).agg(F.min(row_id).alias("value"))
+    last_id, _ = _nth_value(first_ids, n, ascending=True)
+    return reaching.where((F.col(score) > floor) | F.isnull(row_id) | (F.col(row_id) <= last_id))
+
+
+def _nth_value(rows: DataFrame, n: int, *, ascending: bool) -> tuple[Any, bool]:
+    """The nth `value` in order, or None if there are fewer, and whether the next `n` equal it."""
+    leading = rows.select("value").orderBy("value", ascending=ascending).limit(2 * n)
+    values = F.sort_array(F.collect_list("value"), ascending)
+    nth, later = leading.agg(F.get(values, n - 1), F.get(values, 2 * n - 1)).first()
+    return nth, nth == later

@@ -13,6 +13,7 @@ from dayloom import (
     update_where,
 )
 from dayloom.operators.batches import in_arrival_order
+from dayloom.operators.ranking import contenders
 from dayloom.operators.revisions import latest_versions, newer_versions, with_previous_version
 from tests.support import day, frame, plan_of, rows_of
 
@@ -69,6 +70,15 @@ def test_top_n_when_copies_of_one_row_crowd_the_top(spark, n):
     assert rows_of(top_n(rows, n, "score", "id")) == [(i, *row) for i, row in enumerate(best, 1)]
 
 
+def test_tied_scores_do_not_make_the_contenders_grow_with_the_table(spark):
+    rows = spark.range(200_000).selectExpr(
+        "nullif(id, 0) AS id", "if(id > 199996, 9, 7 - id % 2) AS score"
+    )
+    assert contenders(rows, 20, "score", "id").count() < 100
+    expected = [199_997, 199_998, 199_999, None, *range(2, 34, 2)]
+    assert rows_of(top_n(rows, 20, "score", "id"), "row_no", "id") == list(enumerate(expected, 1))
+
+
 @pytest.mark.parametrize(("kind", "value"), [("int", 5), ("string", "five")])
 def test_the_latest_version_wins_even_where_it_is_null(spark, kind, value):
     rows = frame(spark, f"id int, revision int, value {kind}", [(1, 2, None), (1, 1, value)] * 2)
