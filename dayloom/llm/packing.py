@@ -33,8 +33,8 @@ _ID_BYTES = 4
 _MAX_KNOWN_WORDS = 1_000_000
 # A word that most texts lack and most tokenizers have one id for.
 _MARK = "~"
-# The pieces of one length are numbered in this many independent lanes.
-_LANES = 256
+# The pieces of one length are numbered in at least this many independent lanes.
+_MIN_LANES = 256
 
 _PIECE = pa.schema(
     {
@@ -86,17 +86,15 @@ def cut_pieces(
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, *, lane_pieces: int = 2**18) -> DataFrame:
     """Add to each piece its `sequence_id` and its `offset` there, using as few sequences as it can.
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`. Its other columns are kept,
     but for the two that are added. Sequences are numbered from 0 and have no gaps. The result does
-    not depend on how the input is partitioned, and no pieces give no rows.
+    not depend on how the input is partitioned, and no pieces give no rows. However common a length
+    is, no more than about `lane_pieces` of its pieces are numbered together.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_LANES))
-    laned = pieces.select("length", lane.alias("lane"), F.struct("*").alias("row"))
-
     stock = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in stock):
         raise ValueError(f"every length must be from 1 to {capacity}")
@@ -105,6 +103,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         pa.schema(dict.fromkeys(_SLOT_COLUMNS, pa.int64())),
     )
 
+    lane_count = max(_MIN_LANES, max(stock.values(), default=0) // lane_pieces + 1)
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lane_count))
+    laned = pieces.select("length", lane.alias("lane"), F.struct("*").alias("row"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lanes = laned.groupBy("length", "lane").count().withColumn("before", so_far - F.col("count"))
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")

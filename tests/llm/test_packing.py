@@ -60,3 +60,9 @@ def test_repeated_rows_and_null_ids_each_get_their_own_place(spark):
     assert rows_of(placed, "sequence_id", "offset") == [(0, 0), (0, 2), (1, 0), (1, 2)]
     with pytest.raises(ValueError, match="every length"):
         place_pieces(pieces, 1)
+
+
+def test_a_length_that_most_pieces_have_is_numbered_without_gaps_across_many_lanes(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "2L AS length")
+    placed = place_pieces(pieces, 4, lane_pieces=3)
+    assert rows_of(placed, "sequence_id", "offset") == [divmod(2 * n, 4) for n in range(3000)]
