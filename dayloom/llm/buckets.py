@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from dayloom.llm.arrays import changes, mix, runs_of, slices_by_size
+from dayloom.session import unless_configured
 from dayloom.sizing import task_count
 from dayloom.sources import materialize
 
@@ -18,6 +19,11 @@ Entries = tuple[np.ndarray, np.ndarray]
 _ENTRIES_IN_MEMORY = 2**20
 # A bucket with more members than this in one task's memory is known to be shared.
 _SMALL_BUCKET = 16
+# With these Spark notices a repeated task whose output differs, and does not mix the two attempts.
+_CONSISTENT_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def shared_buckets(
@@ -29,8 +35,8 @@ def shared_buckets(
     cross the shuffle in packed blocks, at 12 bytes each, with their keys cut short. That merges
     about one bucket in 4,000 with another, and never splits one. Small buckets that have the same
     members become one. Of a crowded bucket, a task sends only a few entries to the key's shard, so
-    no key can overload one. A retried task must see its rows in the same order, as it does when
-    they are read from files.
+    no key can overload one. Which ones it sends depends on the order of its rows. Files always give
+    the same order; for other inputs Spark is told to compare the attempts of a repeated task.
     """
     shards = max(4 * task_count(texts.sparkSession), expected_entries // _ENTRIES_IN_MEMORY)
 
@@ -50,7 +56,8 @@ def shared_buckets(
         .groupBy("shard")
         .applyInArrow(_shared_entries, "bucket long, node long")
     )
-    return materialize(members.distinct(), "buckets")
+    with unless_configured(texts.sparkSession, _CONSISTENT_RETRIES):
+        return materialize(members.distinct(), "buckets")
 
 
 def _blocks(entries: list[Entries], shards: int) -> pa.RecordBatch:
