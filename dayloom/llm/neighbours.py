@@ -5,7 +5,8 @@ distance. A table's key is several Gaussian projections, each cut into slots. A
 bucket and then those across its nearest slot boundaries, the likeliest first (Lv et al., 2007).
 
 The vectors are dealt into shards by id, so that no bucket, however full, outgrows a task. Each
-shard is indexed in memory and searched by the queries in blocks.
+shard is indexed in memory and searched by the queries in blocks, with one matrix product for a
+bucket and all the queries that probe it.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayloom.llm.arrays import ranges, runs_of
+from dayloom.llm.arrays import changes, ranges, runs_of
 from dayloom.operators.upserts import cached
+from dayloom.sizing import task_count
 
 _SLOT_WIDTH = 3.0
+_PAIRS_IN_MEMORY = 2**19
 # Projections in a key, from the most selective to the least.
 _KEY_LENGTHS = (24, 20, 16, 12, 8, 4, 2)
 _USABLE = """
@@ -51,20 +54,28 @@ class HashTables(NamedTuple):
         height = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
         return self._keys(self._positions(np.column_stack([scaled, height])))
 
-    def probe_keys(self, query: np.ndarray) -> np.ndarray:
-        """The keys that a query visits, by table and in order of their chance of success."""
-        position = self._positions(np.append(query / np.linalg.norm(query), 0.0))
-        above_floor = position - np.floor(position)
-        nearest = np.argsort(np.hstack([above_floor, 1 - above_floor]))
-        steps = np.take_along_axis(np.hstack([-self.multipliers, self.multipliers]), nearest, 1)
-        return self._keys(position)[:, None] + steps @ self.probes.T
+    def probe_keys(self, queries: np.ndarray) -> np.ndarray:
+        """The keys that each query visits, by table and in order of their chance of success."""
+        on_sphere = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        positions = self._positions(np.column_stack([on_sphere, np.zeros(len(queries))]))
+        above_floor = positions - np.floor(positions)
+        nearest = np.argsort(np.concatenate([above_floor, 1 - above_floor], axis=2))
+        steps = np.hstack([-self.multipliers, self.multipliers])[None]
+        crossings = np.take_along_axis(steps, nearest, 2) @ self.probes.T
+        return self._keys(positions)[:, :, None] + crossings
+
+    def each_table(self) -> Iterator[HashTables]:
+        """The tables one at a time."""
+        for table in range(len(self.shifts)):
+            functions = self.directions[:, [table]], self.shifts[[table]], self.multipliers[[table]]
+            yield HashTables(*functions, self.probes, self.max_norm)
 
     def _positions(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self.directions, 1) / _SLOT_WIDTH + self.shifts
 
     def _keys(self, positions: np.ndarray) -> np.ndarray:
         slots = np.floor(positions).astype(np.int64)
-        return (slots * self.multipliers).sum(axis=-1) + np.arange(len(self.shifts))
+        return (slots * self.multipliers).sum(axis=-1)
 
 
 def nearest_neighbours(
@@ -87,10 +98,11 @@ def nearest_neighbours(
     own id. Rows with a null id, and vectors that are null, zero or hold a null or non-finite
     component, take no part. Short vectors are padded with zeros. Repeated rows count once.
 
-    Every vector is indexed. The key length and the number of probes are the most selective that
-    reach `recall` against an exhaustive search for a sample of `tuning_queries` queries. If none
-    does, or `recall` is 1, all vectors are scored. A query whose probes find too few is given other
-    candidates, so it has fewer than `k` rows only if the table has.
+    Every vector is indexed; of many equal ones the first `k + 1` stand for all, since no query can
+    reach the others. The key length and the number of probes are the most selective that reach
+    `recall` against an exhaustive search for a sample of `tuning_queries` queries. If none does, or
+    `recall` is 1, all vectors are scored. Besides what its probes find, a query is offered the
+    first vectors of each shard, so it has fewer than `k` rows only if the table has.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
@@ -159,7 +171,7 @@ def _tuned(hashing: HashTables, truth: pa.Table, recall: float) -> HashTables |
     keys = hashing.bucket_keys(_matrix(truth["vector"], dimensions))
     found = np.zeros(len(hashing.probes))
     for start, length in zip(*runs_of(truth["query_id"].to_numpy()), strict=True):
-        hits = keys[start : start + length, :, None] == hashing.probe_keys(queries[start])
+        hits = keys[start : start + length, :, None] == hashing.probe_keys(queries[[start]])
         found += np.logical_or.accumulate(hits.any(axis=1), axis=1).sum(axis=0)
     enough = np.flatnonzero(found >= recall * truth.num_rows)
     return hashing._replace(probes=hashing.probes[: enough[0] + 1]) if len(enough) else None
@@ -169,12 +181,14 @@ def _search(
     queries: DataFrame, vectors: DataFrame, k: int, hashing: HashTables, shards: int, blocks: int
 ) -> DataFrame:
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        return rows.selectExpr(
+        tiled = rows.selectExpr(
             f"int(pmod(xxhash64(vec_id), {parts})) AS {own}",
             f"explode(sequence(0, {copies - 1})) AS {other}",
-            "vec_id AS id",
-            "vector AS components",
-        ).groupBy("shard", "block")
+            "*",
+        ).selectExpr(f"shard * {blocks} + block AS tile", "vec_id AS id", "vector AS components")
+        # A tile is few bytes and much work, so Spark must not merge tasks by their size.
+        tasks = min(shards * blocks, 4 * task_count(rows.sparkSession))
+        return tiled.repartitionById(tasks, "tile").groupBy("tile")
 
     found = (
         dealt(queries, "block", blocks, "shard", shards)
@@ -190,34 +204,95 @@ def _search(
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, hashing: HashTables) -> pa.Table:
-    """Merge each query's candidates from all tables, score them exactly, and keep the best."""
+    """Offer each bucket's members to all the queries that probe it, table by table."""
     dimensions = len(hashing.directions) - 1
     query_ids, queries = _by_id(block, dimensions)
-    ids, vectors = _by_id(shard, dimensions)
-    found = [(query_ids[:0], ids[:0], np.zeros(0))]
-    if len(ids):
-        parts = np.array_split(vectors, len(ids) // 2048 + 1)
-        keys = np.concatenate([hashing.bucket_keys(part).ravel() for part in parts])
-        order = np.argsort(keys)
-        members = order // len(hashing.shifts)
-        starts, sizes = runs_of(keys[order])
-        buckets = keys[order[starts]]
-        for query_id, query in zip(query_ids, queries, strict=True):
-            probed = np.sort(hashing.probe_keys(query), axis=None)
-            at = np.minimum(np.searchsorted(buckets, probed), len(buckets) - 1)
-            at = at[buckets[at] == probed]
-            is_candidate = np.zeros(len(ids), bool)
-            is_candidate[members[ranges(starts[at], sizes[at])]] = True
-            if np.count_nonzero(is_candidate) <= k:
-                is_candidate[: k + 1] = True
-            candidates = np.flatnonzero(is_candidate & (ids != query_id))
-            scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-            floor = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-            best = np.flatnonzero(scores >= floor)
-            best = best[np.argsort(-scores[best], kind="stable")[:k]]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
-    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+    ids, vectors = _first_copies(*_by_id(shard, dimensions), k + 1)
+    best = _BestSoFar(query_ids, queries, ids, vectors, k)
+    if len(ids) and len(query_ids):
+        best.offer(np.arange(len(query_ids)), np.arange(min(k + 1, len(ids))))
+        for table in hashing.each_table():
+            for visitors, members in _visited_buckets(table, queries, vectors):
+                best.offer(visitors, members)
+    return best.result()
+
+
+def _visited_buckets(
+    table: HashTables, queries: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the queries and of the vectors in each bucket of one table that has both."""
+    keys, probed = table.bucket_keys(vectors).ravel(), table.probe_keys(queries).ravel()
+    members, visits = np.argsort(keys), np.argsort(probed)
+    keys, probed, visitors = keys[members], probed[visits], visits // len(table.probes)
+    starts, sizes = runs_of(keys)
+    first, last = (np.searchsorted(probed, keys[starts], side) for side in ("left", "right"))
+    for start, size, begin, end in np.stack([starts, sizes, first, last], 1)[first < last].tolist():
+        yield visitors[begin:end], members[start : start + size]
+
+
+class _BestSoFar:
+    """The `k` best different candidates that each query has been offered.
+
+    A matrix product rounds differently from one bucket to the next, so it only sifts candidates,
+    with a margin for its error. Those that pass are scored pair by pair, which makes ties exact.
+    """
+
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
+    ) -> None:
+        self._query_ids, self._queries, self._ids, self._vectors = query_ids, queries, ids, rows
+        largest_sums = np.abs(queries).sum(axis=1) * np.abs(rows).max(initial=0)
+        self._margins = 2 * rows.shape[1] * np.finfo(float).eps * largest_sums
+        self._k, self._floors = k, np.full((len(queries), 1), -np.inf)
+        self._kept = query_ids[:0], ids[:0], np.zeros(0)
+        self._offered, self._waiting = [], 0
+
+    def offer(self, visitors: np.ndarray, members: np.ndarray) -> None:
+        """Let the queries in the rows `visitors` consider the vectors in the rows `members`."""
+        vectors, step = self._vectors.take(members, 0).T, _PAIRS_IN_MEMORY // len(members) + 1
+        for at in range(0, len(visitors), step):
+            some = visitors[at : at + step]
+            passes = self._queries.take(some, 0) @ vectors >= self._floors.take(some, 0)
+            query, member = passes.nonzero()
+            if len(query):
+                self._offered.append((some[query], members[member]))
+                self._waiting += len(query)
+                if self._waiting > self._k * len(self._queries):
+                    self._merge()
+
+    def result(self) -> pa.Table:
+        """`query_id`, `vec_id` and the exact `score` of all that is kept."""
+        if self._offered:
+            self._merge()
+        query, row, score = self._kept
+        return pa.table(
+            {"query_id": self._query_ids[query], "vec_id": self._ids[row], "score": score}
+        )
+
+    def _merge(self) -> None:
+        query, row = map(np.concatenate, zip(*self._offered, strict=True))
+        scored = [self._kept]
+        others = np.flatnonzero(self._query_ids[query] != self._ids[row])
+        for part in np.array_split(others, len(others) // 1024 + 1):
+            pairs = self._queries.take(query[part], 0), self._vectors.take(row[part], 0)
+            scored.append((query[part], row[part], np.einsum("ij,ij->i", *pairs)))
+        query, row, score = map(np.concatenate, zip(*scored, strict=True))
+        order = np.lexsort((row, -score, query))
+        order = order[changes(query[order], row[order])]
+        _, sizes = runs_of(query[order])
+        place = ranges(np.ones_like(sizes), sizes)
+        kept, kth = order[place <= self._k], order[place == self._k]
+        self._floors[query[kth], 0] = score[kth] - self._margins[query[kth]]
+        self._kept, self._offered, self._waiting = (query[kept], row[kept], score[kept]), [], 0
+
+
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors the `most` with the least ids. The rest would lose every tie to them."""
+    as_bytes = vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    starts, sizes = runs_of(as_bytes[order])
+    rows = np.sort(order[ranges(starts, np.minimum(sizes, most))])
+    return ids[rows], vectors[rows]
 
 
 def _by_id(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

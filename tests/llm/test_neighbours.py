@@ -56,3 +56,17 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, k):
     table = embeddings(spark, [*usable, *enumerate(odd, 4), (None, [9.0, 9.0])])
     found = nearest_neighbours(table.where("vec_id NOT BETWEEN 1 AND 3"), table, k)
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)][:k]
+
+
+def test_ties_among_many_copies_are_broken_as_in_a_full_search(spark):
+    vectors = np.random.default_rng(1).standard_normal((600, 24))
+    vectors[::3] = 3 * vectors[0]
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    products = np.array([[sum(query * other) for other in vectors] for query in vectors[:40]])
+    np.fill_diagonal(products, -np.inf)
+    nearest = np.argsort(-products, kind="stable")[:, :5].tolist()
+    expected = [(query, *found) for query in range(40) for found in enumerate(nearest[query], 1)]
+    queries, columns = table.where("vec_id < 40"), ["query_id", "rank", "vec_id"]
+    assert rows_of(nearest_neighbours(queries, table, 5, recall=1), *columns) == expected
+    probed = nearest_neighbours(queries, table, 5).where("query_id % 3 = 0")
+    assert rows_of(probed, *columns) == [row for row in expected if row[0] % 3 == 0]
