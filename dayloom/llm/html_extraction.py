@@ -7,11 +7,10 @@ the paths that win.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.arrays import slices_by_size
@@ -22,9 +21,7 @@ from dayloom.operators.joins import lookup_join
 from dayloom.sources import materialize
 
 
-def extract_main_text(
-    pages: DataFrame, *, min_votes: int = 3, paths_per_host: int = 16
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, min_votes: int = 3) -> DataFrame:
     """Each page's `page_id`, `url`, main `text`, the `path` that it came from, and `by_consensus`.
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
@@ -37,57 +34,74 @@ def extract_main_text(
     """
     html = F.expr("coalesce(html, '') AS html")
     pages = spread(pages.select("page_id", "url", url_host("url").alias("host"), html))
-    winners = materialize(winning_paths(pages, min_votes, paths_per_host), "host-paths")
+    # Ids may be null or repeated, so a page is known by all that decides its path.
+    pages = pages.withColumn("digest", F.expr("unhex(sha2(concat(host, '/', html), 256))"))
+    ballots = materialize(
+        pages.where("host != ''")
+        .select("digest", "host", "html")
+        .mapInArrow(_vote, "digest binary, host string, paths array<string>, best array<string>"),
+        "page-paths",
+    )
+    candidates = ballots.select("digest", "host", "best", F.explode("paths").alias("path"))
+    winners = materialize(winning_paths(candidates, min_votes), "host-paths")
+    unconfirmed = materialize(_unconfirmed_pages(candidates, winners), "unconfirmed-pages")
     schema = pages.selectExpr(
         "page_id", "url", "'' AS text", "string(NULL) AS path", "true AS by_consensus"
     ).schema
-    return lookup_join(pages, winners, ["host"]).mapInArrow(_extract, schema)
+    return lookup_join(pages, unconfirmed, ["digest"]).mapInArrow(_extract, schema)
 
 
-def winning_paths(pages: DataFrame, min_votes: int, paths_per_host: int) -> DataFrame:
-    """For each `host`, the `paths` that are the best on most of the pages that have them.
+def winning_paths(candidates: DataFrame, min_votes: int) -> DataFrame:
+    """Every `host` and `path` that is the best on most of the pages that have it, with its `place`.
 
-    Paths as written come before general ones, and then that share, the votes and the name decide.
+    `candidates` has a row for each path of each page, with that page's `best` paths. The least
+    place is the surest: paths as written come before general ones, and then that share, the votes
+    and the name decide. It is a sort key and no number, so that no task has to rank a whole host.
     """
-    surest_first = Window.partitionBy("host").orderBy(
-        F.col("path").contains("#"), F.desc(F.expr("votes / (pages + 1)")), F.desc("votes"), "path"
-    )
+    place = "struct(contains(path, '#'), -votes / (pages + 1), -votes, path) AS place"
     return (
-        pages.where("host != ''")
-        .select("host", "html")
-        .mapInArrow(_vote, "host string, path string, votes long, pages long")
-        .groupBy("host", "path")
-        .agg(F.sum("votes").alias("votes"), F.sum("pages").alias("pages"))
+        candidates.groupBy("host", "path")
+        .agg(F.expr("count_if(array_contains(best, path)) AS votes"), F.count("*").alias("pages"))
         .where((F.col("votes") >= min_votes) & F.expr("2 * votes > pages"))
-        .withColumn("place", F.row_number().over(surest_first))
-        .where(F.col("place") <= paths_per_host)
-        .groupBy("host")
-        .agg(F.expr("array_sort(collect_list(struct(place, path))).path AS paths"))
+        .selectExpr("host", "path", place)
+    )
+
+
+def _unconfirmed_pages(candidates: DataFrame, winners: DataFrame) -> DataFrame:
+    """The pages whose surest `winner` is not their own first choice; it is null if they have none.
+
+    Leaving out the pages that agree with their host usually keeps this small enough to broadcast.
+    """
+    return (
+        lookup_join(candidates, winners, ["host", "path"])
+        .groupBy("digest", F.get("best", 0).alias("own"))
+        .agg(F.min("place")["path"].alias("winner"))
+        .where("winner IS DISTINCT FROM own")
+        .selectExpr("digest", "winner", "true AS unconfirmed")
     )
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices_by_size(batches, "html"):
-        votes, seen = Counter(), Counter()
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            page = Page(html)
-            votes.update((host, path) for path in page.best_paths())
-            seen.update((host, path) for path in page.best_at)
-        rows = [(*key, votes[key], pages) for key, pages in seen.items()]
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), ["host", "path", "votes", "pages"])
+        paths, best = [], []
+        for page in map(Page, batch["html"].to_pylist()):
+            paths.append(list(page.best_at))
+            best.append(page.best_paths())
+        lists = [pa.array(column, pa.list_(pa.string())) for column in (paths, best)]
+        yield pa.record_batch(
+            [batch["digest"], batch["host"], *lists], ["digest", "host", "paths", "best"]
+        )
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices_by_size(batches, "html"):
         texts, paths, agreed = [], [], []
-        for row in batch.select(["html", "paths"]).to_pylist():
+        for row in batch.select(["host", "html", "winner", "unconfirmed"]).to_pylist():
             page = Page(row["html"])
-            winners = [path for path in row["paths"] or () if path in page.best_at]
-            path = next(iter(winners or page.best_paths()), None)
+            path = row["winner"] or next(iter(page.best_paths()), None)
             paths.append(path)
             texts.append(page.text_at(path) if path else "")
-            agreed.append(bool(winners))
+            agreed.append(bool(row["winner"] if row["unconfirmed"] else row["host"] and path))
         yield pa.record_batch(
             [batch["page_id"], batch["url"], texts, pa.array(paths, pa.string()), agreed],
             ["page_id", "url", "text", "path", "by_consensus"],

@@ -14,6 +14,7 @@ from dayloom.llm.html_blocks import Page
 from dayloom.llm.html_extraction import extract_main_text
 from dayloom.llm.queries import URL_RULES, page_texts
 from dayloom.llm.urls import fit_url_model, judge_urls
+from dayloom.session import unless_configured
 from tests.llm.corpora import WORDS, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -80,6 +81,26 @@ def test_the_host_outvotes_a_page_whose_story_is_short(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_every_winning_path_of_a_large_host_counts(spark, broadcast_bytes):
+    def page(number, story, other):
+        return f"<div class='c{number} left'><p>{story}</div><div class=right><p>{other}</div>"
+
+    htmls = [page(n // 3, prose(n, 50), "Brief.") for n in range(120)]
+    htmls += [page(number, "Short.", prose(number, 50)) for number in (39, 40)]
+    rows = [(n, f"http://a.example/{n}", html) for n, html in enumerate(htmls)]
+    rows += [(None, "http://a.example/", htmls[121]), (121, "http://b.example/", htmls[121])]
+    with unless_configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = extract_main_text(pages(spark, rows))
+        assert rows_of(found, "page_id", "path", "text", "by_consensus") == [
+            (None, "body div.#.left", "Short.", True),
+            *[(n, f"body div.c{n // 3}.left", prose(n, 50), True) for n in range(120)],
+            (120, "body div.c39.left", "Short.", True),
+            (121, "body div.#.left", "Short.", True),
+            (121, "body div.right", prose(40, 50), False),
+        ]
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_data):
     def article(html):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
