@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a copy of m characters with at most k edits still has m + 1 - q (k + 1) of the
 passage's q-grams, and they lie on k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only the bands that reach this count are aligned. The filter
-loses no match. The benchmark goes to the documents in blocks, and no text is shuffled.
+overlapping bands of diagonals, in a window that slides along the item, and only the passages that
+reach this count in a band are aligned. The filter loses no match, wherever in the item it starts.
+The benchmark goes to the documents in blocks, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.arrays import (
+    changes,
     code_points,
     gram_hashes,
     offsets_of,
     owners,
     ranges,
+    runs_of,
     slices_by_size,
     spans_by_weight,
 )
@@ -36,6 +39,8 @@ from dayloom.sources import materialize
 _SPACE = ord(" ")
 _HITS_IN_MEMORY = 2**19
 _BANDS_IN_MEMORY = 2**11
+# A long item is split into overlapping sections of this many passages, so that it fits into blocks.
+_SECTION_PASSAGES = 2**10
 # An alignment's cell holds its edits in these units, plus the diagonal on which it began.
 _EDIT = 2**16
 
@@ -43,14 +48,12 @@ _EDIT = 2**16
 class MatchRule(NamedTuple):
     """What counts as a leak.
 
-    An item is cut into passages of `passage_chars` characters that start every `stride`, and one at
-    its end. A shorter item is one passage, and one under `min_chars` is too short to be evidence. A
-    passage may differ from a document by `error_rate` edits for each character. The defaults find
-    any 72 characters of an item, which is about a dozen words.
+    Any `passage_chars` consecutive characters of an item are a passage; the default is about a
+    dozen words. A shorter item is one passage, and one under `min_chars` is too short to be
+    evidence. A passage may differ from a document by `error_rate` edits for each character.
     """
 
     passage_chars: int = 68
-    stride: int = 17
     error_rate: float = 0.1
     min_chars: int = 30
     q: int = 8
@@ -74,27 +77,30 @@ def benchmark_matches(
     """Each `doc_id` and `item_id` with a match, its least `edits`, and the span of all its matches.
 
     The span is `start` and `end`, in characters of the document. `benchmark` has `item_id` and
-    `text`, and about `block_passages` of its passages are broadcast for each scan of the corpus.
-    Texts are compared in lower case, with every run of characters other than letters and digits as
-    one space. A passage that several items have is credited to the least id. Null and empty texts
-    match nothing, rows with one id (null too) are one document, and other columns are ignored.
+    `text`, and for each scan of the corpus as much of it is broadcast as `block_passages` passages
+    would fill end to end. Texts are compared in lower case, with every run of characters other than
+    letters and digits as one space. Of repeated items the least id is credited. Null and empty
+    texts match nothing, rows with one id (null too) are one document, and other columns are
+    ignored.
     """
     rule = rule or MatchRule()
-    if not 0 <= rule.error_rate < 0.5 or min(rule.passage_chars, rule.stride, rule.q) < 1:
+    if not 0 <= rule.error_rate < 0.5 or min(rule.passage_chars, rule.q) < 1:
         raise ValueError(f"{rule} needs positive lengths and an error rate from 0 to below 0.5")
-    passages = materialize(
+    sections = materialize(
         benchmark.selectExpr("bigint(item_id) AS item_id", "nvl(text, '') AS text")
-        .mapInArrow(partial(_passages, rule), "passage string, item_id long")
-        .groupBy("passage")
+        .mapInArrow(partial(_sections, rule), "section string, item_id long")
+        .groupBy("section")
         .agg(F.min("item_id").alias("item_id")),
-        "benchmark-passages",
+        "benchmark-sections",
     )
-    blocks, found = passages.count() // block_passages + 1, []
+    chars = sections.selectExpr("nvl(sum(length(section)), 0)").first()[0]
+    blocks, found = chars // (block_passages * rule.passage_chars) + 1, []
     for block in range(blocks):
-        by_q, in_block = defaultdict(dict), f"pmod(hash(passage), {blocks}) = {block}"
-        for passage, item_id in passages.where(in_block).collect():
-            longest_sure_gram = len(passage) // (rule.budget(len(passage)) + 1)
-            by_q[min(rule.q, longest_sure_gram)][passage] = item_id
+        by_q, in_block = defaultdict(dict), f"pmod(hash(section), {blocks}) = {block}"
+        for section, item_id in sections.where(in_block).collect():
+            length = min(len(section), rule.passage_chars)
+            longest_sure_gram = length // (rule.budget(length) + 1)
+            by_q[min(rule.q, longest_sure_gram)][section] = item_id
         shared = docs.sparkSession.sparkContext.broadcast(dict(by_q))
         schema = "doc_id long, item_id long, start long, end long, edits long"
         matches = texts_of(docs).mapInArrow(partial(_matches, shared, rule), schema)
@@ -129,74 +135,107 @@ def drop_contaminated(
 
 
 class _PassageIndex:
-    """Passages, and their q-grams in a hash table."""
-
-    def __init__(self, items: dict[str, int | None], rule: MatchRule) -> None:
-        self.rule, self.item_ids = rule, pa.array(items.values(), pa.int64())
-        self.lengths = np.array([len(passage) for passage in items])
-        self.budgets = np.array([rule.budget(len(passage)) for passage in items])
-        padded = code_points("".join(passage.ljust(rule.passage_chars) for passage in items))
-        self.letters = padded.reshape(len(items), -1).T.copy()
-
-        counts = self.lengths - rule.q + 1
-        passage, offset = owners(counts), ranges(np.zeros_like(counts), counts)
-        self.shift = 64 - min(len(passage).bit_length() + 4, 23)
-        slots = self._slots(padded)[passage * rule.passage_chars + offset]
+    """Sections of items, and their q-grams in a hash table.
+
+    A passage is known by its section and its offset in that. Diagonals are numbered by where in the
+    text they would put the section's end, so that none is negative.
+    """
+
+    def __init__(self, sections: dict[str, int | None], rule: MatchRule) -> None:
+        self.rule, self.item_ids = rule, pa.array(sections.values(), pa.int64())
+        self.sizes = np.array([len(section) for section in sections])
+        self.letters, self.starts = code_points("".join(sections)), offsets_of(self.sizes)
+        self.lengths = np.minimum(self.sizes, rule.passage_chars)
+        self.budgets = np.array([rule.budget(length) for length in self.lengths])
+        self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
+
+        counts = self.sizes - rule.q + 1
+        section, offset = owners(counts), ranges(np.zeros_like(counts), counts)
+        self.shift = 64 - min(len(section).bit_length() + 4, 23)
+        slots = self._slots(self.letters)[self.starts[section] + offset]
         self.slot_starts = offsets_of(np.bincount(slots, minlength=2 ** (64 - self.shift)))
         self.slot_starts = self.slot_starts.astype(np.int32)
         self.is_used = np.diff(self.slot_starts) > 0
-        # Adding a position in the text gives the passage's number and the diagonal, in one number.
-        self.entries = ((passage << 40) * rule.band_step() - offset)[np.argsort(slots)]
+        order = np.argsort(slots)
+        self.offsets = offset[order]
+        # Adding a position in the text gives the section's number and the diagonal, in one number.
+        self.entries = ((section << 40) * rule.band_step() + self.sizes[section] - offset)[order]
 
     def search(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The passage, start, end and edits of the best match in each band that holds one."""
-        bands = self._bands_with_enough_hits(text)
-        for at in range(0, len(bands), _BANDS_IN_MEMORY):
-            passages, numbers = np.divmod(bands[at : at + _BANDS_IN_MEMORY], 1 << 40)
-            yield from self._align(text, passages, numbers * self.rule.band_step())
+        """The section, start, end and edits of each passage's best match in each band with one."""
+        for halves, offsets in self._hits(text):
+            bands, firsts, counts = self._passages_with_enough_hits(halves, offsets)
+            for start, stop in spans_by_weight(counts, _BANDS_IN_MEMORY):
+                runs = slice(start, stop)
+                sections, numbers = np.divmod(np.repeat(bands[runs], counts[runs]), 1 << 40)
+                passages = ranges(firsts[runs], counts[runs])
+                yield from self._align(text, sections, passages, numbers * self.rule.band_step())
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
         return (gram_hashes(text, self.rule.q) >> self.shift).view(np.int64)
 
-    def _bands_with_enough_hits(self, text: np.ndarray) -> np.ndarray:
-        """Different q-grams in one slot count as hits too, which only lets more bands through."""
+    def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a stretch of the text at a time, each shared q-gram's half band and its offset.
+
+        Different q-grams in one slot count as hits too, which only lets more passages through.
+        """
         slots = self._slots(text)
         positions = np.flatnonzero(self.is_used[slots])
         first = self.slot_starts[slots[positions]]
         counts = self.slot_starts[slots[positions] + 1] - first
-        needed = self.lengths + 1 - self.rule.q * (self.budgets + 1)
-        passed = [positions[:0]]
         for start, stop in spans_by_weight(counts, _HITS_IN_MEMORY):
             # A match that starts in this stretch must be counted to its end.
             stop = np.searchsorted(positions, positions[stop - 1] + 2 * self.rule.passage_chars)
-            hits = self.entries[ranges(first[start:stop], counts[start:stop])]
-            hits += np.repeat(positions[start:stop], counts[start:stop])
-            bands, in_half = np.unique(hits // self.rule.band_step(), return_counts=True)
-            in_band = in_half + np.append(in_half[1:] * (np.diff(bands) == 1), 0)
-            passed.append(bands[in_band >= needed[bands >> 40]])
-        return np.unique(np.concatenate(passed))
+            entries = ranges(first[start:stop], counts[start:stop])
+            hits = self.entries[entries] + np.repeat(positions[start:stop], counts[start:stop])
+            yield hits // self.rule.band_step(), self.offsets[entries]
+
+    def _passages_with_enough_hits(
+        self, halves: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Runs of consecutive passages: the band, the first offset and the number of each."""
+        order = np.argsort(halves)
+        starts, in_half = runs_of(halves[order])
+        bands = halves[order[starts]]
+        in_band = in_half + np.append(in_half[1:] * (np.diff(bands) == 1), 0)
+        passed = in_band >= self.needed[bands >> 40]
+        bands = np.repeat(bands[passed], in_band[passed])
+        offsets = offsets[order[ranges(starts[passed], in_band[passed])]]
+        offsets, sections = offsets[np.lexsort((offsets, bands))], bands >> 40
+
+        # Each hit stands for the passages in which it is the first. These start after the hit
+        # before it, and must reach the end of the hit that completes the count.
+        completing = np.arange(len(bands)) + self.needed[sections] - 1
+        is_in_band = completing < np.searchsorted(bands, bands, "right")
+        reaching = offsets.take(completing, mode="clip") + self.rule.q - self.lengths[sections]
+        firsts = np.maximum(np.where(changes(bands), 0, np.roll(offsets, 1) + 1), reaching)
+        lasts = np.minimum(offsets, self.sizes[sections] - self.lengths[sections])
+        is_run = is_in_band & (firsts <= lasts)
+        return bands[is_run], firsts[is_run], (lasts + 1 - firsts)[is_run]
 
     def _align(
-        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, text: np.ndarray, sections: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """Edit distance to any part of the text, on a band widened by the budget."""
         margin = int(self.budgets.max())
         across = np.arange(2 * (self.rule.band_step() + margin), dtype=np.int32)[:, None]
-        origins = diagonals - margin
-        cells = np.repeat(across, len(passages), axis=1)
-        for row, letters in enumerate(self.letters):
-            differs = text.take(origins + row + across, mode="clip") != letters[passages]
+        origins = diagonals - self.sizes[sections] + offsets - margin
+        firsts = self.starts[sections] + offsets
+        cells = np.repeat(across, len(sections), axis=1)
+        for row in range(self.rule.passage_chars):
+            differs = text.take(origins + row + across, mode="clip") != self.letters[firsts + row]
             above, cells = cells, cells + differs * np.int32(_EDIT)
             np.minimum(cells[:-1], above[1:] + _EDIT, out=cells[:-1])
             cells = np.minimum.accumulate(cells - across * _EDIT) + across * _EDIT
             edits, began = np.divmod(cells.min(axis=0), _EDIT)
-            within, ended = edits <= self.budgets[passages], self.lengths[passages] == row + 1
+            within, ended = edits <= self.budgets[sections], self.lengths[sections] == row + 1
             if (done := within & ended).any():
                 ends = origins[done] + row + 1 + cells[:, done].argmin(axis=0)
-                yield passages[done], origins[done] + began[done], ends, edits[done]
+                yield sections[done], origins[done] + began[done], ends, edits[done]
             if not (going := within & ~ended).all():
-                passages, origins, cells = passages[going], origins[going], cells[:, going]
-                if not len(passages):
+                sections, firsts = sections[going], firsts[going]
+                origins, cells = origins[going], cells[:, going]
+                if not len(sections):
                     return
 
 
@@ -218,40 +257,44 @@ def _folded(texts: Sequence[str], folding: np.ndarray, gap: int) -> tuple[np.nda
     return letters[is_kept], is_kept, starts + gap
 
 
-def _passages(rule: MatchRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folding = _folding()
+def _sections(rule: MatchRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folding, size = _folding(), _SECTION_PASSAGES + rule.passage_chars - 1
     for batch in slices_by_size(batches):
-        passages, item_ids = [], []
+        sections, item_ids = [], []
         for item_id, text in zip(*batch.to_pydict().values(), strict=True):
             text = _folded([text], folding, 0)[0].tobytes().decode("utf-32-le").strip(" ")
             if len(text) >= max(rule.min_chars, 1):
                 last = max(len(text) - rule.passage_chars, 0)
-                for start in (*range(0, last, rule.stride), last):
-                    passages.append(text[start : start + rule.passage_chars])
+                for start in range(0, last + 1, _SECTION_PASSAGES):
+                    sections.append(text[start : start + size])
                     item_ids.append(item_id)
         yield pa.record_batch(
-            {"passage": pa.array(passages, pa.string()), "item_id": pa.array(item_ids, pa.int64())}
+            {"section": pa.array(sections, pa.string()), "item_id": pa.array(item_ids, pa.int64())}
         )
 
 
 def _matches(
     by_q: Broadcast, rule: MatchRule, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    indexes = [_PassageIndex(items, rule._replace(q=q)) for q, items in by_q.value.items()]
-    # With this gap between texts, no diagonal is negative and no band holds matches of two texts.
+    indexes = [_PassageIndex(sections, rule._replace(q=q)) for q, sections in by_q.value.items()]
+    # With this gap between texts, no band holds matches of one passage in two texts.
     folding, gap = _folding(), max(rule.passage_chars, 6 * rule.band_step())
     for batch in slices_by_size(batches, max_bytes=2**20):
         texts = [*batch["text"].to_pylist(), ""]
         letters, is_kept, text_starts = _folded(texts, folding, gap)
-        found = [(index, *match) for index in indexes for match in index.search(letters)]
-        original = np.flatnonzero(is_kept) if found else None
-        for index, passages, starts, ends, edits in found:
+        found = ((index, *match) for index in indexes for match in index.search(letters))
+        original = np.flatnonzero(is_kept)
+        for index, sections, starts, ends, edits in found:
             rows = np.searchsorted(text_starts - gap // 2, original[starts], "right") - 1
+            # A copy matches passage after passage, so each such run becomes one row.
+            runs = np.flatnonzero(changes(rows, sections))
+            rows, starts = rows[runs], np.minimum.reduceat(starts, runs)
+            ends, edits = np.maximum.reduceat(ends, runs), np.minimum.reduceat(edits, runs)
             lengths = text_starts[rows + 1] - text_starts[rows] - gap
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
-                    "item_id": index.item_ids.take(passages),
+                    "item_id": index.item_ids.take(sections[runs]),
                     "start": np.maximum(original[starts] - text_starts[rows], 0),
                     "end": np.minimum(original[ends - 1] + 1 - text_starts[rows], lengths),
                     "edits": edits.astype(np.int64),

@@ -47,7 +47,7 @@ def test_the_filter_loses_no_match_within_the_budget(spark):
     ]
     whole = items[3]
     texts += [whole[:30] + "x" * 6 + whole[30:], whole[:30] + whole[36:], whole[7:]]
-    passages = [{item[:68], item[-68:], item[:85][-68:]} for item in items]
+    passages = [{item[at : at + 68] for at in range(max(len(item) - 67, 1))} for item in items]
     expected = [
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)
@@ -59,6 +59,29 @@ def test_the_filter_loses_no_match_within_the_budget(spark):
     assert rows_of(found, "doc_id", "item_id", "edits") == expected
 
 
+def test_edited_excerpts_match_as_by_trying_every_offset(spark):
+    # The excerpts and their damage are made up for the test.
+    random, item, texts = Random(1), prose(0, 60).replace(" ", "")[:110], []
+    for at in range(43):
+        for edits in (0, 3, 6, 8):
+            letters = list(item[at : at + 68])
+            for place in random.sample(range(68), edits):
+                letters[place] = random.choice(["", "x", letters[place] + "x"])
+            texts.append("y" * (at % 9) + "".join(letters) + "y" * (at % 4))
+    least = [min(least_edits(item[at : at + 68], text) for at in range(43)) for text in texts]
+    expected = [(doc_id, edits) for doc_id, edits in enumerate(least) if edits <= 6]
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, [item]))
+    assert 3 * 43 <= len(expected) < len(texts)
+    assert rows_of(found, "doc_id", "edits") == expected
+
+
+def test_every_passage_of_a_long_item_is_found(spark):
+    item = prose(0, 800).replace(" ", "")[:2116]
+    docs = documents(spark, [item[at : at + 68] for at in range(2050)])
+    found = benchmark_matches(docs, benchmark(spark, [item]), MatchRule(error_rate=0))
+    assert rows_of(found) == [(doc_id, 0, 0, 68, 0) for doc_id in range(2049)]
+
+
 def test_part_of_an_item_is_found_in_a_very_long_text(spark):
     item, before = prose(0, 200), f"{prose(1, 300_000)}... {'la ' * 9000}"
     docs = documents(spark, [before + QUESTION.upper(), f"{before}{item[300:390]} {prose(2, 9)}"])
