@@ -79,35 +79,37 @@ def benchmark_matches(
     The span is `start` and `end`, in characters of the document. `benchmark` has `item_id` and
     `text`, and for each scan of the corpus as much of it is broadcast as `block_passages` passages
     would fill end to end. Texts are compared in lower case, with every run of characters other than
-    letters and digits as one space. Of repeated items the least id is credited. Null and empty
-    texts match nothing, rows with one id (null too) are one document, and other columns are
-    ignored.
+    letters and digits as one space. A passage that several items have is credited to all of them.
+    Null and empty texts match nothing, rows with one id (null too) are one document, and other
+    columns are ignored.
     """
     rule = rule or MatchRule()
     if not 0 <= rule.error_rate < 0.5 or min(rule.passage_chars, rule.q) < 1:
         raise ValueError(f"{rule} needs positive lengths and an error rate from 0 to below 0.5")
-    sections = materialize(
+    items = materialize(
         benchmark.selectExpr("bigint(item_id) AS item_id", "nvl(text, '') AS text")
         .mapInArrow(partial(_sections, rule), "section string, item_id long")
-        .groupBy("section")
-        .agg(F.min("item_id").alias("item_id")),
+        .distinct()
+        .withColumn("key", F.sha2("section", 256)),
         "benchmark-sections",
     )
+    # A section is searched once, however many items have it.
+    sections = items.select("section", "key").distinct()
     chars = sections.selectExpr("nvl(sum(length(section)), 0)").first()[0]
     blocks, found = chars // (block_passages * rule.passage_chars) + 1, []
     for block in range(blocks):
         by_q, in_block = defaultdict(dict), f"pmod(hash(section), {blocks}) = {block}"
-        for section, item_id in sections.where(in_block).collect():
+        for section, key in sections.where(in_block).collect():
             length = min(len(section), rule.passage_chars)
             longest_sure_gram = length // (rule.budget(length) + 1)
-            by_q[min(rule.q, longest_sure_gram)][section] = item_id
+            by_q[min(rule.q, longest_sure_gram)][section] = key
         shared = docs.sparkSession.sparkContext.broadcast(dict(by_q))
-        schema = "doc_id long, item_id long, start long, end long, edits long"
+        schema = "doc_id long, key string, start long, end long, edits long"
         matches = texts_of(docs).mapInArrow(partial(_matches, shared, rule), schema)
         found.append(materialize(matches, "benchmark-matches"))
         shared.destroy()
     return (
-        reduce(DataFrame.union, found)
+        lookup_join(reduce(DataFrame.union, found), items.select("key", "item_id"), ["key"])
         .groupBy("doc_id", "item_id")
         .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min(edits) AS edits"]))
     )
@@ -141,8 +143,8 @@ class _PassageIndex:
     text they would put the section's end, so that none is negative.
     """
 
-    def __init__(self, sections: dict[str, int | None], rule: MatchRule) -> None:
-        self.rule, self.item_ids = rule, pa.array(sections.values(), pa.int64())
+    def __init__(self, sections: dict[str, str], rule: MatchRule) -> None:
+        self.rule, self.keys = rule, pa.array(sections.values(), pa.string())
         self.sizes = np.array([len(section) for section in sections])
         self.letters, self.starts = code_points("".join(sections)), offsets_of(self.sizes)
         self.lengths = np.minimum(self.sizes, rule.passage_chars)
@@ -294,7 +296,7 @@ def _matches(
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
-                    "item_id": index.item_ids.take(sections[runs]),
+                    "key": index.keys.take(sections[runs]),
                     "start": np.maximum(original[starts] - text_starts[rows], 0),
                     "end": np.minimum(original[ends - 1] + 1 - text_starts[rows], lengths),
                     "edits": edits.astype(np.int64),

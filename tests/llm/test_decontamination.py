@@ -91,12 +91,23 @@ def test_part_of_an_item_is_found_in_a_very_long_text(spark):
     assert part[:2] == (1, 1)
 
 
+def test_a_shared_passage_is_credited_to_every_item(spark):
+    opening = prose(0, 30)
+    one, other = f"{opening} {prose(1, 40)}", f"{opening} {prose(2, 40)}"
+    docs = documents(spark, [opening, prose(1, 40), prose(2, 40)])
+    assert rows_of(contamination_report(docs, benchmark(spark, [one, other, one, QUESTION]))) == [
+        (0, True, [0, 1, 2], 0),
+        (1, True, [0, 2], 0),
+        (2, True, [1], 0),
+    ]
+
+
 def test_odd_rows(spark):
     rows = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "yes"), (None, QUESTION)]
     rows += [(5, QUESTION[:35]), (6, QUESTION[35:])]
     docs, items = documents(spark, rows), benchmark(spark, [None, "", "yes", QUESTION, QUESTION])
     assert rows_of(contamination_report(docs, items)) == [
-        *[(doc_id, True, [3], 0) for doc_id in (None, 1, 1)],
+        *[(doc_id, True, [3, 4], 0) for doc_id in (None, 1, 1)],
         *[(doc_id, False, [], None) for doc_id in range(2, 7)],
     ]
     kept = drop_contaminated(docs, items)
